@@ -1,0 +1,3 @@
+SELECT province, country, date, confirmed, deaths, recovered
+FROM typed_rows
+WHERE NOT is_ship AND NOT is_update

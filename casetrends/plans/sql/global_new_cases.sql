@@ -1,0 +1 @@
+SELECT date, confirmed - lag(confirmed) OVER (ORDER BY date) AS new_cases FROM daily_totals

@@ -1,0 +1 @@
+SELECT * FROM ship_rows QUALIFY date = max(date) OVER ()

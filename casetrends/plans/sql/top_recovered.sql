@@ -1,0 +1,3 @@
+SELECT rank, country, value::BIGINT AS recovered
+FROM country_leaderboards
+WHERE board = 'recovered'

@@ -1,0 +1 @@
+SELECT *, confirmed - deaths - recovered AS active FROM exclude_ships
