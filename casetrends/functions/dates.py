@@ -1,5 +1,7 @@
 """Reading dates from text and placing them in the calendar."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text).try_cast("date")
 
 
+def date_literal(day: dt.date) -> Column:
+    """A date as a constant. ``lit`` fails before the year 1000, which a mistyped year can be."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def week_start(date: Column) -> Column:
     """The Monday on or before ``date``."""
     return F.date_sub(date, F.weekday(date))

@@ -17,8 +17,8 @@ from casetrends.operators.series import sum_by
 from casetrends.operators.snapshots import snapshot
 from casetrends.reports import charts, countries, leaderboards, world
 from casetrends.schema import TYPED_COLUMNS
+from casetrends.sources.commits import CommitLog
 from casetrends.sources.defaults import default_epidemics, default_overrides
-from casetrends.sources.folders import Folder
 from casetrends.sources.population import read_population
 from casetrends.sources.tables import literal_table, read_table_at, write_table
 from casetrends.workspace import materialize
@@ -56,29 +56,25 @@ def run_analysis(
     output_dir: str,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Write every dataset to its own folder under ``output_dir`` and return the manifest.
+    """Write every dataset to its own folder in a new commit, and return the manifest.
 
-    The manifest is counted from the stored files and written last; while a run is under way it is
-    absent or empty. A rerun replaces every dataset. Rejected lines are kept under ``case_lines``.
+    The manifest is counted from the stored files, and rejected lines are kept under
+    ``case_lines``. A run replaces the previous one as a whole, and only once it is complete.
     """
-    manifest_path = f"{output_dir}/manifest"
-    if Folder(spark, manifest_path).exists():
-        write_table(literal_table(spark, [], MANIFEST_SCHEMA), manifest_path)
-
-    lines = convert_case_files(spark, inputs.case_files, f"{output_dir}/case_lines")
-    typed = lines.accepted.select(*TYPED_COLUMNS)
-    datasets = _datasets(typed, *_lookups(spark, inputs), rules)
-
-    @inheritable_thread_target(spark)
-    def store(name: str) -> DataFrame:
-        stored = write_table(datasets[name].build(), f"{output_dir}/{name}")
-        if name == "active_heatmap":
-            write_table(charts.active_matrix(stored), f"{output_dir}/{name}_wide")
-        return stored
-
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        stored = dict(zip(datasets, pool.map(store, datasets), strict=True))
-    return write_table(_manifest(spark, stored, datasets), manifest_path)
+    with CommitLog(spark, output_dir).write() as path:
+        lines = convert_case_files(spark, inputs.case_files, f"{path}/case_lines")
+        datasets = _datasets(lines.accepted.select(*TYPED_COLUMNS), *_lookups(spark, inputs), rules)
+
+        @inheritable_thread_target(spark)
+        def store(name: str) -> DataFrame:
+            stored = write_table(datasets[name].build(), f"{path}/{name}")
+            if name == "active_heatmap":
+                write_table(charts.active_matrix(stored), f"{path}/{name}_wide")
+            return stored
+
+        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+            stored = dict(zip(datasets, pool.map(store, datasets), strict=True))
+        return write_table(_manifest(spark, stored, datasets), f"{path}/manifest")
 
 
 def _lookups(spark: SparkSession, inputs: AnalysisInputs) -> tuple[DataFrame, DataFrame]:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrends.functions.dates import week_start
+from casetrends.functions.dates import date_literal, week_start
 from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules
+from casetrends.operators.snapshots import distinct_dates
 from casetrends.operators.updates import dropped_updates, usable_updates, winning_updates
 from casetrends.reports import countries
 from casetrends.reports.locations import location_totals
@@ -46,7 +47,7 @@ def start_case_table(cases: DataFrame, store_dir: str) -> None:
             "update_id": F.lit(None).cast("bigint"),
             "issued_at": F.lit(None).cast("timestamp_ntz"),
         }
-        table.replace_partitions(location_totals(cases).withColumns(never_updated))
+        table.upsert(location_totals(cases).withColumns(never_updated), LOCATION_DAY)
 
 
 def merge_updates(
@@ -76,7 +77,7 @@ def start_country_table(cases: DataFrame, store_dir: str) -> None:
     """Write the country table from cleaned rows, unless it is already there."""
     table = country_table(cases.sparkSession, store_dir)
     if not table.exists():
-        table.replace_partitions(countries.country_daily(countries.country_totals(cases)))
+        table.upsert(countries.country_daily(countries.country_totals(cases)), ["country", "date"])
 
 
 def refresh_country_table(current: DataFrame, updates: DataFrame, store_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def refresh_country_table(current: DataFrame, updates: DataFrame, store_dir: str
     """
     table = country_table(current.sparkSession, store_dir)
     before = table.read()
-    touched = F.col("date").isin(updates.agg(F.collect_set("date")).first()[0])
+    touched = F.col("date").isin([date_literal(day) for day in distinct_dates(updates)])
     summed_again = countries.named_totals(countries.country_totals(current.where(touched)))
     totals = countries.named_totals(before.where(~touched)).unionByName(summed_again)
 
@@ -97,6 +98,12 @@ def refresh_country_table(current: DataFrame, updates: DataFrame, store_dir: str
     return _with_change(table.read(), before)
 
 
+def apply_feed(feed: DataFrame, store_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Merge a batch of the feed into the case table, then refresh and return the country table."""
+    merged = merge_updates(feed, store_dir, rules)
+    return refresh_country_table(merged, usable_updates(feed, rules), store_dir)
+
+
 def _with_change(after: DataFrame, before: DataFrame) -> DataFrame:
     """Label each country row as ``inserted``, ``updated`` or ``unchanged``."""
     numbers = F.struct(*_COUNTRY_NUMBERS)

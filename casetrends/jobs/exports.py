@@ -3,42 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrends.jobs.ingest import convert_case_files
 from casetrends.operators.reshaping import unpivot_measures
 from casetrends.reports import charts, world
+from casetrends.sources.case_files import parse_lines, read_lines
+from casetrends.sources.commits import CommitLog
 from casetrends.sources.json_records import read_json_records, write_json_records
 from casetrends.sources.tables import write_table
 from casetrends.workspace import materialize
 
 
-def export_json(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as JSON records; return their columns beside the text of each ``record``."""
-    write_json_records(rows, path)
-    return read_json_records(rows.sparkSession, path, rows.schema)
+def export_json(rows: DataFrame, output_dir: str) -> DataFrame:
+    """Publish rows as JSON records; return their columns beside the text of each ``record``."""
+    with CommitLog(rows.sparkSession, output_dir).write() as path:
+        return _through_json(rows, path)
 
 
 def export_world_totals(spark: SparkSession, case_files: str, output_dir: str) -> DataFrame:
     """From case files to the JSON for the area chart and the bar charts, ships included.
 
-    The two outputs go to ``area`` and ``bar`` under ``output_dir``, and the parsed and rejected
-    lines to ``case_lines``. The result has one row per chart, date and measure.
+    The two outputs, ``area`` and ``bar``, replace those of the previous run together. The result
+    has one row per chart, date and measure.
     """
-    typed = convert_case_files(spark, case_files, f"{output_dir}/case_lines").accepted
-    totals = materialize(world.raw_world_totals(typed))
+    # Headers and rejected lines have no date, so they drop out with the undated rows.
+    totals = materialize(world.raw_world_totals(parse_lines(read_lines(spark, case_files))))
     area = charts.status_over_time(totals).toDF("Date", "Case", "Count")
     bar = totals.select("date", "confirmed", "deaths").toDF("Date", "Confirmed", "Deaths")
+    with CommitLog(spark, output_dir).write() as path:
+        area, bar = _through_json(area, f"{path}/area"), _through_json(bar, f"{path}/bar")
 
-    area = export_json(area, f"{output_dir}/area").drop("record")
-    bar = unpivot_measures(export_json(bar, f"{output_dir}/bar"), ["Date"], ["Confirmed", "Deaths"])
+    bar = unpivot_measures(bar, ["Date"], ["Confirmed", "Deaths"])
     return (
-        area.select(F.lit("area"), "*")
+        area.select(F.lit("area"), "Date", "Case", "Count")
         .union(bar.select(F.lit("bar"), "*"))
         .toDF("chart", "date", "measure", "value")
     )
 
 
 def export_heatmap(country_daily: DataFrame, output_dir: str) -> DataFrame:
-    """Write the active cases by country and date in ``long`` and ``wide`` form; return the long."""
-    cells = write_table(charts.active_heatmap(country_daily), f"{output_dir}/long")
-    write_table(charts.active_matrix(cells), f"{output_dir}/wide")
+    """Publish active cases by country and date in ``long`` and ``wide`` form; return the long."""
+    with CommitLog(country_daily.sparkSession, output_dir).write() as path:
+        cells = write_table(charts.active_heatmap(country_daily), f"{path}/long")
+        write_table(charts.active_matrix(cells), f"{path}/wide")
     return cells
+
+
+def _through_json(rows: DataFrame, path: str) -> DataFrame:
+    write_json_records(rows, path)
+    return read_json_records(rows.sparkSession, path, rows.schema)

@@ -3,19 +3,18 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casetrends.sources.case_files import (
     ACCEPTED_COLUMNS,
     PARSED_SCHEMA,
     REJECTED_COLUMNS,
-    parse_lines,
     read_lines,
+    typed_lines,
 )
-from casetrends.sources.folders import Folder
+from casetrends.sources.commits import CommitLog
 from casetrends.sources.payloads import decode_payloads
 from casetrends.sources.population import read_population
-from casetrends.sources.tables import read_if_present, with_outcome, write_table
+from casetrends.sources.tables import with_outcome, write_table
 from casetrends.workspace import broadcast_if_small
 
 
@@ -26,56 +25,51 @@ class Loaded(NamedTuple):
     rejected: DataFrame
 
 
-def convert_case_files(spark: SparkSession, source: str, table_dir: str) -> Loaded:
-    """Parse the case files at ``source`` into ``table_dir``, in place of an earlier conversion.
+def convert_case_files(spark: SparkSession, source: str, path: str) -> Loaded:
+    """Parse the case files at ``source`` into a new table at ``path``.
 
     One pass writes both the typed rows and the rejected lines, each under its ``outcome``.
     """
-    return _split(write_table(parse_lines(read_lines(spark, source)), table_dir, ["outcome"]))
+    return _split(write_table(typed_lines(read_lines(spark, source)), path, ["outcome"]))
 
 
 def ingest_case_files(spark: SparkSession, source: str, table_dir: str) -> Loaded:
     """Add the case files that ``table_dir`` does not hold yet, and return all that it holds.
 
-    Every load has its own numbered folder and counts only once its marker exists, so a stopped
-    load is redone by the next one. The stored header lines are the record of known files.
+    A load is one commit, so a stopped one is redone by the next. The stored header lines are the
+    record of known files.
     """
-    markers = Folder(spark, f"{table_dir}/_loads")
-    n_loads = len(markers.names("*.done"))
-    lines = read_lines(spark, source)
-    if n_loads:
-        known = with_outcome(_stored_lines(spark, table_dir, n_loads), "header", ["file_id"])
-        lines = lines.join(broadcast_if_small(known), "file_id", "left_anti")
-    write_table(parse_lines(lines), f"{table_dir}/load={n_loads}", ["outcome"])
-    markers.create_text(f"{n_loads}.done", source)
+    loads = CommitLog(spark, table_dir)
+    with loads.write() as path:
+        lines = read_lines(spark, source)
+        if loads.count():
+            known = with_outcome(loads.read_all(PARSED_SCHEMA), "header", ["file_id"])
+            lines = lines.join(broadcast_if_small(known), "file_id", "left_anti")
+        typed_lines(lines).write.partitionBy("outcome").parquet(path)
     return read_ingested(spark, table_dir)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> Loaded:
     """The typed rows and rejected lines of all completed loads."""
-    n_loads = len(Folder(spark, f"{table_dir}/_loads").names("*.done"))
-    return _split(_stored_lines(spark, table_dir, n_loads))
+    return _split(CommitLog(spark, table_dir).read_all(PARSED_SCHEMA))
 
 
 def ingest_population(spark: SparkSession, source: str, table_dir: str) -> DataFrame:
-    """Store the names and populations of a population list as a table, and return it."""
-    return write_table(read_population(spark, source), table_dir)
+    """Store the names and populations of a list in place of the previous one, and return them."""
+    with CommitLog(spark, table_dir).write() as path:
+        return write_table(read_population(spark, source), path)
 
 
 def ingest_payloads(payloads: DataFrame, chart: str, table_dir: str) -> Loaded:
     """Store the records of a chart's payloads, setting the ids of unreadable payloads aside."""
-    stored = write_table(decode_payloads(payloads, chart), table_dir, ["outcome"])
+    with CommitLog(payloads.sparkSession, table_dir).write() as path:
+        stored = write_table(decode_payloads(payloads, chart), path, ["outcome"])
     return Loaded(
         accepted=with_outcome(stored, "accepted", stored.drop("outcome").columns),
         rejected=with_outcome(stored, "rejected", ["payload_id"]),
     )
 
 
-def _stored_lines(spark: SparkSession, table_dir: str, n_loads: int) -> DataFrame:
-    stored = read_if_present(spark, table_dir, f"{PARSED_SCHEMA}, load int")
-    return stored.where(F.col("load") < n_loads)
-
-
 def _split(parsed: DataFrame) -> Loaded:
     return Loaded(
         accepted=with_outcome(parsed, "accepted", ACCEPTED_COLUMNS),

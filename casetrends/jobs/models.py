@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from casetrends.models.forecast import forecast_scores, next_week_forecast
 from casetrends.models.imputation import imputation_scores, recovered_imputation
 from casetrends.models.shapes import curve_shape_clusters, curve_shapes
+from casetrends.sources.commits import CommitLog
 from casetrends.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -14,26 +15,29 @@ logger = logging.getLogger(__name__)
 
 def publish_forecast(cases: DataFrame, output_dir: str) -> DataFrame:
     """Write the held-out week's ``forecast`` and its ``scores``; return the forecast."""
-    forecast = write_table(next_week_forecast(cases), f"{output_dir}/forecast")
-    _report(forecast_scores(forecast), output_dir)
+    with CommitLog(cases.sparkSession, output_dir).write() as path:
+        forecast = write_table(next_week_forecast(cases), f"{path}/forecast")
+        _report(forecast_scores(forecast), path)
     return forecast
 
 
 def publish_imputation(typed: DataFrame, output_dir: str) -> DataFrame:
     """Write the ``estimates`` of recovered counts and their ``scores``; return the estimates."""
-    estimates = write_table(recovered_imputation(typed), f"{output_dir}/estimates")
-    _report(imputation_scores(estimates), output_dir)
+    with CommitLog(typed.sparkSession, output_dir).write() as path:
+        estimates = write_table(recovered_imputation(typed), f"{path}/estimates")
+        _report(imputation_scores(estimates), path)
     return estimates
 
 
 def publish_clusters(location_daily: DataFrame, output_dir: str) -> DataFrame:
     """Write the typical shapes' ``centres`` with their sizes, and ``members``; return those."""
     members, centres = curve_shape_clusters(curve_shapes(location_daily))
-    write_table(centres, f"{output_dir}/centres")
-    return write_table(members, f"{output_dir}/members")
+    with CommitLog(members.sparkSession, output_dir).write() as path:
+        write_table(centres, f"{path}/centres")
+        return write_table(members, f"{path}/members")
 
 
-def _report(scores: DataFrame, output_dir: str) -> None:
-    stored = write_table(scores, f"{output_dir}/scores")
+def _report(scores: DataFrame, path: str) -> None:
+    stored = write_table(scores, f"{path}/scores")
     if logger.isEnabledFor(logging.INFO):
-        logger.info("Held-out scores in %s: %s", output_dir, stored.first().asDict())
+        logger.info("Held-out scores in %s: %s", path, stored.first().asDict())

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrends.operators.batches import SeriesBatch, map_series
+from casetrends.operators.series import total_by_day
 from casetrends.operators.snapshots import snapshot
-from casetrends.reports.locations import located, location_totals
+from casetrends.reports.locations import located
 from casetrends.schema import LOCATION, LOCATION_DAY
 
 
@@ -23,7 +24,7 @@ def growth_rate_fit(
     no variance to explain, so its ``r_squared`` is null.
     """
     recent, latest = snapshot(located(cases), range(days))
-    points = location_totals(recent).where("confirmed > 0")
+    points = total_by_day(recent, LOCATION, ["confirmed"]).where("confirmed > 0")
     y, x = F.log("confirmed"), F.datediff("date", latest)
     varies = F.min("confirmed") < F.max("confirmed")
     slope = F.when(varies, F.regr_slope(y, x)).otherwise(0.0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, dated, exclude_ships
 from casetrends.operators.least_squares import fit_linear
 from casetrends.operators.series import as_of, sort_keys
+from casetrends.operators.skew import gather_unless_hot
 from casetrends.operators.snapshots import snapshot
 from casetrends.schema import TYPED_COLUMNS
 from casetrends.workspace import materialize
@@ -29,20 +30,23 @@ def recovered_imputation(
     room times the overall ratio of recovered to room. Held-out counts are hidden from all of this.
     """
     complete = exclude_ships(typed, rules).dropna(subset=["country", "confirmed", "deaths"])
-    rows = dated(complete).withColumns(
+    complete = complete.withColumns(
         {
-            "held_out": F.datediff(snapshot(complete).latest, "date") < held_out_days,
             "place": F.coalesce("province", F.lit("")),
             "room": F.expr("greatest(double(confirmed) - deaths, 0)"),
         }
     )
-    days = materialize(_location_days(rows))
+    held_out = F.datediff(snapshot(complete).latest, "date") < held_out_days
+    by_location = dated(gather_unless_hot(complete, _SERIES))
+    days = materialize(_location_days(by_location.withColumn("held_out", held_out)))
     ratio = days.agg(F.try_divide(F.sum("known"), F.sum("known_room"))).first()[0] or 0.0
 
     baseline = F.col("room") * ratio
     estimate = F.greatest(F.least(F.coalesce("expected", baseline), "room"), F.lit(0.0))
     return (
-        rows.where("held_out OR recovered IS NULL")
+        dated(complete)
+        .withColumn("held_out", held_out)
+        .where("held_out OR recovered IS NULL")
         .join(_expected_recoveries(days), [*_SERIES, "date"], "left")
         .select(*TYPED_COLUMNS, "held_out", estimate.alias("estimate"), baseline.alias("baseline"))
     )

@@ -6,8 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casetrends.functions.dates import date_literal
 from casetrends.operators.clustering import cluster_points
 from casetrends.operators.neighbours import nearest_neighbours
+from casetrends.operators.snapshots import distinct_dates
 from casetrends.reports.locations import location_weekly
 from casetrends.schema import LOCATION
 from casetrends.sources.tables import literal_table
@@ -40,9 +42,9 @@ def curve_shapes(daily: DataFrame, min_cases: int = 100) -> Shapes:
         .where(F.col("total_new_cases") > min_cases)
     )
     reported = locations.select(F.explode(F.map_keys("by_week")).alias("week"))
-    weeks = reported.agg(F.sort_array(F.collect_set("week"))).first()[0]
+    weeks = distinct_dates(reported, "week")
     shape = F.transform(
-        F.lit(weeks).cast("array<date>"),
+        F.array(*map(date_literal, weeks)).cast("array<date>"),
         lambda week: F.zeroifnull(F.try_element_at("by_week", week)) / F.col("total_new_cases"),
     )
     return Shapes(locations.select(*LOCATION, "total_new_cases", shape.alias("shape")), weeks)

@@ -38,6 +38,11 @@ def has_text_dates(rows: DataFrame) -> bool:
     return "date" not in rows.columns
 
 
+def day_column(rows: DataFrame) -> str:
+    """The name of the column that holds the rows' day, parsed or not."""
+    return "report_date" if has_text_dates(rows) else "date"
+
+
 def with_date(rows: DataFrame) -> DataFrame:
     """Replace ``report_date`` with ``date``, which is null where the text names no day."""
     if not has_text_dates(rows):
@@ -89,10 +94,15 @@ def fill_missing(rows: DataFrame) -> DataFrame:
     return rows.fillna({"province": "", **{name: 0 for name in COUNTERS if name in rows.columns}})
 
 
-def clean(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Drop ships, derive ``active``, resolve aliases and fill what is missing.
+def standardize(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Derive ``active``, resolve aliases and fill what is missing.
 
     Filling comes last: a row with a missing count has no known active cases and gets 0, not the
     difference of the other two counts.
     """
-    return fill_missing(normalize_country(with_active(exclude_ships(rows, rules)), rules))
+    return fill_missing(normalize_country(with_active(rows), rules))
+
+
+def clean(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The rows that the country and province reports are made from: standardized, without ships."""
+    return standardize(exclude_ships(rows, rules), rules)

@@ -34,7 +34,8 @@ def cluster_points(points: DataFrame, vector: str, k: int, seed: int = 0) -> Clu
         return Clustering(points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}), [])
 
     features = points.select(array_to_vector(F.col(vector)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-3).fit(features)
+    # The default solver fails when it is given fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-3, solver="row").fit(features)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         members, means = _assign(points, vector, centres)

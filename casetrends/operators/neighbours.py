@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from casetrends.operators.skew import join_skewed
 from casetrends.workspace import materialize
 
 # Bounds on what every task is sent: the cell centres and the points that recall is measured on.
@@ -22,7 +23,9 @@ TRIAL_POINTS = 1000
 # A search task takes about this many candidates and this many searching points of one cell.
 BLOCK_ROWS = 20_000
 # The most distances that are held in memory at a time.
-_MATRIX_ENTRIES = 2_000_000
+_MATRIX_ENTRIES = 500_000
+# A squared distance below this share of the squared length is mostly rounding error.
+_BLURRED = 1e-10
 
 _TASK = ("cell", "across", "down")
 
@@ -59,7 +62,7 @@ def nearest_neighbours(
     )
     others = F.slice(F.filter("nearest", lambda entry: entry.other != F.col("id")), 1, k)
     return (
-        points.join(lists, "digest")
+        join_skewed(points, lists, "digest")
         .select("id", F.posexplode(others).alias("index", "entry"))
         .selectExpr("id", "index + 1 AS rank", "entry.other", "entry.distance")
     )
@@ -155,12 +158,23 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return values.reshape(rows.num_rows, -1 if rows.num_rows else 0)
 
 
+def _squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """All squared distances, from a matrix product; those lost in its rounding are redone."""
+    norms = np.einsum("ij,ij->i", vectors, vectors)[:, None]
+    squares = (-2 * vectors) @ others.T
+    squares += norms
+    squares += np.einsum("ij,ij->i", others, others)
+    point, other = np.nonzero(squares < _BLURRED * norms)
+    squares[point, other] = ((vectors[point] - others[other]) ** 2).sum(axis=1)
+    return squares
+
+
 def _closest(vectors: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
     """For each vector, the indexes of its ``k`` closest others, closest first."""
-    half_norms = (others**2).sum(axis=1) / 2
     found = []
-    for chunk in np.array_split(vectors, math.ceil(len(vectors) * len(others) / _MATRIX_ENTRIES)):
-        scores = half_norms - chunk @ others.T
+    step = max(1, _MATRIX_ENTRIES // len(others))
+    for start in range(0, len(vectors), step):
+        scores = _squared_distances(vectors[start : start + step], others)
         best = np.argpartition(scores, k - 1, axis=1)[:, :k]
         order = np.take_along_axis(scores, best, axis=1).argsort(axis=1)
         found.append(np.take_along_axis(best, order, axis=1))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casetrends.workspace import materialize
@@ -19,6 +19,7 @@ def scan_in_order(
     running: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    split_groups: bool = True,
 ) -> DataFrame:
     """Number each group's rows in ``order`` as ``position``, without gathering the group.
 
@@ -28,22 +29,27 @@ def scan_in_order(
 
     The sorted table is cut into slices of even size, and the windows run within a slice. What a
     group carries from one slice into the next is then added from a summary with at most two rows
-    per slice, which is why it can always be broadcast.
+    per slice, which is why it can always be broadcast. A caller that knows all groups to be small
+    turns ``split_groups`` off and gets a plain window.
     """
     running, previous, following = running or {}, previous or {}, following or {}
-    sliced = _sorted_slices(rows, groups, order)
-    sliced = sliced.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
 
-    inside = Window.partitionBy(*reversed(groups), "_slice").orderBy("_row")
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumns(
-        {
-            "position": F.row_number().over(inside),
+    def windowed(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {
+            "position": F.row_number().over(window).cast("bigint"),
             **{name: F.sum(source).over(so_far) for name, source in running.items()},
-            **{name: F.lag(source).over(inside) for name, source in previous.items()},
-            **{name: F.lead(source).over(inside) for name, source in following.items()},
+            **{name: F.lag(source).over(window) for name, source in previous.items()},
+            **{name: F.lead(source).over(window) for name, source in following.items()},
         }
-    )
+
+    if not split_groups:
+        return rows.withColumns(windowed(Window.partitionBy(*groups).orderBy(*order)))
+
+    sliced = _sorted_slices(rows, groups, order)
+    sliced = sliced.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+    inside = Window.partitionBy(*reversed(groups), "_slice").orderBy("_row")
+    local = sliced.withColumns(windowed(inside))
 
     carried = _carried_over(sliced, running, previous, following)
     results = {name: f"{name} + coalesce(_carry.{name}, 0)" for name in ("position", *running)}

@@ -1,7 +1,7 @@
 """Running totals per key and day, and the changes between days.
 
-Rows are always summed per key and date first. That step combines rows before its shuffle, and
-afterwards no series is longer than the calendar, so no window here can meet a hot group.
+Rows are always summed per key and date first. Afterwards no series is longer than the calendar, so
+no window here can meet a hot group.
 """
 
 from collections.abc import Sequence

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrends.operators.cleaning import dated, has_text_dates, with_date
+from casetrends.functions.dates import date_literal
+from casetrends.operators.cleaning import dated, day_column, has_text_dates, with_date
 from casetrends.operators.series import along_series
 
 # The most date spellings that are put into a scan filter.
@@ -31,6 +32,11 @@ def latest_date(rows: DataFrame) -> Column:
     return rows.agg(F.max("date")).scalar()
 
 
+def distinct_dates(rows: DataFrame, name: str = "date") -> list[dt.date]:
+    """The dates that occur in a column, ascending. The list is no longer than the calendar."""
+    return rows.agg(F.sort_array(F.collect_set(name))).first()[0]
+
+
 def snapshot(
     rows: DataFrame, days_back: Iterable[int] = (0,), max_spellings: int = MAX_SPELLINGS
 ) -> Snapshot:
@@ -40,18 +46,18 @@ def snapshot(
     become a filter that reaches the scan, so files and row groups of other days are skipped and
     their dates are never parsed. If there are too many spellings, every date is parsed instead.
     """
-    day_column = "report_date" if has_text_dates(rows) else "date"
-    spellings = rows.select(day_column).distinct().withColumn("spelling", F.col(day_column))
+    day = F.col(day_column(rows))
+    spellings = rows.select(day).distinct().withColumn("spelling", day)
     newest = dated(spellings).orderBy(F.desc("date")).take(max_spellings)
     if not newest:
         return Snapshot(with_date(rows).where(F.lit(False)), F.lit(None).cast("date"))
 
-    latest = newest[0].date
-    wanted = {latest - dt.timedelta(days=days) for days in days_back}
-    if len(newest) < max_spellings or newest[-1].date < min(wanted):
-        found = [row.spelling for row in newest if row.date in wanted]
-        rows = rows.where(F.col(day_column).isin(found))
-    return Snapshot(with_date(rows).where(F.col("date").isin(sorted(wanted))), F.lit(latest))
+    latest, wanted = newest[0].date, list(days_back)
+    ages = {row.spelling: (latest - row.date).days for row in newest}
+    if len(newest) < max_spellings or max(ages.values()) > max(wanted):
+        rows = rows.where(day.isin([spelling for spelling, age in ages.items() if age in wanted]))
+    age = F.datediff(date_literal(latest), "date")
+    return Snapshot(with_date(rows).where(age.isin(wanted)), date_literal(latest))
 
 
 def latest_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from casetrends.operators.cleaning import (
     with_whole_counts,
 )
 from casetrends.schema import COUNTERS, LOCATION_DAY
+from casetrends.workspace import broadcast_if_small, materialize
 
 # Updates of one location and day supersede one another in this order.
 ISSUE_ORDER = ("issued_at", "update_id")
@@ -53,6 +54,6 @@ def winning_updates(updates: DataFrame, keys: Sequence[str] = LOCATION_DAY) -> D
 def apply_updates(cases: DataFrame, updates: DataFrame) -> DataFrame:
     """Cleaned rows in which the winning update replaces all rows of its location and day."""
     columns = [*LOCATION_DAY, *COUNTERS]
-    winners = winning_updates(updates).select(*columns)
-    untouched = dated(cases).join(winners, list(LOCATION_DAY), "left_anti")
-    return untouched.select(*columns).unionByName(winners)
+    winners = materialize(winning_updates(updates).select(*columns))
+    keys = broadcast_if_small(winners.select(*LOCATION_DAY))
+    return dated(cases).join(keys, keys.columns, "left_anti").select(*columns).unionByName(winners)

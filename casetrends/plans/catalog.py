@@ -2,7 +2,7 @@
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,16 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def sql_over_views(
+    spark: SparkSession, data_dir: str, views: Iterable[str], statement: str
+) -> DataFrame:
+    """Register the queries named in ``views`` as temporary views and run Spark SQL over them."""
+    queries = named_queries()
+    for name in views:
+        queries[name](spark, data_dir).createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 def sql_statements() -> dict[str, str]:
     """A DuckDB statement over the input tables for each query that has one.
 

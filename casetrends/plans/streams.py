@@ -13,7 +13,7 @@ def stream_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "case-stream")
     source = table_path(data_dir, "case_files")
     case_files.stream_case_files(spark, source, output).awaitTermination()
-    return case_files.read_streamed_cases(spark, output)
+    return case_files.read_streamed(spark, output).cases
 
 
 def stream_world_totals(spark: SparkSession, data_dir: str) -> DataFrame:

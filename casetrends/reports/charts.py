@@ -10,7 +10,7 @@ from casetrends.operators.ordering import scan_in_order
 from casetrends.operators.ranking import with_country_position
 from casetrends.operators.reshaping import hierarchy_rollup, unpivot_measures
 from casetrends.operators.series import RATIOS
-from casetrends.operators.snapshots import snapshot
+from casetrends.operators.snapshots import distinct_dates, snapshot
 from casetrends.schema import LOCATION
 from casetrends.workspace import materialize
 
@@ -129,8 +129,8 @@ def active_heatmap(daily: DataFrame) -> DataFrame:
 
 def active_matrix(cells: DataFrame) -> DataFrame:
     """The heatmap in wide form: one row per country and one column per date, dates ascending."""
-    dates = cells.agg(F.sort_array(F.collect_set("date"))).first()[0]
-    return cells.groupBy("country").pivot("date", [str(date) for date in dates]).sum("active")
+    dates = [date.isoformat() for date in distinct_dates(cells)]
+    return cells.groupBy("country").pivot("date", dates).sum("active")
 
 
 def span_gantt(spans: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrends.sources.case_files import archive_lines, parse_lines
+from casetrends.operators.skew import join_skewed
+from casetrends.sources.case_files import archive_lines, typed_lines
 
 _LINE_COUNTS = {
     "n_lines": "outcome != 'header'",
@@ -36,10 +37,11 @@ def repeated_deliveries(archive: DataFrame) -> DataFrame:
         .agg(F.min("file_id").alias("copy_of"), F.count("*").alias("n_files"))
         .where("n_files > 1")
     )
-    return digests.join(firsts, "digest").where("copy_of < file_id").select("file_id", "copy_of")
+    copies = join_skewed(digests, firsts, "digest").where("copy_of < file_id")
+    return copies.select("file_id", "copy_of")
 
 
 def case_files_audit(archive: DataFrame) -> DataFrame:
     """One row per archived file with its line counts and the earlier delivery that it repeats."""
-    counts = line_counts(parse_lines(archive_lines(archive)))
+    counts = line_counts(typed_lines(archive_lines(archive)))
     return counts.join(repeated_deliveries(archive), "file_id", "left")

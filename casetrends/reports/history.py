@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casetrends.operators.cleaning import dated
 from casetrends.operators.ordering import scan_in_order
 from casetrends.operators.series import sum_by
+from casetrends.operators.skew import has_hot_key
 from casetrends.operators.updates import ISSUE_ORDER, winning_updates
 from casetrends.reports.locations import located
 from casetrends.schema import LOCATION_DAY, REPORTED
@@ -15,13 +16,15 @@ _VINTAGE_MEASURES = ("n_locations", "confirmed", "deaths")
 
 def report_version_history(updates: DataFrame) -> DataFrame:
     """Each update as a numbered version of its location and day, valid until the next one."""
-    distinct = updates.select(*LOCATION_DAY, *ISSUE_ORDER, *REPORTED).distinct()
+    updates = updates.select(*LOCATION_DAY, *ISSUE_ORDER, *REPORTED)
+    is_skewed = has_hot_key(updates, LOCATION_DAY)
     versions = scan_in_order(
-        distinct,
+        (updates if is_skewed else updates.repartition(*LOCATION_DAY)).distinct(),
         ["province", "country", "date"],
         ISSUE_ORDER,
         previous={"previous_confirmed": "confirmed"},
         following={"valid_to": "issued_at"},
+        split_groups=is_skewed,
     )
     return versions.selectExpr(
         "update_id",

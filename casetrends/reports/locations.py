@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.functions.dates import week_start
-from casetrends.operators.cleaning import with_date
+from casetrends.operators.cleaning import dated
 from casetrends.operators.ordering import scan_in_order
 from casetrends.operators.ranking import LEADERBOARD_SIZE, top_k_per_group
 from casetrends.operators.reshaping import hierarchy_rollup
@@ -21,8 +21,9 @@ from casetrends.operators.series import (
     with_reported_changes,
     with_week_change,
 )
+from casetrends.operators.skew import gather_unless_hot
 from casetrends.operators.snapshots import snapshot
-from casetrends.schema import COUNTERS, COUNTRY, LOCATION
+from casetrends.schema import COUNTERS, COUNTRY, LOCATION, LOCATION_DAY
 
 
 def located(cases: DataFrame) -> DataFrame:
@@ -31,8 +32,8 @@ def located(cases: DataFrame) -> DataFrame:
 
 
 def location_totals(cases: DataFrame) -> DataFrame:
-    """Cleaned rows summed per location and date, repeats counting each time."""
-    return total_by_day(with_date(located(cases)), LOCATION)
+    """Cleaned rows summed per location and date, ready for work along each location's series."""
+    return sum_by(dated(gather_unless_hot(located(cases), LOCATION)), LOCATION_DAY, COUNTERS)
 
 
 def location_daily(cases: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def location_wise(cases: DataFrame, days: int = 7) -> DataFrame:
     Such a location's previous row lies within those days, so older rows are not read.
     """
     recent, latest = snapshot(located(cases), range(days + 1))
-    compared = with_week_change(location_daily(recent), LOCATION, days)
+    daily = with_reported_changes(total_by_day(recent, LOCATION), LOCATION, ["confirmed"])
+    compared = with_week_change(daily, LOCATION, days)
     current = compared.where((F.col("date") == latest) & F.col("confirmed_last_week").isNotNull())
     return with_ratios(current).select(*LOCATION, *COUNTERS, "new_cases", *RATIOS, *WEEK_COLUMNS)
 

@@ -11,8 +11,9 @@ from casetrends.operators.series import (
     sum_per_spelling,
     with_changes,
 )
+from casetrends.operators.skew import gather_unless_hot
 from casetrends.operators.snapshots import latest_date
-from casetrends.reports.locations import located
+from casetrends.reports.locations import located, location_totals
 from casetrends.schema import COUNTRY, LOCATION, LOCATION_DAY, REPORTED
 
 _HAS_NULL_COUNT = "(confirmed IS NULL OR deaths IS NULL OR recovered IS NULL)"
@@ -47,7 +48,7 @@ def case_quality_profile(typed: DataFrame) -> DataFrame:
 def repeated_report_keys(cases: DataFrame) -> DataFrame:
     """Locations reported more than once for a day; one variant means they are plain copies."""
     return (
-        dated(located(cases))
+        dated(gather_unless_hot(located(cases), LOCATION))
         .groupBy(*LOCATION_DAY)
         .agg(
             F.count("*").alias("n_rows"),
@@ -84,17 +85,11 @@ def downward_revisions(totals: DataFrame) -> DataFrame:
 
 def reporting_gaps(cases: DataFrame) -> DataFrame:
     """Each run of days without a report, from a location's first date to the table's latest."""
-    # Sets of dates combine before the shuffle and cannot outgrow the calendar.
-    reported = (
-        dated(located(cases))
-        .groupBy("province", "country")
-        .agg(F.sort_array(F.collect_set("date")).alias("dates"))
-        .withColumn("beyond", F.date_add(latest_date(located(cases)), 1))
-        .withColumn("next_dates", F.expr("array_append(slice(dates, 2, size(dates)), beyond)"))
-    )
-    steps = F.inline(F.arrays_zip("dates", "next_dates")).alias("date", "next_date")
     return (
-        reported.select(*LOCATION, "beyond", steps)
+        location_totals(cases)
+        .withColumn("next_date", F.lead("date").over(along_series(LOCATION)))
+        .withColumn("beyond", F.date_add(latest_date(located(cases)), 1))
+        .withColumn("next_date", F.coalesce("next_date", "beyond"))
         .selectExpr(
             *LOCATION,
             "date + 1 AS first_missing",

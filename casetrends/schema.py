@@ -13,6 +13,9 @@ CHANGES = {"confirmed": "new_cases", "deaths": "new_deaths", "recovered": "new_r
 
 TYPED_COLUMNS = ("province", "country", "date", *REPORTED)
 CLEAN_COLUMNS = (*TYPED_COLUMNS, "active")
+TYPED_SCHEMA = (
+    "province string, country string, date date, confirmed bigint, deaths bigint, recovered bigint"
+)
 
 TABLE_SCHEMAS = {
     "case_reports": (

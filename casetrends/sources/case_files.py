@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from casetrends.functions.counts import parse_count
 from casetrends.functions.csv_text import csv_field, split_csv_line
-from casetrends.functions.dates import parse_report_date
-from casetrends.schema import REPORTED, TYPED_COLUMNS
+from casetrends.operators.cleaning import with_date
+from casetrends.operators.skew import use_all_cores
+from casetrends.schema import REPORTED, TYPED_COLUMNS, TYPED_SCHEMA
 from casetrends.sources.tables import is_table, read_table_at
 from casetrends.workspace import broadcast_if_small, materialize
 
@@ -26,13 +27,13 @@ HEADERS = {
     "recovered": "Recovered",
 }
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_LINES_KEPT_TOGETHER = 200
 
 ACCEPTED_COLUMNS = ("file_id", "line_no", *TYPED_COLUMNS)
 REJECTED_COLUMNS = ("file_id", "file_name", "line_no", "text", "reason")
 PARSED_SCHEMA = (
-    "file_id bigint, file_name string, line_no int, province string, country string, date date, "
-    "confirmed bigint, deaths bigint, recovered bigint, has_bad_count boolean, text string, "
-    "reason string, outcome string"
+    f"file_id bigint, file_name string, line_no int, {TYPED_SCHEMA}, has_bad_count boolean, "
+    "text string, reason string, outcome string"
 )
 
 
@@ -44,14 +45,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_lines(archive: DataFrame) -> DataFrame:
-    """Split each ``csv_text`` into numbered lines, without a shuffle."""
+    """Split each ``csv_text`` into numbered lines. A large archive is not shuffled for this."""
     text = F.col("csv_text")
     unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     lines = F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n")
     files = _with_layout(archive.withColumn("lines", lines), F.col("lines")[0])
-    return files.select(
+    numbered = files.select(
         "file_id", "file_name", "layout", F.posexplode_outer("lines").alias("index", "text")
     ).selectExpr("file_id", "file_name", "layout", "coalesce(index, 0) + 1 AS line_no", "text")
+    return use_all_cores(numbered, "file_id", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -73,7 +75,7 @@ def file_lines(scanned: DataFrame) -> DataFrame:
         {"file_id": F.xxhash64("file_name"), "text": F.regexp_replace("text", r"\r\z", "")}
     )
     earlier = F.sum("n").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n")
-    offsets = (
+    offsets = materialize(
         lines.groupBy("file_id", "block")
         .agg(F.min("row").alias("first_row"), F.count("*").alias("n"))
         .select("file_id", "block", (earlier + 1 - F.col("first_row")).alias("offset"))
@@ -82,13 +84,13 @@ def file_lines(scanned: DataFrame) -> DataFrame:
         "file_id", "file_name", "int(row + offset) AS line_no", "text"
     )
     layouts = _with_layout(numbered.where("line_no = 1"), F.col("text")).select("file_id", "layout")
-    return numbered.join(broadcast_if_small(layouts), "file_id")
+    return numbered.join(broadcast_if_small(materialize(layouts)), "file_id")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each line an ``outcome``: ``header``, ``accepted`` or ``rejected``.
 
-    Accepted lines have typed values, with null for any that cannot be read. Rejected lines keep
+    Only accepted lines have values, with null for a count that cannot be read. Rejected lines keep
     their ``text`` and get a ``reason``, as does an unusable header. Empty data lines are skipped.
     """
     reason = (
@@ -109,19 +111,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("reason", reason)
         .withColumn("outcome", outcome)
         .withColumns(texts)
-        .withColumns(
-            {
-                "date": parse_report_date(F.col("date_text")),
-                **{name: parse_count(F.col(f"{name}_text")) for name in REPORTED},
-            }
-        )
+        .withColumns({name: parse_count(F.col(f"{name}_text")) for name in REPORTED})
         .selectExpr(
             "file_id",
             "file_name",
             "line_no",
             "province_text AS province",
             "country_text AS country",
-            "date",
+            "date_text AS report_date",
             *REPORTED,
             f"{has_bad_count} AS has_bad_count",
             "if(reason IS NULL, NULL, text) AS text",
@@ -131,6 +128,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """:func:`parse_lines` with the dates read too: the columns of :data:`PARSED_SCHEMA`."""
+    return with_date(parse_lines(lines))
+
+
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add ``layout``: the header's field count and each required column's position, or 0."""
     positions = (

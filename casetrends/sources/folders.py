@@ -1,7 +1,5 @@
 """Listing folders and keeping small marker files, on any file system that Spark can write to."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -9,40 +7,31 @@ class Folder:
     """A folder as seen through Hadoop's file system API. It never deletes anything."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether there is anything at this path."""
-        return self._system.exists(self._path)
-
     def is_file(self) -> bool:
         """Whether the path names a single file."""
         return self._system.isFile(self._path)
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        found = self._system.globStatus(self._hadoop.Path(self._path, pattern)) or []
+        found = self._system.globStatus(self._to_path(self._path, pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._system.open(self._hadoop.Path(self._path, name))
+        stream = self._system.open(self._to_path(self._path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. It must not exist yet."""
-        target = self._hadoop.Path(self._path, name)
-        draft = self._hadoop.Path(self._path, f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+    def create_text(self, name: str, text: str = "") -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._system.create(self._to_path(self._path, name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"Another writer has created {target.toString()}")

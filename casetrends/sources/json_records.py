@@ -20,8 +20,8 @@ def from_json_records(records: DataFrame, schema: StructType | str) -> DataFrame
 
 
 def write_json_records(rows: DataFrame, path: str) -> None:
-    """Write the rows as a folder of JSON files, in place of an earlier export."""
-    rows.write.options(**_OPTIONS).json(path, mode="overwrite")
+    """Write the rows as a new folder of JSON files. It is an error if ``path`` exists."""
+    rows.write.options(**_OPTIONS).json(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

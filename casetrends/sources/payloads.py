@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casetrends.functions.dates import parse_iso_date
 from casetrends.functions.json_text import json_integer, json_string, parse_json_records
+from casetrends.operators.skew import use_all_cores
 
 
 class Field(NamedTuple):
@@ -46,7 +47,7 @@ def decode_payloads(payloads: DataFrame, chart: str) -> DataFrame:
               substring(json_text, 2, length(json_text) - 2), json_text)"""
     )
     parsed = (
-        payloads.where(F.col("chart") == chart)
+        use_all_cores(payloads.where(F.col("chart") == chart), "payload_id")
         .withColumn("text", unwrapped)
         .withColumn("records", parse_json_records(F.col("text"), [field.name for field in fields]))
     )

@@ -9,7 +9,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casetrends.schema import TABLE_SCHEMAS
-from casetrends.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,20 +38,17 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def read_paths(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """Read Parquet folders as one table, which is empty if there are none."""
-    return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)
-
-
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the declared columns of a table that is empty until something is written to it."""
-    paths = [path] if Folder(spark, path).exists() else []
-    return read_paths(spark, paths, schema).select(*StructType.fromDDL(schema).names)
+def read_paths(spark: SparkSession, paths: Sequence[str], schema: str, **options: str) -> DataFrame:
+    """Read the declared columns of Parquet folders as one table; empty if there are none."""
+    if not paths:
+        return literal_table(spark, [], schema)
+    fields = StructType.fromDDL(schema)
+    return spark.read.schema(fields).options(**options).parquet(*paths).select(*fields.names)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the table at ``path``, in place of an earlier one, and read it back."""
-    rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    """Write ``rows`` as a new table and read it back. It is an error if ``path`` exists."""
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,102 +1,85 @@
 """A Parquet table that can take merges without ever being seen half-changed."""
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casetrends.sources.commits import CommitLog
 from casetrends.sources.folders import Folder
 from casetrends.sources.tables import read_paths
 from casetrends.workspace import materialize
 
 _PART = "part"
+_INDEX_FILE = "_partitions.json"
 
 
 class VersionedTable:
     """A table whose partitions are replaced together and atomically.
 
-    A change writes only the partitions it touches, into a new folder, and then adds a small file
-    under ``_versions`` that says which folder holds each partition. Until that file appears,
-    readers see the table as it was, so a stopped change can simply be run again. Spark's dynamic
-    partition overwrite cannot promise this, as it drops old files before moving new ones in.
+    A change is one commit with the partitions that it touches and a small index that says which
+    commit holds each partition. Until it completes, readers see the table as it was, so a stopped
+    change can simply be run again.
 
-    ``partition`` is a non-null date or number derived from a row's key. There must be one writer
-    at a time. Nothing is deleted; :meth:`superseded_paths` tells a retention job what may go.
+    ``partition`` is a non-null date or number derived from a row's key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition = partition.cast("string")
-        self._versions = Folder(spark, f"{path}/_versions")
+        self._partition = partition
+        self._log = CommitLog(spark, path)
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
-        return self._current()[0] > 0
+        return self._log.count() > 0
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some partitions of it, as of now. Later changes do not affect the frame."""
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folder in self._current()[1].items()
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The partition folders in use. Those of earlier commits not named here may be removed."""
+        return [
+            f"{self.path}/{commit}/{_PART}={partition}"
+            for partition, commit in self._index().items()
             if partitions is None or partition in partitions
         ]
-        return read_paths(self.spark, paths, self.schema)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows fall into."""
-        return set(rows.agg(F.collect_set(self._partition)).first()[0])
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into."""
-        version, folders = self._current()
-        data = f"data-{version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        (
-            rows.select(*StructType.fromDDL(self.schema).names, self._partition.alias(_PART))
-            .hint("rebalance", _PART)
-            .write.partitionBy(_PART)
-            .parquet(f"{self.path}/{data}")
-        )
-        for name in self._partition_folders(data):
-            folders[name.removeprefix(f"{_PART}=")] = f"{data}/{name}"
-        self._versions.create_text(f"{version + 1:010d}.json", json.dumps(folders, indent=1))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some partitions of it, as of now. Later changes do not affect the frame."""
+        return read_paths(self.spark, self.paths(partitions), self.schema)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
         changes = materialize(changes)
-        if touched := self.partitions_of(changes):
-            self.replace_partitions(combine(self.read(touched), changes))
+        touched = changes.agg(F.collect_set(self._partition).cast("array<string>")).first()[0]
+        if touched:
+            self._replace_partitions(combine(self.read(set(touched)), changes))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert the rows, in place of any stored rows with the same keys."""
-        self.merge(rows, lambda stored, changes: replace_rows(stored, changes, keys))
-
-    def superseded_paths(self) -> list[str]:
-        """The partition folders of earlier or abandoned writes that the table no longer uses."""
-        version, folders = self._current()
-        written = {
-            f"{data}/{name}"
-            for data in Folder(self.spark, self.path).names("data-*")
-            if int(data.split("-")[1]) <= version
-            for name in self._partition_folders(data)
-        }
-        return [f"{self.path}/{folder}" for folder in sorted(written - set(folders.values()))]
-
-    def _current(self) -> tuple[int, dict[str, str]]:
-        """The newest version's number and its folder for each partition."""
-        names = self._versions.names("*.json")
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self._versions.read_text(names[-1]))
-
-    def _partition_folders(self, data: str) -> list[str]:
-        return Folder(self.spark, f"{self.path}/{data}").names(f"{_PART}=*")
+        if self.exists():
+            self.merge(rows, lambda stored, changes: replace_rows(stored, changes, keys))
+        else:
+            self._replace_partitions(rows)
+
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into."""
+        labelled = rows.select(*StructType.fromDDL(self.schema).names, self._partition.alias(_PART))
+        with self._log.write() as path:
+            index = self._index()
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+            folder = Folder(self.spark, path)
+            for name in folder.names(f"{_PART}=*"):
+                index[name.removeprefix(f"{_PART}=")] = path.rpartition("/")[2]
+            folder.create_text(_INDEX_FILE, json.dumps(index, indent=1))
+
+    def _index(self) -> dict[str, str]:
+        commits = self._log.folders()
+        return json.loads(Folder(self.spark, commits[-1]).read_text(_INDEX_FILE)) if commits else {}
 
 
 def replace_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

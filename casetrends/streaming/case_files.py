@@ -1,24 +1,35 @@
 """Watching for case files and appending their cleaned rows to a table exactly once."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, ship_rows
+from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, is_ship, standardize
+from casetrends.schema import TYPED_COLUMNS, TYPED_SCHEMA
 from casetrends.sources.case_files import (
     ACCEPTED_COLUMNS,
+    PARSED_SCHEMA,
     REJECTED_COLUMNS,
     archive_lines,
     file_lines,
-    parse_lines,
     scan_text,
+    typed_lines,
 )
-from casetrends.sources.tables import is_table, read_if_present, with_outcome, write_table
+from casetrends.sources.commits import CommitLog
+from casetrends.sources.tables import is_table, with_outcome
 from casetrends.streaming.runner import CATCH_UP, Pace, start, stream_reader, stream_table
 
-CASES_SCHEMA = (
-    "file_id bigint, line_no int, province string, country string, date date, "
-    "confirmed bigint, deaths bigint, recovered bigint, active bigint"
-)
+_STORED_SCHEMA = f"{PARSED_SCHEMA}, active bigint, ship struct<{TYPED_SCHEMA}>"
+
+
+class Streamed(NamedTuple):
+    """The cleaned rows appended so far, and the two side outputs."""
+
+    cases: DataFrame
+    ships: DataFrame
+    rejected: DataFrame
 
 
 def stream_case_files(
@@ -30,31 +41,41 @@ def stream_case_files(
 ) -> StreamingQuery:
     """Watch a folder of CSV files, or an archive table (``*.parquet``), for new deliveries.
 
-    Cleaned rows go to ``cases`` under ``output_dir``, ship rows to ``ships`` and broken lines to
-    ``rejected``. A micro-batch has its own folder in each, which a replay writes anew.
+    A micro-batch is parsed once and becomes one commit, in which cleaned rows, ship rows and
+    rejected lines each have a folder. A replay of a committed batch is skipped.
     """
     if is_table(source):
         arrivals, to_lines = stream_table(spark, source, "case_files", pace), archive_lines
     else:
         arrivals, to_lines = scan_text(stream_reader(spark, pace), source), file_lines
+    log = CommitLog(spark, output_dir)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(to_lines(batch)).persist()
-        try:
-            typed = with_outcome(parsed, "accepted", ACCEPTED_COLUMNS)
-            outputs = {
-                "cases": clean(typed, rules),
-                "ships": ship_rows(typed, rules),
-                "rejected": with_outcome(parsed, "rejected", REJECTED_COLUMNS),
-            }
-            for name, rows in outputs.items():
-                write_table(rows, f"{output_dir}/{name}/batch={batch_id}")
-        finally:
-            parsed.unpersist()
+        if batch_id < log.count():
+            return
+        with log.write() as path:
+            routed = _route(typed_lines(to_lines(batch)), rules)
+            routed.write.partitionBy("outcome").parquet(path)
 
     return start(arrivals, append, output_dir, pace)
 
 
-def read_streamed_cases(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The cleaned rows that :func:`stream_case_files` has appended so far."""
-    return read_if_present(spark, f"{output_dir}/cases", CASES_SCHEMA)
+def read_streamed(spark: SparkSession, output_dir: str) -> Streamed:
+    """What :func:`stream_case_files` has committed so far."""
+    stored = CommitLog(spark, output_dir).read_all(_STORED_SCHEMA)
+    return Streamed(
+        cases=with_outcome(stored, "accepted", [*ACCEPTED_COLUMNS, "active"]),
+        ships=with_outcome(stored, "ship", ["file_id", "line_no", "ship.*"]),
+        rejected=with_outcome(stored, "rejected", REJECTED_COLUMNS),
+    )
+
+
+def _route(lines: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Give ship rows their own outcome and a copy as delivered, then clean all rows."""
+    marked = lines.withColumns(
+        {
+            "outcome": F.when(is_ship(rules), "ship").otherwise(F.col("outcome")),
+            "ship": F.when(is_ship(rules), F.struct(*TYPED_COLUMNS)),
+        }
+    )
+    return standardize(marked, rules)

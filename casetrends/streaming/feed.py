@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casetrends.functions.dates import hour_start
+from casetrends.functions.dates import date_literal, hour_start
 from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, with_date
+from casetrends.operators.snapshots import distinct_dates
 from casetrends.operators.updates import ISSUE_ORDER, usable_updates, winning_updates
 from casetrends.schema import COUNTERS, LOCATION
 from casetrends.sources.versioned import VersionedTable
@@ -98,7 +99,7 @@ def stream_update_windows(
 
     def count_hours(batch: DataFrame, _: int) -> None:
         batch.hint("rebalance", "issue_day").write.parquet(log_path, "append", "issue_day")
-        days = batch.agg(F.collect_set("issue_day")).first()[0]
+        days = [date_literal(day) for day in distinct_dates(batch, "issue_day")]
         # The hours are bounded by the calendar, at 24 for each day of issue.
         hours = F.broadcast(batch.select("hour_start").distinct())
         log = spark.read.schema(batch.schema).parquet(log_path)
