@@ -1,25 +1,30 @@
 """Helpers for comparing results and for building small inputs."""
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+import io
+import itertools
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casetrends.schema import TABLE_SCHEMAS
+from casetrends.plans.catalog import sql_statements
+from casetrends.schema import TABLE_SCHEMAS, TYPED_SCHEMA
+from casetrends.sources.commits import CommitLog
 from casetrends.sources.tables import literal_table
 
 FIRST_DAY = dt.date(2020, 1, 6)
-CLEAN_SCHEMA = (
-    "province string, country string, date date, confirmed bigint, deaths bigint, "
-    "recovered bigint, active bigint"
-)
+CLEAN_SCHEMA = f"{TYPED_SCHEMA}, active bigint"
+
+_STATEMENTS = sql_statements()
 
 
 def day(number: int) -> dt.date:
@@ -46,6 +51,18 @@ def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write the rows of several input tables as a data folder, and return its path."""
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+def table_rows(data_dir: str, table: str) -> list[tuple]:
+    """The rows of an input table in their stored order."""
+    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a DuckDB statement over the input tables of a data folder."""
     with duckdb.connect() as connection:
@@ -54,6 +71,64 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def statement_of(query: str) -> str:
+    """The DuckDB statement of a named query."""
+    return _STATEMENTS[query]
+
+
+def expected(query: str, data_dir: str | Path) -> pa.Table:
+    """The result of a named query according to its SQL."""
+    return run_sql(statement_of(query), data_dir)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session with some SQL settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def stopped_before_commit(after: int = 0) -> AbstractContextManager:
+    """Stop the job in the block when its data is written but not committed, ``after`` commits."""
+    return _stopped_at(2 * after)
+
+
+def stopped_after_commit() -> AbstractContextManager:
+    """Stop the job in the block right after its first commit, before it can note its progress."""
+    return _stopped_at(1)
+
+
+@contextmanager
+def _stopped_at(stop: int) -> Iterator[None]:
+    """Count the moments before and after each commit from 0, and fail at one of them."""
+    write, moments = CommitLog.write, itertools.count()
+
+    def pass_moment() -> None:
+        if next(moments) == stop:
+            raise RuntimeError("stopped by the test")
+
+    @contextmanager
+    def interrupted(log: CommitLog) -> Iterator[str]:
+        with write(log) as path:
+            yield path
+            pass_moment()
+        pass_moment()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CommitLog, "write", interrupted)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain()
+    return shown.getvalue().rpartition("+- == Initial Plan ==")[0] or shown.getvalue()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples, sorted with nulls first."""
     return list(zip(*(column.to_pylist() for column in _sorted(table).columns), strict=True))
