@@ -11,7 +11,6 @@ from casetrends.reports import countries
 from casetrends.reports.locations import location_totals
 from casetrends.schema import CHANGES, COUNTERS, LOCATION_DAY, TABLE_SCHEMAS
 from casetrends.sources.versioned import VersionedTable
-from casetrends.workspace import broadcast_if_small
 
 _COUNTRY_NUMBERS = (*COUNTERS, *CHANGES.values())
 
@@ -36,7 +35,8 @@ def country_table(spark: SparkSession, store_dir: str) -> VersionedTable:
     """Totals and daily changes per country and day, partitioned by month."""
     numbers = ", ".join(f"{name} bigint" for name in _COUNTRY_NUMBERS)
     schema = f"country string, date date, {numbers}"
-    return VersionedTable(spark, f"{store_dir}/countries", schema, F.trunc("date", "month"))
+    month = F.trunc("date", "month")
+    return VersionedTable(spark, f"{store_dir}/countries", schema, month, is_small=True)
 
 
 def start_case_table(cases: DataFrame, store_dir: str) -> None:
@@ -61,18 +61,14 @@ def merge_updates(
     spark = feed.sparkSession
     dropped_table(spark, store_dir).upsert(dropped_updates(feed, rules), ["update_id"])
     table = case_table(spark, store_dir)
-    table.merge(winning_updates(usable_updates(feed, rules)), _keep_newest)
+    table.upsert(
+        winning_updates(usable_updates(feed, rules)),
+        LOCATION_DAY,
+        lambda stored, winners: winning_updates(stored.unionByName(winners)),
+    )
     return table.read().drop("issued_at")
 
 
-def _keep_newest(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Merge so that, for a small batch, the rows it leaves alone are copied without a shuffle."""
-    keys = broadcast_if_small(winners.select(*LOCATION_DAY))
-    contested = stored.where("update_id IS NOT NULL").join(keys, keys.columns, "left_semi")
-    untouched = stored.join(keys, keys.columns, "left_anti")
-    return untouched.unionByName(winning_updates(contested.unionByName(winners)))
-
-
 def start_country_table(cases: DataFrame, store_dir: str) -> None:
     """Write the country table from cleaned rows, unless it is already there."""
     table = country_table(cases.sparkSession, store_dir)

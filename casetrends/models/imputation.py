@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, dated, exclude_ships
+from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, exclude_ships
+from casetrends.operators.dating import dated
 from casetrends.operators.least_squares import fit_linear
 from casetrends.operators.series import as_of, sort_keys
 from casetrends.operators.skew import gather_unless_hot
@@ -43,6 +44,7 @@ def recovered_imputation(
 
     baseline = F.col("room") * ratio
     estimate = F.greatest(F.least(F.coalesce("expected", baseline), "room"), F.lit(0.0))
+    # Both sides of the join come straight from a shuffle, so Spark splits a much-repeated key.
     return (
         dated(complete)
         .withColumn("held_out", held_out)

@@ -1,9 +1,4 @@
-"""Typing and cleaning of case rows. Nothing here shuffles, and other columns pass through.
-
-Case rows carry their day either as ``date`` or still as the delivered text, ``report_date``.
-Parsing that text costs as much as the rest of a scan, so cleaning leaves it alone and each
-consumer calls :func:`with_date` or :func:`dated` as late as it can.
-"""
+"""Cleaning case rows. Nothing here shuffles, and other columns pass through."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrends.functions.counts import truncate_count
-from casetrends.functions.dates import parse_report_date
 from casetrends.schema import COUNTERS
 
 
@@ -33,31 +27,6 @@ def with_whole_counts(reports: DataFrame) -> DataFrame:
     return reports.withColumn("recovered", truncate_count(F.col("recovered")))
 
 
-def has_text_dates(rows: DataFrame) -> bool:
-    """Whether the rows' day has yet to be parsed."""
-    return "date" not in rows.columns
-
-
-def day_column(rows: DataFrame) -> str:
-    """The name of the column that holds the rows' day, parsed or not."""
-    return "report_date" if has_text_dates(rows) else "date"
-
-
-def with_date(rows: DataFrame) -> DataFrame:
-    """Replace ``report_date`` with ``date``, which is null where the text names no day."""
-    if not has_text_dates(rows):
-        return rows
-    # Filters are pushed through a projection by copying its expression, which would parse every
-    # text again for each of them. They stop at a generator.
-    parsed = F.explode(F.array(parse_report_date(F.col("report_date"))))
-    return rows.withColumn("date", parsed).drop("report_date")
-
-
-def dated(rows: DataFrame) -> DataFrame:
-    """The rows that have a real day, as ``date``."""
-    return with_date(rows).where("date IS NOT NULL")
-
-
 def is_ship(rules: CleaningRules = DEFAULT_RULES) -> Column:
     """Whether a row reports on a cruise ship. Never null, so its negation is its complement."""
     found = F.lit(False)

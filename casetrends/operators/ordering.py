@@ -49,7 +49,9 @@ def scan_in_order(
     sliced = _sorted_slices(rows, groups, order)
     sliced = sliced.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
     inside = Window.partitionBy(*reversed(groups), "_slice").orderBy("_row")
-    local = sliced.withColumns(windowed(inside))
+    # Hashing the slices would put several into one task and leave others idle.
+    in_place = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    local = in_place.withColumns(windowed(inside))
 
     carried = _carried_over(sliced, running, previous, following)
     results = {name: f"{name} + coalesce(_carry.{name}, 0)" for name in ("position", *running)}
@@ -71,7 +73,7 @@ def _sorted_slices(
     """
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
     tagged = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    return tagged.withColumn("_slice", F.shiftright("_row", _ROW_BITS))
+    return tagged.withColumn("_slice", F.shiftright("_row", _ROW_BITS).cast("int"))
 
 
 def _carried_over(
@@ -82,7 +84,7 @@ def _carried_over(
 ) -> DataFrame:
     """For each piece of a group that was cut, what the group's other pieces contribute to it."""
     # A group can only have been cut if it holds the first row of some slice.
-    cut = sliced.where(F.col("_row") == F.shiftleft("_slice", _ROW_BITS)).select("_group")
+    cut = sliced.where(F.col("_row") % 2**_ROW_BITS == 0).select("_group")
     pieces = (
         sliced.join(F.broadcast(cut), "_group", "left_semi")
         .groupBy("_group", "_slice")

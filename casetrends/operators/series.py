@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casetrends.functions.counts import clamp_negative
 from casetrends.functions.ratios import per_100, rate_per_100
-from casetrends.operators.cleaning import dated, has_text_dates, with_date
+from casetrends.operators.dating import dated, has_text_dates, parse_dates
 from casetrends.schema import CHANGES, COUNTERS, REPORTED
 
 # Each outcome ratio with its numerator and denominator.
@@ -35,7 +35,7 @@ def sum_per_spelling(rows: DataFrame, keys: Sequence[str], measures: Sequence[st
     """
     if not has_text_dates(rows):
         return rows
-    return with_date(sum_by(rows, [*keys, "report_date"], measures))
+    return parse_dates(sum_by(rows, [*keys, "report_date"], measures))
 
 
 def total_by_day(

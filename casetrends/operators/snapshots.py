@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.functions.dates import date_literal
-from casetrends.operators.cleaning import dated, day_column, has_text_dates, with_date
+from casetrends.operators.dating import has_text_dates, parse_dates
 from casetrends.operators.series import along_series
 
 # The most date spellings that are put into a scan filter.
@@ -28,7 +28,7 @@ class Snapshot(NamedTuple):
 def latest_date(rows: DataFrame) -> Column:
     """The greatest date of the rows, as a scalar subquery that reads no counts."""
     if has_text_dates(rows):
-        rows = with_date(rows.select("report_date").distinct())
+        rows = parse_dates(rows.select("report_date").distinct())
     return rows.agg(F.max("date")).scalar()
 
 
@@ -46,18 +46,18 @@ def snapshot(
     become a filter that reaches the scan, so files and row groups of other days are skipped and
     their dates are never parsed. If there are too many spellings, every date is parsed instead.
     """
-    day = F.col(day_column(rows))
+    day = F.col("report_date" if has_text_dates(rows) else "date")
     spellings = rows.select(day).distinct().withColumn("spelling", day)
-    newest = dated(spellings).orderBy(F.desc("date")).take(max_spellings)
+    newest = parse_dates(spellings).dropna().orderBy(F.desc("date")).take(max_spellings)
     if not newest:
-        return Snapshot(with_date(rows).where(F.lit(False)), F.lit(None).cast("date"))
+        return Snapshot(parse_dates(rows).where(F.lit(False)), F.lit(None).cast("date"))
 
     latest, wanted = newest[0].date, list(days_back)
     ages = {row.spelling: (latest - row.date).days for row in newest}
     if len(newest) < max_spellings or max(ages.values()) > max(wanted):
         rows = rows.where(day.isin([spelling for spelling, age in ages.items() if age in wanted]))
     age = F.datediff(date_literal(latest), "date")
-    return Snapshot(with_date(rows).where(age.isin(wanted)), date_literal(latest))
+    return Snapshot(parse_dates(rows).where(age.isin(wanted)), date_literal(latest))
 
 
 def latest_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,11 +9,10 @@ from casetrends.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
     clean,
-    dated,
     is_ship,
-    with_date,
     with_whole_counts,
 )
+from casetrends.operators.dating import dated, with_date
 from casetrends.schema import COUNTERS, LOCATION_DAY
 from casetrends.workspace import broadcast_if_small, materialize
 

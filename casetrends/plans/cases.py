@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.operators import cleaning
+from casetrends.operators.dating import parse_dates, with_date
 from casetrends.operators.snapshots import snapshot
 from casetrends.plans.inputs import cleaned_reports, counted_reports
 from casetrends.schema import CLEAN_COLUMNS, TYPED_COLUMNS
@@ -11,12 +12,12 @@ from casetrends.schema import CLEAN_COLUMNS, TYPED_COLUMNS
 
 def typed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded report with a real date and whole counts; unreadable values are null."""
-    return cleaning.with_date(counted_reports(spark, data_dir)).select(*TYPED_COLUMNS)
+    return with_date(counted_reports(spark, data_dir)).select(*TYPED_COLUMNS)
 
 
 def ship_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of cruise ships, which the country reports leave out."""
-    return cleaning.ship_rows(typed_cases(spark, data_dir))
+    return parse_dates(cleaning.ship_rows(counted_reports(spark, data_dir))).select(*TYPED_COLUMNS)
 
 
 def ship_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def normalize_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned reports: no ships, active cases derived, aliases resolved and gaps filled."""
-    return cleaning.with_date(cleaned_reports(spark, data_dir)).select(*CLEAN_COLUMNS)
+    return with_date(cleaned_reports(spark, data_dir)).select(*CLEAN_COLUMNS)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

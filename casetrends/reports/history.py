@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrends.operators.cleaning import dated
+from casetrends.operators.dating import dated
 from casetrends.operators.ordering import scan_in_order
 from casetrends.operators.series import sum_by
 from casetrends.operators.skew import has_hot_key

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.functions.dates import week_start
-from casetrends.operators.cleaning import dated
+from casetrends.operators.dating import dated
 from casetrends.operators.ordering import scan_in_order
 from casetrends.operators.ranking import LEADERBOARD_SIZE, top_k_per_group
 from casetrends.operators.reshaping import hierarchy_rollup

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, dated, is_ship
+from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, is_ship
+from casetrends.operators.dating import dated
 from casetrends.operators.series import (
     along_series,
     over_days,

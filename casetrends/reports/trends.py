@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrends.functions.dates import week_start
-from casetrends.operators.cleaning import dated
+from casetrends.operators.dating import dated
 from casetrends.operators.medians import exact_spread
 from casetrends.operators.reshaping import unpivot_measures
 from casetrends.operators.series import along_series, over_days, with_changes

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from casetrends.functions.counts import parse_count
 from casetrends.functions.csv_text import csv_field, split_csv_line
-from casetrends.operators.cleaning import with_date
+from casetrends.operators.dating import parse_dates
 from casetrends.operators.skew import use_all_cores
 from casetrends.schema import REPORTED, TYPED_COLUMNS, TYPED_SCHEMA
 from casetrends.sources.tables import is_table, read_table_at
@@ -130,7 +130,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """:func:`parse_lines` with the dates read too: the columns of :data:`PARSED_SCHEMA`."""
-    return with_date(parse_lines(lines))
+    return parse_dates(parse_lines(lines))
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:

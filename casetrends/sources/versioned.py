@@ -2,6 +2,8 @@
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,16 @@ from pyspark.sql.types import StructType
 from casetrends.sources.commits import CommitLog
 from casetrends.sources.folders import Folder
 from casetrends.sources.tables import read_paths
-from casetrends.workspace import materialize
+from casetrends.workspace import broadcast_if_small, materialize
 
 _PART = "part"
 _INDEX_FILE = "_partitions.json"
 
+# From the stored rows of some keys and the changes to those keys, to their new rows.
+Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
+
+@dataclass
 class VersionedTable:
     """A table whose partitions are replaced together and atomically.
 
@@ -23,15 +29,15 @@ class VersionedTable:
     commit holds each partition. Until it completes, readers see the table as it was, so a stopped
     change can simply be run again.
 
-    ``partition`` is a non-null date or number derived from a row's key.
+    ``partition`` is a non-null date or number derived from a row's key. A table that ``is_small``
+    is compacted by every change. In any other, a small change shuffles only its own rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self._partition = partition
-        self._log = CommitLog(spark, path)
+    spark: SparkSession
+    path: str
+    schema: str
+    partition: Column
+    is_small: bool = False
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
@@ -49,41 +55,50 @@ class VersionedTable:
         """The table, or some partitions of it, as of now. Later changes do not affect the frame."""
         return read_paths(self.spark, self.paths(partitions), self.schema)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], resolve: Resolver = lambda _, new: new
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
-        changes = materialize(changes)
-        touched = changes.agg(F.collect_set(self._partition).cast("array<string>")).first()[0]
-        if touched:
-            self._replace_partitions(combine(self.read(set(touched)), changes))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows, in place of any stored rows with the same keys."""
-        if self.exists():
-            self.merge(rows, lambda stored, changes: replace_rows(stored, changes, keys))
-        else:
-            self._replace_partitions(rows)
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into."""
-        labelled = rows.select(*StructType.fromDDL(self.schema).names, self._partition.alias(_PART))
+        """Replace the rows of every key that occurs in ``changes``, by default with the changes."""
         with self._log.write() as path:
             index = self._index()
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+            if index:
+                rows = self._rewritten(materialize(changes), keys, resolve)
+            else:
+                rows = self._in_few_files(resolve(self.read(), changes))
+            rows.write.partitionBy(_PART).parquet(path)
+
             folder = Folder(self.spark, path)
             for name in folder.names(f"{_PART}=*"):
                 index[name.removeprefix(f"{_PART}=")] = path.rpartition("/")[2]
             folder.create_text(_INDEX_FILE, json.dumps(index, indent=1))
 
+    def _rewritten(self, changes: DataFrame, keys: Sequence[str], resolve: Resolver) -> DataFrame:
+        """The whole new content of the partitions that the changes touch."""
+        touched = changes.agg(F.collect_set(self.partition).cast("array<string>")).first()[0]
+        stored, changed = self.read(set(touched)), changes.select(*keys)
+        if not self.is_small:
+            changed = broadcast_if_small(changed)
+        kept = match_keys(stored, changed, "left_anti")
+        new = resolve(match_keys(stored, changed, "left_semi"), changes).select(*kept.columns)
+        if self.is_small:
+            return self._in_few_files(kept.union(new))
+        return kept.withColumn(_PART, self.partition).union(self._in_few_files(new))
+
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by partition. Spark joins small partitions and splits large ones."""
+        columns = StructType.fromDDL(self.schema).names
+        return rows.select(*columns, self.partition.alias(_PART)).hint("rebalance", _PART)
+
     def _index(self) -> dict[str, str]:
         commits = self._log.folders()
         return json.loads(Folder(self.spark, commits[-1]).read_text(_INDEX_FILE)) if commits else {}
 
+    @cached_property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path)
+
 
-def replace_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``changes`` plus the stored rows whose keys they lack. Null keys match each other."""
-    key = F.struct(*keys).alias("_key")
-    kept = stored.select(*changes.columns, key).join(changes.select(key), "_key", "left_anti")
-    return changes.unionByName(kept.drop("_key"))
+def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all the columns of ``keys``, in which nulls match each other."""
+    key = F.struct(*keys.columns).alias("_key")
+    return rows.select("*", key).join(keys.select(key), "_key", how).drop("_key")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casetrends.functions.dates import date_literal, hour_start
-from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, with_date
+from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules
+from casetrends.operators.dating import with_date
 from casetrends.operators.snapshots import distinct_dates
 from casetrends.operators.updates import ISSUE_ORDER, usable_updates, winning_updates
 from casetrends.schema import COUNTERS, LOCATION
@@ -45,7 +46,11 @@ def stream_location_latest(
     """Keep each location's newest totals and daily change current from the updates at ``feed``."""
     updates = usable_updates(stream_table(spark, feed, "case_updates", pace), rules)
     table = latest_table(spark, output_dir)
-    return start(updates, lambda batch, _: table.merge(batch, _newest_days), table.path, pace)
+
+    def sink(batch: DataFrame, _: int) -> None:
+        table.upsert(winning_updates(batch), LOCATION, _newest_days)
+
+    return start(updates, sink, table.path, pace)
 
 
 def _newest_days(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -73,7 +78,8 @@ def hourly_table(spark: SparkSession, output_dir: str) -> VersionedTable:
         "hour_start timestamp_ntz, country string, n_updates bigint, n_undated bigint, "
         "n_backdated bigint"
     )
-    return VersionedTable(spark, f"{output_dir}/hours", schema, F.col("hour_start").cast("date"))
+    day = F.col("hour_start").cast("date")
+    return VersionedTable(spark, f"{output_dir}/hours", schema, day, is_small=True)
 
 
 def stream_update_windows(

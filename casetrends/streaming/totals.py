@@ -8,17 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casetrends.operators.cleaning import (
-    DEFAULT_RULES,
-    CleaningRules,
-    clean,
-    dated,
-    with_whole_counts,
-)
+from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, with_whole_counts
+from casetrends.operators.dating import dated
 from casetrends.operators.population import with_population
 from casetrends.operators.series import sum_by, with_ratios, with_reported_changes
 from casetrends.schema import COUNTERS, COUNTRY
-from casetrends.sources.versioned import VersionedTable, replace_rows
+from casetrends.sources.versioned import VersionedTable, match_keys
 from casetrends.streaming.runner import CATCH_UP, Pace, start, state_partitions, stream_table
 
 WORLD_STATE_PARTITIONS = 2
@@ -32,7 +27,7 @@ def world_table(spark: SparkSession, output_dir: str) -> VersionedTable:
         "date date, n_rows bigint, confirmed bigint, deaths bigint, recovered bigint, "
         "active bigint, deaths_per_100_cases double"
     )
-    return VersionedTable(spark, f"{output_dir}/world", schema, F.year("date"))
+    return VersionedTable(spark, f"{output_dir}/world", schema, F.year("date"), is_small=True)
 
 
 def stream_world_totals(
@@ -57,7 +52,7 @@ def country_table(spark: SparkSession, output_dir: str) -> VersionedTable:
         "new_deaths bigint, population bigint, cases_per_million double"
     )
     bucket = F.pmod(F.xxhash64("country"), F.lit(COUNTRY_BUCKETS))
-    return VersionedTable(spark, f"{output_dir}/countries", schema, bucket)
+    return VersionedTable(spark, f"{output_dir}/countries", schema, bucket, is_small=True)
 
 
 def stream_country_daily(
@@ -78,12 +73,15 @@ def stream_country_daily(
     table = country_table(spark, output_dir)
 
     def refreshed(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        totals = replace_rows(stored, changed, keys)
+        other_dates = match_keys(stored, changed.select(*keys), "left_anti")
+        totals = changed.unionByName(other_dates.select(*changed.columns))
         return with_population(with_reported_changes(totals, COUNTRY, measures), population)
 
+    def sink(changed: DataFrame, _: int) -> None:
+        table.upsert(changed, COUNTRY, refreshed)
+
     with state_partitions(spark, COUNTRY_STATE_PARTITIONS):
-        totals = sum_by(cases, keys, measures)
-        return start(totals, lambda changed, _: table.merge(changed, refreshed), table.path, pace)
+        return start(sum_by(cases, keys, measures), sink, table.path, pace)
 
 
 def _dated_cases(spark: SparkSession, reports: str, pace: Pace, rules: CleaningRules) -> DataFrame:

@@ -1,5 +1,6 @@
 """The general operators against brute force, with settings that force their rarer paths."""
 
+import datetime as dt
 import itertools
 import random
 import statistics
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from casetrends.operators.batches import whole_series
 from casetrends.operators.cleaning import CleaningRules, clean
 from casetrends.operators.clustering import cluster_points
+from casetrends.operators.dating import parse_dates, with_date
 from casetrends.operators.grid import label_areas
 from casetrends.operators.least_squares import fit_linear
 from casetrends.operators.medians import exact_spread
@@ -41,6 +43,16 @@ def test_snapshot_does_not_depend_on_how_many_spellings_fit(spark, odd_dir, max_
     assert_same_table(found.select(*CLEAN_COLUMNS), wanted)
 
 
+def test_looked_up_dates_equal_parsed_ones(spark):
+    days = [dt.date(2018, 12, 1) + dt.timedelta(days=n) for n in range(3800)]
+    texts = [(None,), ("2/30/20",)]
+    for day in days:
+        short = f"{day.month}/{day.day}"
+        texts += [(f"{short}/{day:%y}",), (f"{short}/{day:%Y}",), (f"{day:%m/%d/%y}",), (str(day),)]
+    rows = literal_table(spark, texts, "text string").withColumn("report_date", F.col("text"))
+    assert_same_table(with_date(rows), parse_dates(rows))
+
+
 def test_snapshot_at_the_start_of_the_calendar(spark):
     rows = literal_table(spark, [("0001-01-02",), ("1/1/0001",)], "report_date string")
     assert snapshot(rows, range(8)).rows.count() == 2

@@ -161,5 +161,5 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table):
     before = rows_of(table.read())
     fails_on_one_row = F.expr("if(name IS NULL, raise_error('stopped'), 9)")
     with pytest.raises(PySparkException, match="stopped"):
-        table.merge(table.read(), lambda stored, _: stored.withColumn("n", fails_on_one_row))
+        table.upsert(table.read(), ["week"], lambda old, _: old.withColumn("n", fails_on_one_row))
     assert rows_of(table.read()) == before
