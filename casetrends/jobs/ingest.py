@@ -15,7 +15,6 @@ from casetrends.sources.commits import CommitLog
 from casetrends.sources.payloads import decode_payloads
 from casetrends.sources.population import read_population
 from casetrends.sources.tables import with_outcome, write_table
-from casetrends.workspace import broadcast_if_small
 
 
 class Loaded(NamedTuple):
@@ -41,11 +40,10 @@ def ingest_case_files(spark: SparkSession, source: str, table_dir: str) -> Loade
     """
     loads = CommitLog(spark, table_dir)
     with loads.write() as path:
-        lines = read_lines(spark, source)
+        known = None
         if loads.count():
             known = with_outcome(loads.read_all(PARSED_SCHEMA), "header", ["file_id"])
-            lines = lines.join(broadcast_if_small(known), "file_id", "left_anti")
-        typed_lines(lines).write.partitionBy("outcome").parquet(path)
+        typed_lines(read_lines(spark, source, known)).write.partitionBy("outcome").parquet(path)
     return read_ingested(spark, table_dir)
 
 

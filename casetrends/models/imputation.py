@@ -1,12 +1,17 @@
 """Estimating missing recovered counts, which would otherwise force active cases to 0."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, exclude_ships
+from casetrends.operators.cleaning import (
+    DEFAULT_RULES,
+    CleaningRules,
+    exclude_ships,
+    normalize_country,
+)
 from casetrends.operators.dating import dated
 from casetrends.operators.least_squares import fit_linear
-from casetrends.operators.series import as_of, sort_keys
+from casetrends.operators.series import as_of
 from casetrends.operators.skew import gather_unless_hot
 from casetrends.operators.snapshots import snapshot
 from casetrends.schema import TYPED_COLUMNS
@@ -16,8 +21,11 @@ from casetrends.workspace import materialize
 RECOVERY_LAGS = (7, 12, 17, 22, 27)
 # A location's own factor is drawn toward 1 with the weight of this many recoveries.
 FACTOR_PRIOR = 100
+# Early in a series the older lags are filled with newer ones, so such days teach little.
+SHORT_PAST_WEIGHT = 0.01
 
 _SERIES = ("country", "place")
+_ROOM = "greatest(double(confirmed) - deaths, 0)"
 
 
 def recovered_imputation(
@@ -34,7 +42,7 @@ def recovered_imputation(
     complete = complete.withColumns(
         {
             "place": F.coalesce("province", F.lit("")),
-            "room": F.expr("greatest(double(confirmed) - deaths, 0)"),
+            "room": F.expr(_ROOM),
         }
     )
     held_out = F.datediff(snapshot(complete).latest, "date") < held_out_days
@@ -54,6 +62,18 @@ def recovered_imputation(
     )
 
 
+def hidden_active_cases(typed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Per country and date, the active cases that the reports miss for want of a recovered count.
+
+    ``n_estimated`` counts the rows without one. Nothing is held out, so all counts are learnt from.
+    """
+    missing = normalize_country(recovered_imputation(typed, held_out_days=0, rules=rules), rules)
+    return missing.groupBy("country", "date").agg(
+        F.count("*").alias("n_estimated"),
+        F.sum(F.expr(_ROOM) - F.col("estimate")).alias("hidden_active"),
+    )
+
+
 def imputation_scores(imputed: DataFrame) -> DataFrame:
     """The total absolute error of the model and of the baseline on the held-out counts."""
 
@@ -86,7 +106,8 @@ def _location_days(rows: DataFrame) -> DataFrame:
         "known",
         "known_room",
         "wanted",
-        f"room_{RECOVERY_LAGS[0]} IS NOT NULL AS has_past",
+        f"{rooms[0]} IS NOT NULL AS has_past",
+        f"if({rooms[-1]} IS NULL, {SHORT_PAST_WEIGHT}D, 1) AS weight",
         "if(known BETWEEN 0 AND known_room, room * try_divide(known, known_room), NULL) AS target",
         *(
             f"least(room, coalesce({', '.join(rooms[index::-1])})) AS earlier_{index}"
@@ -100,17 +121,14 @@ def _expected_recoveries(days: DataFrame) -> DataFrame:
     days = days.where("has_past")
     features = [f"earlier_{index}" for index in range(len(RECOVERY_LAGS))]
     learning = days.where("target IS NOT NULL")
-    pooled = fit_linear(learning, features, "target", weight="1 / (1 + room)")
+    pooled = F.greatest(fit_linear(learning, features, "target", "weight / (1 + room)"), F.lit(0.0))
 
-    location = Window.partitionBy(*sort_keys(_SERIES))
-    observed, modelled = (
-        F.sum(F.when(F.col("target").isNotNull(), value).otherwise(0.0)).over(location)
-        for value in (F.col("target"), F.col("pooled"))
+    observed, modelled = (F.sum(F.col("weight") * value) for value in (F.col("target"), pooled))
+    factors = learning.groupBy(*_SERIES).agg(
+        ((observed + FACTOR_PRIOR) / (modelled + FACTOR_PRIOR)).alias("factor")
     )
-    factor = (observed + FACTOR_PRIOR) / (modelled + FACTOR_PRIOR)
     return (
-        days.withColumn("pooled", F.greatest(pooled, F.lit(0.0)))
-        .withColumn("expected", F.col("pooled") * factor)
-        .where("wanted")
-        .select(*_SERIES, "date", "expected")
+        days.where("wanted")
+        .join(factors, list(_SERIES), "left")
+        .select(*_SERIES, "date", (pooled * F.coalesce("factor", F.lit(1.0))).alias("expected"))
     )

@@ -10,6 +10,9 @@ from casetrends.operators.batches import SeriesBatch, map_series
 from casetrends.schema import LOCATION, LOCATION_DAY
 
 MAX_STEPS = 60
+# An outbreak is over when less than this share of its cases is recent or still to come.
+RESIDUAL_SHARE = 0.05
+RECENT_DAYS = 14
 
 # A series is scaled to run from time 0 to 1 and to reach height 1. These are the bounds of the
 # parameters on that scale: log of the final size, log of the steepness, and time of the turn.
@@ -22,32 +25,36 @@ def saturation_curve_fit(
 ) -> DataFrame:
     """Fit ``final_size / (1 + exp(-growth_rate * days since turning_date))`` to each location.
 
-    The fit is by least squares on the totals without their glitches. ``status`` says how far it
-    can be trusted:
+    The fit is by least squares on the totals without their glitches, among the curves whose final
+    size is at least the last total. ``status`` says how far it can be trusted:
 
     - ``too_few_rises``: the total rose on fewer than ``min_rises`` days; nothing is estimated.
     - ``poor_fit``: one S-curve explains less than ``min_r_squared`` of the variance.
     - ``accelerating``: the turn lies after the last report, so the final size is a guess.
-    - ``slowing``: the turn is past.
-    - ``saturated``: the curve has reached 95 percent of its final size.
+    - ``slowing``: the turn is past, and the curve has yet to level off.
+    - ``still_rising``: the curve has levelled off but the reports have not, so it ends too low.
+    - ``saturated``: both have levelled off.
     """
     fits = map_series(
         with_steady_total(totals).select(*LOCATION_DAY, "steady"),
         LOCATION,
         _fit_logistic,
         "country string, province string, date date, steady bigint, n_days bigint, n_rises bigint, "
-        "final_size double, growth_rate double, days_to_turn double, r_squared double",
+        "recent_share double, final_size double, growth_rate double, days_to_turn double, "
+        "r_squared double",
     )
     can_fit = F.col("n_rises") >= min_rises
+    to_come = F.expr("1 / (1 + exp(-growth_rate * days_to_turn))")
     status = (
         F.when(~can_fit, "too_few_rises")
         .when(F.col("r_squared") < min_r_squared, "poor_fit")
         .when(F.col("days_to_turn") > 0, "accelerating")
-        .when(F.expr("1 / (1 + exp(growth_rate * days_to_turn)) < 0.95"), "slowing")
+        .when(to_come > RESIDUAL_SHARE, "slowing")
+        .when(F.col("recent_share") > RESIDUAL_SHARE, "still_rising")
         .otherwise("saturated")
     )
     estimates = {
-        "final_size": F.col("final_size"),
+        "final_size": F.rint("final_size"),
         "turning_date": F.date_add("date", F.rint("days_to_turn").cast("int")),
         "growth_rate": F.col("growth_rate"),
         "r_squared": F.col("r_squared"),
@@ -70,16 +77,20 @@ def _fit_logistic(batch: SeriesBatch) -> pa.RecordBatch:
     height = np.maximum(np.maximum.reduceat(total, batch.starts), 1)
     t = (days - batch.per_row(days[batch.starts])) / batch.per_row(duration)
     y = total / batch.per_row(height)
+    rise = np.where(t > 0, y - np.roll(y, 1), 0)
 
-    parameters, error = _levenberg_marquardt(batch, t, y)
+    lowest = np.tile(_LOWEST, (len(last), 1))
+    lowest[:, 0] = np.log(np.maximum(y[last], np.exp(_LOWEST[0])))
+    parameters, error = _levenberg_marquardt(batch, t, y, lowest)
     variance = batch.sums((y - batch.per_row(batch.sums(y) / batch.lengths)) ** 2)
     results = {
         "n_days": batch.lengths,
-        "n_rises": batch.sums((y > np.roll(y, 1)) & (t > 0)),
+        "n_rises": batch.sums(rise > 0),
+        "recent_share": batch.sums(rise * (batch.per_row(days[last]) - days < RECENT_DAYS)),
         "final_size": np.exp(parameters[:, 0]) * height,
         "growth_rate": np.exp(parameters[:, 1]) / duration,
         "days_to_turn": (parameters[:, 2] - 1) * duration,
-        "r_squared": 1 - error / np.maximum(variance, 1e-12),
+        "r_squared": np.maximum(1 - error / np.maximum(variance, 1e-12), 0),
     }
     fits = batch.rows.take(last)
     for name, values in results.items():
@@ -88,29 +99,33 @@ def _fit_logistic(batch: SeriesBatch) -> pa.RecordBatch:
 
 
 def _levenberg_marquardt(
-    batch: SeriesBatch, t: np.ndarray, y: np.ndarray
+    batch: SeriesBatch, t: np.ndarray, y: np.ndarray, lowest: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The parameters and squared error of each series. All take their damped steps together."""
 
-    def evaluate(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def evaluate(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per series: the error, the direction in which it falls, and its curvature."""
         size, steepness = (batch.per_row(np.exp(parameters[:, index])) for index in (0, 1))
         progress = steepness * (t - batch.per_row(parameters[:, 2]))
         share = (1 + np.tanh(progress / 2)) / 2
-        slope = size * share * (1 - share)
-        return y - size * share, np.stack([size * share, slope * progress, -slope * steepness])
+        residual, slope = y - size * share, size * share * (1 - share)
+        gradient = np.stack([size * share, slope * progress, -slope * steepness])
+        products = residual**2, gradient * residual, gradient[:, None] * gradient
+        return tuple(batch.sums(product).T for product in products)
 
     half_way = batch.sums(y < 0.5) / batch.lengths
     parameters = np.column_stack([np.zeros_like(half_way), np.full_like(half_way, 2.0), half_way])
     damping = np.full_like(half_way, 0.1)
-    residual, gradient = evaluate(parameters)
-    error = batch.sums(residual**2)
+    error, descent, curvature = current = evaluate(parameters)
     for _ in range(MAX_STEPS):
-        curvature = batch.sums(gradient[:, None] * gradient).T + damping[:, None, None] * np.eye(3)
-        step = np.linalg.solve(curvature, batch.sums(gradient * residual).T[..., None])[..., 0]
-        tried = np.clip(parameters + step, _LOWEST, _HIGHEST)
-        tried_error = batch.sums(evaluate(tried)[0] ** 2)
-        better = tried_error < error
-        parameters[better], error[better] = tried[better], tried_error[better]
+        # A parameter that presses against its bound stays there while the others move.
+        free = np.where(descent < 0, parameters > lowest, parameters < _HIGHEST)
+        damped = curvature * free[:, None] * free[..., None] + damping[:, None, None] * np.eye(3)
+        step = np.linalg.solve(damped, (descent * free)[..., None])[..., 0]
+        tried = np.clip(parameters + step, lowest, _HIGHEST)
+        outcome = evaluate(tried)
+        better = outcome[0] < error
+        for kept, new in zip((parameters, *current), (tried, *outcome), strict=True):
+            kept[better] = new[better]
         damping = np.clip(np.where(better, damping / 4, damping * 4), 1e-9, 1e9)
-        residual, gradient = evaluate(parameters)
     return parameters, error

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetrends.workspace import materialize
+from casetrends.workspace import broadcast_if_small, materialize
 
 # A band spans about 1.5 percent of a value, so all 64-bit values fall into under 6,000 bands.
 _BANDS_PER_E_FOLD = 64
@@ -25,7 +25,7 @@ def exact_spread(rows: DataFrame, groups: Sequence[str], value: str) -> DataFram
     values = values.withColumn("band", _band(F.col("value")))
 
     group = Window.partitionBy(*groups)
-    middle_bands = (
+    middle_bands = materialize(
         values.groupBy(*groups, "band")
         .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         .withColumns(
@@ -42,7 +42,7 @@ def exact_spread(rows: DataFrame, groups: Sequence[str], value: str) -> DataFram
     summary = [*groups, "n_values", "least", "greatest"]
     in_band = Window.partitionBy(*groups, "band").orderBy("value")
     return (
-        values.join(middle_bands, [*groups, "band"])
+        values.join(broadcast_if_small(middle_bands), [*groups, "band"])
         .groupBy(*summary, "band", "below", "value")
         .agg(F.count("*").alias("n"))
         .withColumn("below", F.col("below") + F.sum("n").over(in_band) - F.col("n"))

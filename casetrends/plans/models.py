@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrends.jobs.models import publish_clusters, publish_forecast, publish_imputation
-from casetrends.models import growth, repair, saturation, shapes, waves
+from casetrends.models import forecast, growth, imputation, repair, saturation, shapes, waves
 from casetrends.plans.inputs import cleaned_reports, counted_reports, location_sums
 from casetrends.plans.locations import location_daily
 from casetrends.workspace import scratch_folder
@@ -49,7 +49,18 @@ def next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_forecast(cleaned_reports(spark, data_dir), scratch_folder(spark, "forecast"))
 
 
+def coming_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province's forecast for the week after the latest date, learnt from all its weeks."""
+    cases = cleaned_reports(spark, data_dir)
+    return forecast.next_week_forecast(cases, held_out_weeks=0).drop("actual_rise")
+
+
 def recovered_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of missing and held-out recovered counts. The errors are stored too."""
     output = scratch_folder(spark, "imputation")
     return publish_imputation(counted_reports(spark, data_dir), output).drop("baseline")
+
+
+def hidden_active_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and date, the estimated active cases in rows that lack a recovered count."""
+    return imputation.hidden_active_cases(counted_reports(spark, data_dir))

@@ -18,6 +18,11 @@ def repeated_report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_report_keys(cleaned_reports(spark, data_dir))
 
 
+def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of a province or its country that split its series, beside the usual spelling."""
+    return quality.location_name_variants(cleaned_reports(spark, data_dir))
+
+
 def downward_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fall of a province's running total."""
     return quality.downward_revisions(location_sums(spark, data_dir))

@@ -1,6 +1,6 @@
 """Audits of the case table: the faults that cleaning, summing and clamping would hide."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules, is_ship
@@ -62,6 +62,24 @@ def repeated_report_keys(cases: DataFrame) -> DataFrame:
     )
 
 
+def location_name_variants(cases: DataFrame) -> DataFrame:
+    """Rarer spellings of a location beside its usual one, the one with the most rows.
+
+    Reports compare names exactly, so each such spelling splits off a series of its own. Spellings
+    belong together if they differ only in outer spaces, case or Unicode form.
+    """
+    loose = (F.collate(F.trim(name), "UNICODE_CI") for name in LOCATION)
+    usual_first = Window.partitionBy(*loose).orderBy(F.desc("n_rows"), *LOCATION)
+    usual = {f"usual_{name}": F.first(name).over(usual_first) for name in (*LOCATION, "n_rows")}
+    return (
+        located(cases)
+        .groupBy(*LOCATION)
+        .agg(F.count("*").alias("n_rows"))
+        .withColumns(usual)
+        .where("country != usual_country OR province != usual_province")
+    )
+
+
 def downward_revisions(totals: DataFrame) -> DataFrame:
     """Every fall of a location's running total below its previous row, per measure."""
     window = along_series(LOCATION)

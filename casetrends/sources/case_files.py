@@ -37,11 +37,18 @@ PARSED_SCHEMA = (
 )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of an archive table (``*.parquet``), or of a CSV file or folder."""
+def read_lines(spark: SparkSession, path: str, skipped: DataFrame | None = None) -> DataFrame:
+    """The numbered lines of an archive table (``*.parquet``), or of a CSV file or folder.
+
+    Files whose ``file_id`` is in the stored table ``skipped`` are dropped right after the scan.
+    """
     if is_table(path):
-        return archive_lines(read_table_at(spark, path, "case_files"))
-    return file_lines(scan_text(spark.read, path))
+        scanned, to_lines = read_table_at(spark, path, "case_files"), archive_lines
+    else:
+        scanned, to_lines = scan_text(spark.read, path), file_lines
+    if skipped is not None:
+        scanned = scanned.join(broadcast_if_small(skipped), "file_id", "left_anti")
+    return to_lines(scanned)
 
 
 def archive_lines(archive: DataFrame) -> DataFrame:
@@ -57,8 +64,9 @@ def archive_lines(archive: DataFrame) -> DataFrame:
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of all ``*.csv`` files under ``path``, each with its file and its block."""
+    """The lines of all ``*.csv`` files under ``path``; ``file_id`` is a hash of a file's path."""
     return reader.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),
@@ -66,14 +74,13 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 
 
 def file_lines(scanned: DataFrame) -> DataFrame:
-    """Number the lines from :func:`scan_text`; ``file_id`` is a hash of the file's path.
+    """Number the lines from :func:`scan_text`.
 
     A large file is read in blocks by many tasks and is never gathered. A line's number is its
     place in its block plus the lines of the blocks before. The checkpoint fixes those places.
     """
-    lines = materialize(scanned.withColumn("row", F.monotonically_increasing_id())).withColumns(
-        {"file_id": F.xxhash64("file_name"), "text": F.regexp_replace("text", r"\r\z", "")}
-    )
+    lines = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
+    lines = lines.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
     earlier = F.sum("n").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n")
     offsets = materialize(
         lines.groupBy("file_id", "block")

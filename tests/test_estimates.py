@@ -1,8 +1,9 @@
-"""Sketched figures against exact ones, and name suggestions against brute force."""
+"""Sketched figures against exact ones, and the name audits against brute force."""
 
 import datetime as dt
+import unicodedata
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -88,3 +89,14 @@ def test_name_suggestions_do_not_depend_on_the_page_size(spark, medium_dir):
     assert_same_table(
         population_name_suggestions(*inputs, names_per_page=2), population_name_suggestions(*inputs)
     )
+
+
+def test_name_variants_against_normalised_names(spark, data_dir):
+    rows = rows_of(expected("clean_cases", data_dir).select(["country", "province"]))
+    spellings = defaultdict(list)
+    for names, n_rows in Counter(row for row in rows if row[0] is not None).most_common():
+        loose = tuple(unicodedata.normalize("NFKC", name).casefold().strip(" ") for name in names)
+        spellings[loose].append((*names, n_rows))
+
+    wanted = [(*rare, *usual) for usual, *others in spellings.values() for rare in others]
+    assert rows_of(quality.location_name_variants(spark, data_dir)) == sorted(wanted)
