@@ -27,6 +27,7 @@ def fit_linear(
     for (i, j), total in zip(pairs, sums, strict=True):
         products[i, j] = products[j, i] = total or 0.0
     penalised = products[:-1, :-1] + ridge * np.eye(len(features))
-    coefficients = np.linalg.lstsq(penalised, products[:-1, -1])[0]
+    # The order in which tasks finish shows in the sums' last bits. Rounding keeps runs alike.
+    coefficients = np.linalg.lstsq(penalised, products[:-1, -1])[0].round(6)
     terms = zip(features, coefficients.tolist(), strict=True)
     return sum(F.expr(feature) * coefficient for feature, coefficient in terms)

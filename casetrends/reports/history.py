@@ -40,21 +40,30 @@ def report_version_history(updates: DataFrame) -> DataFrame:
 def world_totals_by_vintage(cases: DataFrame, updates: DataFrame) -> DataFrame:
     """The world's daily totals as they stood at the end of each day on which updates were issued.
 
-    No table is rebuilt per vintage. Every version of a row gets the range of vintages in which it
-    was valid, versions are summed per date and range, and only those sums are spread out.
+    No table is rebuilt per vintage. Every version of a row adds its counts at its first vintage
+    and takes them back at the one that replaces it. Those steps are summed per date and vintage,
+    and then accumulated.
     """
     updates = updates.withColumn("vintage", F.col("issued_at").cast("date"))
     versions = _corrected_versions(updates).unionByName(
         _original_versions(cases, updates), allowMissingColumns=True
     )
-    spread = (
+    steps = (
         sum_by(versions, ["date", "valid_from", "valid_to"], _VINTAGE_MEASURES)
+        .selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (since, sign)")
+        .where("sign = 1 OR since IS NOT NULL")
+        .groupBy("date", "since")
+        .agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in _VINTAGE_MEASURES))
+    )
+    in_order = Window.partitionBy("date").orderBy(F.asc_nulls_first("since"))
+    totals = {name: F.sum(name).over(in_order) for name in _VINTAGE_MEASURES}
+    return (
+        steps.withColumns({**totals, "until": F.lead("since").over(in_order)})
         .withColumn("vintages", updates.agg(F.collect_set("vintage")).scalar())
         .withColumn("vintage", F.explode("vintages"))
-        .where("valid_from IS NULL OR vintage >= valid_from")
-        .where("valid_to IS NULL OR vintage < valid_to")
+        .where("(since IS NULL OR vintage >= since) AND (until IS NULL OR vintage < until)")
+        .select("vintage", "date", *_VINTAGE_MEASURES)
     )
-    return sum_by(spread, ["vintage", "date"], _VINTAGE_MEASURES)
 
 
 def _original_versions(cases: DataFrame, updates: DataFrame) -> DataFrame:

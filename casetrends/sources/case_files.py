@@ -40,15 +40,11 @@ PARSED_SCHEMA = (
 def read_lines(spark: SparkSession, path: str, skipped: DataFrame | None = None) -> DataFrame:
     """The numbered lines of an archive table (``*.parquet``), or of a CSV file or folder.
 
-    Files whose ``file_id`` is in the stored table ``skipped`` are dropped right after the scan.
+    Files whose ``file_id`` is in the stored table ``skipped`` are left out.
     """
     if is_table(path):
-        scanned, to_lines = read_table_at(spark, path, "case_files"), archive_lines
-    else:
-        scanned, to_lines = scan_text(spark.read, path), file_lines
-    if skipped is not None:
-        scanned = scanned.join(broadcast_if_small(skipped), "file_id", "left_anti")
-    return to_lines(scanned)
+        return _without(archive_lines(read_table_at(spark, path, "case_files")), skipped)
+    return file_lines(scan_text(spark.read, path), skipped)
 
 
 def archive_lines(archive: DataFrame) -> DataFrame:
@@ -73,13 +69,15 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     )
 
 
-def file_lines(scanned: DataFrame) -> DataFrame:
+def file_lines(scanned: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
     """Number the lines from :func:`scan_text`.
 
     A large file is read in blocks by many tasks and is never gathered. A line's number is its
-    place in its block plus the lines of the blocks before. The checkpoint fixes those places.
+    place in its block plus the lines of the blocks before. Places are taken in the scan itself,
+    before any shuffle could reorder the lines, and the checkpoint fixes them.
     """
-    lines = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
+    placed = scanned.withColumn("row", F.monotonically_increasing_id())
+    lines = materialize(_without(placed, skipped))
     lines = lines.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
     earlier = F.sum("n").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n")
     offsets = materialize(
@@ -140,6 +138,12 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return parse_dates(parse_lines(lines))
 
 
+def _without(lines: DataFrame, file_ids: DataFrame | None) -> DataFrame:
+    if file_ids is None:
+        return lines
+    return lines.join(broadcast_if_small(file_ids), "file_id", "left_anti")
+
+
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add ``layout``: the header's field count and each required column's position, or 0."""
     positions = (

@@ -33,10 +33,15 @@ class CommitLog:
         """The folders of the completed writes, oldest first."""
         return [f"{self.path}/{name}" for name in self._markers.names(f"{_PREFIX}*")]
 
+    def latest(self) -> str | None:
+        """The folder of the last completed write."""
+        name = self._markers.last_name(f"{_PREFIX}*")
+        return f"{self.path}/{name}" if name else None
+
     def count(self) -> int:
         """How many writes have ever completed, even if old markers have since been removed."""
-        names = self._markers.names(f"{_PREFIX}*")
-        return int(names[-1].removeprefix(_PREFIX).partition("-")[0]) if names else 0
+        name = self._markers.last_name(f"{_PREFIX}*")
+        return int(name.removeprefix(_PREFIX).partition("-")[0]) if name else 0
 
     def read_all(self, schema: str) -> DataFrame:
         """The Parquet files of all completed writes as one table, for output that accumulates."""
@@ -55,7 +60,7 @@ class CommitLog:
 
 def current_output(spark: SparkSession, output_dir: str) -> str:
     """The folder of the last completed run into ``output_dir``, which replaces all before it."""
-    folders = CommitLog(spark, output_dir).folders()
-    if not folders:
+    folder = CommitLog(spark, output_dir).latest()
+    if folder is None:
         raise FileNotFoundError(f"No run into {output_dir} has completed")
-    return folders[-1]
+    return folder

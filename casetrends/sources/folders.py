@@ -20,6 +20,11 @@ class Folder:
         found = self._system.globStatus(self._to_path(self._path, pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of :meth:`names`, without fetching them all. Hadoop sorts what it finds."""
+        found = self._system.globStatus(self._to_path(self._path, pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._to_path(self._path, name))

@@ -90,8 +90,8 @@ class VersionedTable:
         return rows.select(*columns, self.partition.alias(_PART)).hint("rebalance", _PART)
 
     def _index(self) -> dict[str, str]:
-        commits = self._log.folders()
-        return json.loads(Folder(self.spark, commits[-1]).read_text(_INDEX_FILE)) if commits else {}
+        latest = self._log.latest()
+        return json.loads(Folder(self.spark, latest).read_text(_INDEX_FILE)) if latest else {}
 
     @cached_property
     def _log(self) -> CommitLog:

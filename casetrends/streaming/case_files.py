@@ -48,7 +48,7 @@ def stream_case_files(
         arrivals, to_lines = stream_table(spark, source, "case_files", pace), archive_lines
     else:
         arrivals, to_lines = scan_text(stream_reader(spark, pace), source), file_lines
-    log = CommitLog(spark, output_dir)
+    log = _batches(spark, output_dir)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if batch_id < log.count():
@@ -57,12 +57,12 @@ def stream_case_files(
             routed = _route(typed_lines(to_lines(batch)), rules)
             routed.write.partitionBy("outcome").parquet(path)
 
-    return start(arrivals, append, output_dir, pace)
+    return start(arrivals, append, log.path, pace)
 
 
 def read_streamed(spark: SparkSession, output_dir: str) -> Streamed:
     """What :func:`stream_case_files` has committed so far."""
-    stored = CommitLog(spark, output_dir).read_all(_STORED_SCHEMA)
+    stored = _batches(spark, output_dir).read_all(_STORED_SCHEMA)
     return Streamed(
         cases=with_outcome(stored, "accepted", [*ACCEPTED_COLUMNS, "active"]),
         ships=with_outcome(stored, "ship", ["file_id", "line_no", "ship.*"]),
@@ -70,6 +70,10 @@ def read_streamed(spark: SparkSession, output_dir: str) -> Streamed:
     )
 
 
+def _batches(spark: SparkSession, output_dir: str) -> CommitLog:
+    return CommitLog(spark, f"{output_dir}/lines")
+
+
 def _route(lines: DataFrame, rules: CleaningRules) -> DataFrame:
     """Give ship rows their own outcome and a copy as delivered, then clean all rows."""
     marked = lines.withColumns(

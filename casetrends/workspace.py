@@ -37,11 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a stored or materialized join side, and mark it for broadcast only if it fits.
 
     Spark cannot foresee how small an aggregate will be, and would shuffle the other side before
     finding out. A side that does not fit is joined by shuffle as usual.
     """
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows

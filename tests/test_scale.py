@@ -4,14 +4,16 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrends.jobs.ingest import ingest_case_files
 from casetrends.operators.skew import has_hot_key, join_skewed
 from casetrends.plans.catalog import named_queries
 from casetrends.plans.inputs import cleaned_reports
 from casetrends.schema import LOCATION
 from casetrends.workspace import CHECKPOINT_SETTING, broadcast_if_small, materialize, shared_folder
+from tests.odd_rows import HEADER
 from tests.support import assert_same_table, expected, final_plan, session_with
 
 QUERIES = named_queries()
@@ -92,25 +94,50 @@ def test_a_hot_join_key_is_split_over_tasks(spark):
     assert _largest_share(joined.where("text >= least")) < 0.1
 
 
-def test_a_side_is_broadcast_only_within_its_measured_limit(spark):
+def test_a_side_is_broadcast_only_within_its_measured_limit(spark, monkeypatch):
+    monkeypatch.setattr("casetrends.workspace.MAX_BROADCAST_BYTES", 1000)
     session = session_with(spark, NO_AUTOMATIC_BROADCAST)
-    rows, side = session.range(100), session.range(50)
-    assert "BroadcastHashJoin" in final_plan(rows.join(broadcast_if_small(side, 1000), "id"))
-    assert "Broadcast" not in final_plan(rows.join(broadcast_if_small(side, 100), "id"))
+    small, large = (broadcast_if_small(session.range(size)) for size in (50, 500))
+    assert "BroadcastHashJoin" in final_plan(session.range(100).join(small, "id"))
+    assert "Broadcast" not in final_plan(session.range(100).join(large, "id"))
 
 
-@pytest.mark.parametrize(
-    "query", ["country_wise", "location_ranking", "province_treemap", "report_version_history"]
-)
-def test_results_hold_with_many_partitions_and_no_adaptive_execution(spark, odd_dir, query):
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch) -> SparkSession:
+    """A session in which no measured side fits, and Spark's helpful defaults are off too."""
+    monkeypatch.setattr("casetrends.workspace.MAX_BROADCAST_BYTES", -1)
     settings = {
-        **NO_AUTOMATIC_BROADCAST,
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.ansi.enabled": "false",
-        "spark.sql.shuffle.partitions": "37",
+        "spark.sql.files.maxPartitionBytes": "20000",
+        "spark.sql.shuffle.partitions": "19",
     }
-    found = QUERIES[query](session_with(spark, settings), odd_dir)
-    assert_same_table(found, expected(query, odd_dir))
+    return session_with(spark, {**NO_AUTOMATIC_BROADCAST, **settings})
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "country_wise",
+        "location_ranking",
+        "province_treemap",
+        "curves_since_100_cases",
+        "report_version_history",
+        "case_table_upsert",
+        "country_daily_refresh",
+    ],
+)
+def test_results_hold_without_broadcasts(without_broadcasts, odd_dir, query):
+    assert_same_table(QUERIES[query](without_broadcasts, odd_dir), expected(query, odd_dir))
+
+
+def test_line_numbers_hold_when_known_files_are_dropped_by_a_shuffle(without_broadcasts, tmp_path):
+    lines = [HEADER, *(f"A,Arden,0,0,1/2/21,{n},0,0" for n in range(2, 3000))]
+    (tmp_path / "inbox").mkdir()
+    for name in ("first", "second"):
+        (tmp_path / "inbox" / f"{name}.csv").write_text("\n".join(lines))
+        loaded = ingest_case_files(without_broadcasts, f"{tmp_path}/inbox", f"{tmp_path}/table")
+    assert loaded.accepted.where("line_no = confirmed").count() == 2 * (len(lines) - 1)
 
 
 def test_lineage_is_cut_by_a_reliable_checkpoint(spark):
