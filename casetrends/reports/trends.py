@@ -89,11 +89,15 @@ def death_lag_correlation(daily: DataFrame, max_lag: int = 21) -> DataFrame:
     pairs = daily.select("country", "date", "new_deaths", earlier.alias("earlier")).select(
         "country", "date", "new_deaths", F.inline("earlier")
     )
+    # Spark's ``corr`` fails on a constant side in ANSI mode, even if its value is not used.
     spread = F.stddev_pop("new_cases") * F.stddev_pop("new_deaths")
+    pearson = F.try_divide(F.covar_pop("new_cases", "new_deaths"), spread)
+    # A variance cannot tell a constant side: merging it across tasks may leave it just above 0.
+    both_vary = F.expr("min(new_cases) < max(new_cases) AND min(new_deaths) < max(new_deaths)")
     measured = pairs.groupBy("country", F.datediff("date", "case_date").alias("lag_days")).agg(
         F.struct(
             F.count("*").alias("n_pairs"),
-            F.try_divide(F.covar_pop("new_cases", "new_deaths"), spread).alias("correlation"),
+            F.when(both_vary, pearson).alias("correlation"),
         ).alias("found")
     )
     return (
