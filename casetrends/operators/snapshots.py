@@ -47,7 +47,7 @@ def snapshot(
     their dates are never parsed. If there are too many spellings, every date is parsed instead.
     """
     day = F.col("report_date" if has_text_dates(rows) else "date")
-    spellings = rows.select(day).distinct().withColumn("spelling", day)
+    spellings = rows.select(day).distinct().withColumn("spelling", day.cast("string"))
     newest = parse_dates(spellings).dropna().orderBy(F.desc("date")).take(max_spellings)
     if not newest:
         return Snapshot(parse_dates(rows).where(F.lit(False)), F.lit(None).cast("date"))

@@ -8,6 +8,7 @@ from casetrends.plans.world import raw_status_over_time
 from casetrends.reports import deliveries
 from casetrends.schema import LOCATION
 from casetrends.sources import json_records
+from casetrends.sources.case_files import narrow_line_numbers
 from casetrends.sources.tables import read_table, table_path
 from casetrends.workspace import scratch_folder
 
@@ -32,7 +33,8 @@ def world_totals_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the case files into a typed table, setting broken lines aside."""
     source = table_path(data_dir, "case_files")
-    return ingest.ingest_case_files(spark, source, scratch_folder(spark, "case-lines")).accepted
+    loaded = ingest.ingest_case_files(spark, source, scratch_folder(spark, "case-lines"))
+    return narrow_line_numbers(loaded.accepted)
 
 
 def case_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrends.plans.inputs import population
+from casetrends.sources.case_files import narrow_line_numbers
 from casetrends.sources.tables import table_path
 from casetrends.streaming import case_files, feed, totals
 from casetrends.workspace import scratch_folder
@@ -13,7 +14,7 @@ def stream_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "case-stream")
     source = table_path(data_dir, "case_files")
     case_files.stream_case_files(spark, source, output).awaitTermination()
-    return case_files.read_streamed(spark, output).cases
+    return narrow_line_numbers(case_files.read_streamed(spark, output).cases)
 
 
 def stream_world_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from casetrends.functions.csv_text import csv_field, split_csv_line
 from casetrends.operators.dating import parse_dates
 from casetrends.operators.skew import use_all_cores
 from casetrends.schema import REPORTED, TYPED_COLUMNS, TYPED_SCHEMA
+from casetrends.sources.folders import Folder
 from casetrends.sources.tables import is_table, read_table_at
 from casetrends.workspace import broadcast_if_small, materialize
 
@@ -27,12 +28,15 @@ HEADERS = {
     "recovered": "Recovered",
 }
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# The files of a folder that count as deliveries. Unfinished uploads and notes do not.
+CSV_NAMES = "*.{csv,CSV,csv.gz}"
+# When lines are dealt out to idle cores, runs of this many stay together and compress well.
 _LINES_KEPT_TOGETHER = 200
 
 ACCEPTED_COLUMNS = ("file_id", "line_no", *TYPED_COLUMNS)
 REJECTED_COLUMNS = ("file_id", "file_name", "line_no", "text", "reason")
 PARSED_SCHEMA = (
-    f"file_id bigint, file_name string, line_no int, {TYPED_SCHEMA}, has_bad_count boolean, "
+    f"file_id bigint, file_name string, line_no bigint, {TYPED_SCHEMA}, has_bad_count boolean, "
     "text string, reason string, outcome string"
 )
 
@@ -44,7 +48,8 @@ def read_lines(spark: SparkSession, path: str, skipped: DataFrame | None = None)
     """
     if is_table(path):
         return _without(archive_lines(read_table_at(spark, path, "case_files")), skipped)
-    return file_lines(scan_text(spark.read, path), skipped)
+    names = "*" if Folder(spark, path).is_file() else CSV_NAMES
+    return file_lines(scan_text(spark.read, path, names), skipped)
 
 
 def archive_lines(archive: DataFrame) -> DataFrame:
@@ -55,13 +60,15 @@ def archive_lines(archive: DataFrame) -> DataFrame:
     files = _with_layout(archive.withColumn("lines", lines), F.col("lines")[0])
     numbered = files.select(
         "file_id", "file_name", "layout", F.posexplode_outer("lines").alias("index", "text")
-    ).selectExpr("file_id", "file_name", "layout", "coalesce(index, 0) + 1 AS line_no", "text")
+    ).selectExpr("file_id", "file_name", "layout", "coalesce(index, 0) + 1L AS line_no", "text")
     return use_all_cores(numbered, "file_id", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of all ``*.csv`` files under ``path``; ``file_id`` is a hash of a file's path."""
-    return reader.text(path, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+def scan_text(
+    reader: DataFrameReader | DataStreamReader, path: str, names: str = CSV_NAMES
+) -> DataFrame:
+    """The lines of the files with such ``names`` under ``path``; ``file_id`` hashes their paths."""
+    return reader.text(path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -86,7 +93,7 @@ def file_lines(scanned: DataFrame, skipped: DataFrame | None = None) -> DataFram
         .select("file_id", "block", (earlier + 1 - F.col("first_row")).alias("offset"))
     )
     numbered = lines.join(broadcast_if_small(offsets), ["file_id", "block"]).selectExpr(
-        "file_id", "file_name", "int(row + offset) AS line_no", "text"
+        "file_id", "file_name", "row + offset AS line_no", "text"
     )
     layouts = _with_layout(numbered.where("line_no = 1"), F.col("text")).select("file_id", "layout")
     return numbered.join(broadcast_if_small(materialize(layouts)), "file_id")
@@ -138,6 +145,11 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     return parse_dates(parse_lines(lines))
 
 
+def narrow_line_numbers(rows: DataFrame) -> DataFrame:
+    """Give ``line_no`` 32 bits. That is enough for an archived file, though not for one on disk."""
+    return rows.withColumn("line_no", F.col("line_no").cast("int"))
+
+
 def _without(lines: DataFrame, file_ids: DataFrame | None) -> DataFrame:
     if file_ids is None:
         return lines

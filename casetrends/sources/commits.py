@@ -26,8 +26,8 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
-        self._markers = Folder(spark, f"{path}/_commits")
+        self.path = path.rstrip("/")
+        self._markers = Folder(spark, f"{self.path}/_commits")
 
     def folders(self) -> list[str]:
         """The folders of the completed writes, oldest first."""

@@ -56,6 +56,7 @@ def test_looked_up_dates_equal_parsed_ones(spark):
 def test_snapshot_at_the_start_of_the_calendar(spark):
     rows = literal_table(spark, [("0001-01-02",), ("1/1/0001",)], "report_date string")
     assert snapshot(rows, range(8)).rows.count() == 2
+    assert snapshot(parse_dates(rows), range(8)).rows.count() == 2
 
 
 @pytest.mark.parametrize("groups", [[], ["name"]])

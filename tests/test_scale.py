@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from casetrends.jobs.ingest import ingest_case_files
 from casetrends.operators.skew import has_hot_key, join_skewed
+from casetrends.operators.snapshots import snapshot
 from casetrends.plans.catalog import named_queries
 from casetrends.plans.inputs import cleaned_reports
 from casetrends.schema import LOCATION
+from casetrends.sources.tables import write_table
 from casetrends.workspace import CHECKPOINT_SETTING, broadcast_if_small, materialize, shared_folder
 from tests.odd_rows import HEADER
 from tests.support import assert_same_table, expected, final_plan, session_with
@@ -75,6 +77,11 @@ def test_reports_on_the_last_days_push_those_days_into_the_scan(spark, small_dir
     assert "PushedFilters: [In(report_date" in final_plan(QUERIES[query](spark, small_dir))
 
 
+def test_the_last_day_is_pushed_into_a_typed_table_too(spark, small_dir, tmp_path):
+    typed = write_table(QUERIES["typed_cases"](spark, small_dir), f"{tmp_path}/typed")
+    assert "EqualTo(date," in final_plan(snapshot(typed).rows)
+
+
 def test_top_provinces_are_cut_before_a_country_is_gathered(spark, small_dir):
     plan = final_plan(QUERIES["top_provinces_per_country"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .* 15, Partial", plan)

@@ -1,5 +1,6 @@
 """Reading and writing CSV files, JSON records and committed tables."""
 
+import gzip
 import json
 import math
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from casetrends.jobs.exports import export_json
 from casetrends.jobs.ingest import ingest_case_files, ingest_payloads, ingest_population
 from casetrends.plans.deliveries import location_report_json
-from casetrends.sources.case_files import read_lines, typed_lines
+from casetrends.sources.case_files import narrow_line_numbers, read_lines, typed_lines
 from casetrends.sources.commits import CommitLog, current_output
 from casetrends.sources.tables import literal_table, read_table, write_table
 from casetrends.sources.versioned import VersionedTable
@@ -36,7 +37,20 @@ def test_a_folder_of_csv_files_reads_like_the_archive(spark, odd_dir, tmp_path):
     accepted = typed_lines(read_lines(spark, str(tmp_path))).where("outcome = 'accepted'")
     numbered = accepted.withColumn("file_id", F.expr("bigint(split_part(file_name, '/', -2))"))
     wanted = expected("case_files_ingest", odd_dir)
-    assert_same_table(numbered.select(*wanted.column_names), wanted)
+    assert_same_table(narrow_line_numbers(numbered).select(*wanted.column_names), wanted)
+
+
+def test_which_files_count_as_deliveries(spark, tmp_path):
+    for name in ("a.csv", "B.CSV", "c.csv.part", "d.txt"):
+        (tmp_path / name).write_text(HEADER)
+    (tmp_path / "e.csv.gz").write_bytes(gzip.compress(HEADER.encode()))
+
+    def names_read(path: Path) -> list[str]:
+        lines = read_lines(spark, str(path)).where(F.col("text") == HEADER)
+        return sorted(Path(row.file_name).name for row in lines.collect())
+
+    assert names_read(tmp_path) == ["B.CSV", "a.csv", "e.csv.gz"]
+    assert names_read(tmp_path / "d.txt") == ["d.txt"]
 
 
 def test_a_large_file_is_numbered_across_tasks(spark, tmp_path):
@@ -73,7 +87,7 @@ def test_each_file_is_loaded_once_through_stops_and_repeats(spark, odd_dir, tmp_
     once = ingest_case_files(spark, everything, table)
     twice = ingest_case_files(spark, everything, table)
 
-    assert_same_table(twice.accepted, expected("case_files_ingest", odd_dir))
+    assert_same_table(narrow_line_numbers(twice.accepted), expected("case_files_ingest", odd_dir))
     assert_same_table(twice.rejected, once.rejected)
 
 

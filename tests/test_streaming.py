@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casetrends.operators.cleaning import ship_rows
 from casetrends.plans.deliveries import case_files_ingest
 from casetrends.plans.inputs import population
+from casetrends.sources.case_files import narrow_line_numbers
 from casetrends.sources.tables import table_path
 from casetrends.streaming import case_files, feed, totals
 from casetrends.streaming.runner import Pace
@@ -36,7 +37,9 @@ class Stream(NamedTuple):
 
 STREAMS = {
     "stream_case_files": Stream(
-        "case_files", case_files.stream_case_files, lambda *at: case_files.read_streamed(*at).cases
+        "case_files",
+        case_files.stream_case_files,
+        lambda *at: narrow_line_numbers(case_files.read_streamed(*at).cases),
     ),
     "stream_world_totals": Stream(
         "case_reports", totals.stream_world_totals, lambda *at: totals.world_table(*at).read()
@@ -84,7 +87,7 @@ def test_ships_and_broken_lines_go_to_side_outputs(spark, odd_dir, tmp_path):
     case_files.stream_case_files(spark, source, str(tmp_path)).awaitTermination()
     _, ships, rejected = case_files.read_streamed(spark, str(tmp_path))
 
-    assert_same_table(ships, ship_rows(case_files_ingest(spark, odd_dir)))
+    assert_same_table(narrow_line_numbers(ships), ship_rows(case_files_ingest(spark, odd_dir)))
     audit = rows_of(expected("case_files_audit", odd_dir).select(["file_id", "n_rejected"]))
     assert rows_of(rejected.groupBy("file_id").count()) == [row for row in audit if row[1]]
 
