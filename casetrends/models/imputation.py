@@ -15,7 +15,7 @@ from casetrends.operators.series import as_of
 from casetrends.operators.skew import gather_unless_hot
 from casetrends.operators.snapshots import snapshot
 from casetrends.schema import TYPED_COLUMNS
-from casetrends.workspace import materialize
+from casetrends.workspace import broadcast_if_small, materialize
 
 # Recoveries follow cases by one to four weeks.
 RECOVERY_LAGS = (7, 12, 17, 22, 27)
@@ -52,12 +52,13 @@ def recovered_imputation(
 
     baseline = F.col("room") * ratio
     estimate = F.greatest(F.least(F.coalesce("expected", baseline), "room"), F.lit(0.0))
-    # Both sides of the join come straight from a shuffle, so Spark splits a much-repeated key.
+    # If this is too large to broadcast, both sides are shuffled and Spark splits any hot key.
+    expected = broadcast_if_small(materialize(_expected_recoveries(days)))
     return (
         dated(complete)
         .withColumn("held_out", held_out)
         .where("held_out OR recovered IS NULL")
-        .join(_expected_recoveries(days), [*_SERIES, "date"], "left")
+        .join(expected, [*_SERIES, "date"], "left")
         .select(*TYPED_COLUMNS, "held_out", estimate.alias("estimate"), baseline.alias("baseline"))
     )
 

@@ -53,7 +53,7 @@ def scan_in_order(
     in_place = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     local = in_place.withColumns(windowed(inside))
 
-    carried = _carried_over(sliced, running, previous, following)
+    carried = _carried_over(_cut_groups(sliced) if groups else sliced, running, previous, following)
     results = {name: f"{name} + coalesce(_carry.{name}, 0)" for name in ("position", *running)}
     for edge, names in (("_first_row", previous), ("_last_row", following)):
         results |= {name: f"if(_row = _carry.{edge}, _carry.{name}, {name})" for name in names}
@@ -76,6 +76,12 @@ def _sorted_slices(
     return tagged.withColumn("_slice", F.shiftright("_row", _ROW_BITS).cast("int"))
 
 
+def _cut_groups(sliced: DataFrame) -> DataFrame:
+    """The rows of the groups that may have been cut: those that hold a slice's first row."""
+    cut = sliced.where(F.col("_row") % 2**_ROW_BITS == 0).select("_group")
+    return sliced.join(F.broadcast(cut), "_group", "left_semi")
+
+
 def _carried_over(
     sliced: DataFrame,
     running: Mapping[str, str],
@@ -83,19 +89,13 @@ def _carried_over(
     following: Mapping[str, str],
 ) -> DataFrame:
     """For each piece of a group that was cut, what the group's other pieces contribute to it."""
-    # A group can only have been cut if it holds the first row of some slice.
-    cut = sliced.where(F.col("_row") % 2**_ROW_BITS == 0).select("_group")
-    pieces = (
-        sliced.join(F.broadcast(cut), "_group", "left_semi")
-        .groupBy("_group", "_slice")
-        .agg(
-            F.min("_row").alias("_first_row"),
-            F.max("_row").alias("_last_row"),
-            F.count("*").alias("position"),
-            *(F.sum(source).alias(name) for name, source in running.items()),
-            *(F.max_by(source, "_row").alias(name) for name, source in previous.items()),
-            *(F.min_by(source, "_row").alias(name) for name, source in following.items()),
-        )
+    pieces = sliced.groupBy("_group", "_slice").agg(
+        F.min("_row").alias("_first_row"),
+        F.max("_row").alias("_last_row"),
+        F.count("*").alias("position"),
+        *(F.sum(source).alias(name) for name, source in running.items()),
+        *(F.max_by(source, "_row").alias(name) for name, source in previous.items()),
+        *(F.min_by(source, "_row").alias(name) for name, source in following.items()),
     )
     across = Window.partitionBy("_group").orderBy("_slice")
     before = across.rowsBetween(Window.unboundedPreceding, -1)

@@ -61,10 +61,10 @@ def snapshot(
 
 
 def latest_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows on the latest date of a table that is already summed per country or the like.
+    """The rows on the latest date of a table that is already summed per country.
 
-    This reads its input once, where :func:`snapshot` would compute the sums twice. Only the last
-    row of each series takes part in finding the date.
+    This reads its input once, where :func:`snapshot` would compute the sums twice. One task finds
+    the date among one row per key, so the keys must be as few as countries are.
     """
     return (
         totals.withColumn("next_date", F.lead("date").over(along_series(keys)))

@@ -135,6 +135,7 @@ def active_matrix(cells: DataFrame) -> DataFrame:
 
 def span_gantt(spans: DataFrame) -> DataFrame:
     """Gantt rows, one per country, numbered from the shortest outbreak; open spans come last."""
+    # The input has one row per country, however many provinces report.
     by_length = Window.orderBy(F.asc_nulls_last("days"), "country")
     return spans.select(
         "country",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.jobs.ingest import ingest_case_files
+from casetrends.models.imputation import recovered_imputation
 from casetrends.operators.skew import has_hot_key, join_skewed
 from casetrends.operators.snapshots import snapshot
 from casetrends.plans.catalog import named_queries
@@ -20,6 +21,12 @@ from tests.support import assert_same_table, expected, final_plan, session_with
 
 QUERIES = named_queries()
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SKEW_AT_SMALL_SIZES = {
+    **NO_AUTOMATIC_BROADCAST,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20kb",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20kb",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def _shuffles(plan: str) -> list[str]:
@@ -88,12 +95,7 @@ def test_top_provinces_are_cut_before_a_country_is_gathered(spark, small_dir):
 
 
 def test_a_hot_join_key_is_split_over_tasks(spark):
-    tiny_limits = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20kb",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20kb",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    session = session_with(spark, {**NO_AUTOMATIC_BROADCAST, **tiny_limits})
+    session = session_with(spark, SKEW_AT_SMALL_SIZES)
     rows = session.range(90_000, numPartitions=16).selectExpr(
         "if(id % 3 > 0, -1, id) AS key", "md5(string(id)) AS text"
     )
@@ -101,6 +103,12 @@ def test_a_hot_join_key_is_split_over_tasks(spark):
     assert _largest_share(joined.where("text >= least")) < 0.1
 
 
+def test_imputation_splits_a_much_repeated_report(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("casetrends.workspace.MAX_BROADCAST_BYTES", -1)
+    typed = QUERIES["typed_cases"](session_with(spark, SKEW_AT_SMALL_SIZES), odd_dir)
+    assert "skew=true" in final_plan(recovered_imputation(typed.repartition(8)))
+
+
 def test_a_side_is_broadcast_only_within_its_measured_limit(spark, monkeypatch):
     monkeypatch.setattr("casetrends.workspace.MAX_BROADCAST_BYTES", 1000)
     session = session_with(spark, NO_AUTOMATIC_BROADCAST)
