@@ -38,12 +38,10 @@ def recovered_imputation(
     its reporting habits. Where a location has no earlier weeks, the estimate is the ``baseline``:
     room times the overall ratio of recovered to room. Held-out counts are hidden from all of this.
     """
-    complete = exclude_ships(typed, rules).dropna(subset=["country", "confirmed", "deaths"])
-    complete = complete.withColumns(
-        {
-            "place": F.coalesce("province", F.lit("")),
-            "room": F.expr(_ROOM),
-        }
+    complete = (
+        exclude_ships(typed, rules)
+        .dropna(subset=["country", "confirmed", "deaths"])
+        .withColumns({"place": F.coalesce("province", F.lit("")), "room": F.expr(_ROOM)})
     )
     held_out = F.datediff(snapshot(complete).latest, "date") < held_out_days
     by_location = dated(gather_unless_hot(complete, _SERIES))

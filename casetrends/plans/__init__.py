@@ -2,5 +2,5 @@
 
 A query binds the folder's tables to the library's reports, models and jobs. Those that store
 something use a fresh folder under ``spark.checkpoint.dir``; call the job itself to pick the place.
-``sql/NAME.sql`` states the same result for DuckDB wherever SQL can, and the tests compare the two.
+Wherever SQL can, ``sql/MODULE/NAME.sql`` states the same result for DuckDB; tests compare the two.
 """

@@ -68,7 +68,8 @@ def sql_statements() -> dict[str, str]:
     """
     texts = {
         entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for entry in files(__package__).joinpath("sql").iterdir()
+        for folder in files(__package__).joinpath("sql").iterdir()
+        for entry in folder.iterdir()
     }
 
     def needed(name: str) -> list[str]:

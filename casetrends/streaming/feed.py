@@ -104,7 +104,7 @@ def stream_update_windows(
     log_path = f"{output_dir}/seen_updates"
 
     def count_hours(batch: DataFrame, _: int) -> None:
-        batch.hint("rebalance", "issue_day").write.parquet(log_path, "append", "issue_day")
+        batch.distinct().write.partitionBy("issue_day").parquet(log_path, mode="append")
         days = [date_literal(day) for day in distinct_dates(batch, "issue_day")]
         # The hours are bounded by the calendar, at 24 for each day of issue.
         hours = F.broadcast(batch.select("hour_start").distinct())

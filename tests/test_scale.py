@@ -155,6 +155,18 @@ def test_line_numbers_hold_when_known_files_are_dropped_by_a_shuffle(without_bro
     assert loaded.accepted.where("line_no = confirmed").count() == 2 * (len(lines) - 1)
 
 
+@pytest.mark.parametrize(
+    "query", ["location_ranking", "province_treemap", "report_version_history", "case_files_audit"]
+)
+def test_results_hold_when_all_shuffle_output_is_lost(spark, odd_dir, query):
+    rows = QUERIES[query](spark, odd_dir)
+    rows.toArrow()
+    # This is what Spark does to the shuffle output of an executor that has gone.
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_table(rows, expected(query, odd_dir))
+
+
 def test_lineage_is_cut_by_a_reliable_checkpoint(spark):
     lineage = materialize(spark.range(3)).rdd.toDebugString().decode()
     assert "ReliableCheckpointRDD" in lineage
