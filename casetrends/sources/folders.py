@@ -11,6 +11,10 @@ class Folder:
         self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system spelt out, for readers other than Spark's."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether the path names a single file."""
         return self._system.isFile(self._path)

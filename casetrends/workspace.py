@@ -43,5 +43,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark cannot foresee how small an aggregate will be, and would shuffle the other side before
     finding out. A side that does not fit is joined by shuffle as usual.
     """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small enough to send to every executor. This runs a job over them."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return size <= MAX_BROADCAST_BYTES
