@@ -1,5 +1,6 @@
 """Packing tokenized documents into training sequences with little padding."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -104,15 +105,20 @@ class _BatchTokenizer:
     """Tokenizes each distinct word once where that gives the same ids, else each whole text."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core; the library would otherwise start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_whole)
+        self._cache = WordCache()
         probe = pa.array([_PROBE])
-        self._by_word = self._cache.encode(split_words(probe)).equals(self._encode_whole(probe))
+        self._by_word = self._encode_by_word(probe).equals(self._encode_whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.encode(split_words(texts)) if self._by_word else self._encode_whole(texts)
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        return self._cache.encode(split_words(texts), self._encode_whole)
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         parts = []

@@ -77,8 +77,8 @@ def map_texts(
 ) -> Column:
     """Compute a column from the slices of ``text``, so that working memory stays small."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in text_slices(texts, max_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(part) for texts in batches for part in text_slices(texts, max_bytes))
 
     # Spark would run a deterministic function once more for every filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text.cast("string"))

@@ -115,10 +115,10 @@ class _Codec:
         # The added last entries stand for a character in bytes, and for an id that is no token.
         self._scores = np.append(model.scores, model.scores.min() - FALLBACK_PENALTY)
         self._surfaces = pa.array([*model.surfaces, b""], pa.binary())
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._cache.encode(_spaced_words(texts))
+        return self._cache.encode(_spaced_words(texts), self._encode_words)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         tokens = pc.fill_null(ids.flatten(), -1).to_numpy().view(np.uint32)

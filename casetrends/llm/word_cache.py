@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 
 from casetrends.llm.texts import Words
 
-CACHE_BYTES = 40 * 2**20
+CACHE_BYTES = 32 * 2**20
 # Every call looks through the whole cache, so it should be given about this much text.
 CALL_BYTES = 4 * 2**20
 
@@ -16,15 +16,12 @@ CALL_BYTES = 4 * 2**20
 class WordCache:
     """Remembers the token ids of the words it has seen, in at most ``max_bytes``."""
 
-    def __init__(
-        self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = CACHE_BYTES
-    ) -> None:
-        self._encode_words = encode_words
+    def __init__(self, max_bytes: int = CACHE_BYTES) -> None:
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, words: Words) -> pa.ListArray:
+    def encode(self, words: Words, encode_new: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         """The ids of each text: those of its words, one after another."""
         entries = pc.index_in(self._words, value_set=words.vocabulary)
         slots = np.full(len(words.vocabulary), -1, np.int32)
@@ -34,7 +31,7 @@ class WordCache:
         if len(unseen):
             slots[unseen] = len(self._words) + np.arange(len(unseen))
             new_words = words.vocabulary.take(unseen)
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+            self._ids = pa.concat_arrays([self._ids, encode_new(new_words)])
             self._words = pa.concat_arrays([self._words, new_words])
 
         per_word = self._ids.take(slots[words.codes])
