@@ -60,7 +60,7 @@ DEFAULT_RULES = (
     ),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("service_token", r"(?=[gx])(gh[oprsu]_[A-Za-z0-9]{36,}|xox[abprs]-[\w-]{10,})"),
-    SecretRule("url_login", r"://[^\s:/?#@]++:[^\s/?#@]++@"),
+    SecretRule("url_login", r"(?<=://)[^\s:/?#@]++:[^\s/?#@]++(?=@)"),
 )
 
 
