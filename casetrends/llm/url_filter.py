@@ -16,8 +16,8 @@ from casetrends.llm.urls import url_host, url_path
 # No path holds ``#`` or ``?``, so neither wildcard can be mistaken for a real segment.
 NUMBER, ANY = "#", "?"
 _VARIABLE = r"(?i)\b[0-9a-f]{8}(-?[0-9a-f]{4}){2}[0-9a-f-]*+\b|[0-9]+"
-# Scripts, styles, comments, tags and character references. One left open runs to the end.
-_MARKUP = r"(?is)<(script|style)\b.*?(</\1>|\z)|<!--.*?(-->|\z)|<[^>]*+>?|(?<=&)#?\w{1,8};"
+# Scripts, styles, comments and tags, to the end if left open, and references other than ``&amp;``.
+_MARKUP = r"(?is)<((script|style)\b.*?(</\2>|\z)|!--.*?(-->|\z)|[^>]*+>?)|&(?!amp;)#?\w{1,8};"
 
 
 class UrlRule(NamedTuple):
@@ -88,7 +88,7 @@ def is_junk_page(html: Column, min_words: int = 10, max_symbols_per_word: float
 
     It is null for a null page.
     """
-    text = F.regexp_replace(html, _MARKUP, " ")
+    text = F.replace(F.regexp_replace(html, _MARKUP, " "), F.lit("&amp;"), F.lit("&"))
     n_words = F.regexp_count(text, F.lit(r"\p{L}+"))
     n_symbols = F.regexp_count(text, F.lit(r"[#*$%&|!]"))
     return F.least(n_words - min_words, n_words * max_symbols_per_word - n_symbols) < 0
