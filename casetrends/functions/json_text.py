@@ -1,6 +1,6 @@
 """Reading JSON arrays of records strictly: all of a text or nothing, and no coercion of values."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,35 +10,52 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Spark can read any JSON value as text, but then "12" looks like 12. So every string, field names
+# included, is given a first character that no other value begins with.
+_STRING_MARK = "_"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+# The parser refuses very long numbers. Cut to 25 digits, they are still beyond any count.
+_STRING_OR_LONG_DIGITS = rf"({_STRING})|(\d{{25}})\d++"
 
 
-def parse_json_records(text: Column, fields: Iterable[str]) -> Column:
-    """An array of structs with each named field as a variant.
+def parse_json_records(text: Column, fields: Sequence[str]) -> Column:
+    """An array of structs of the named fields, for :func:`json_string` and :func:`json_integer`.
 
     The result is null unless the whole text is one valid JSON array of objects.
     """
-    # Spark stops reading after the first value. The text is therefore put into an envelope that
-    # ends with the text's own hash, which the parser reaches only if nothing trails the array.
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"records":'), text, F.format_string(',"seal":%s}', seal))
-    record = ", ".join(f"`{name}` variant" for name in fields)
-    parsed = F.from_json(
-        envelope, f"records array<struct<{record}>>, seal bigint, corrupt string", _STRICT_JSON
-    )
+    marked_fields = ", ".join(f"`{_STRING_MARK}{name}` string" for name in fields)
+    schema = f"records array<struct<{marked_fields}>>, seal bigint, corrupt string"
 
-    def checked(found: Column) -> Column:
-        intact = found.corrupt.isNull() & (found.seal == seal)
-        return F.when(intact & F.forall(found.records, F.isnotnull), found.records)
+    def parse(marked: Column) -> Column:
+        # Spark stops reading after the first value. The text is therefore put into an object that
+        # ends with the text's own hash. The parser reaches that only if nothing but further
+        # members trails the array, and those could not stand in an array.
+        seal = F.xxhash64(marked)
+        in_object = F.concat(F.lit('{"records":'), marked, F.format_string(',"seal":%s}', seal))
+        is_alone = F.json_array_length(F.concat(F.lit("["), marked, F.lit("]"))) == 1
 
-    # Passing the parsed value through a one-element array has it computed once.
-    return F.transform(F.array(parsed), checked)[0]
+        def checked(found: Column) -> Column:
+            intact = found.corrupt.isNull() & (found.seal == seal) & is_alone
+            return F.when(intact & F.forall(found.records, F.isnotnull), found.records)
+
+        return _computed_once(F.from_json(in_object, schema, _STRICT_JSON), checked)
+
+    shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$3")
+    shortened = F.when(text.rlike(r"\d{100}"), shortened).otherwise(text)
+    records = _computed_once(F.regexp_replace(shortened, _STRING, f'"{_STRING_MARK}$1'), parse)
+    return records.cast(f"array<struct<{', '.join(f'`{name}` string' for name in fields)}>>")
 
 
 def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A parsed field's text if it is a JSON string, else null."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
 
 
 def json_integer(value: Column) -> Column:
-    """A variant's number if it is a JSON integer within 64 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    """A parsed field's number if it is a JSON integer within 64 bits, else null."""
+    return F.when(value.rlike(r"^-?\d{1,19}\z"), value.try_cast("bigint"))
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a one-element array keeps Spark from copying its expression."""
+    return F.transform(F.array(value), use)[0]
