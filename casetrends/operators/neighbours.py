@@ -1,65 +1,54 @@
 """The nearest neighbours of every point, without comparing all pairs.
 
-Space is divided into cells around sampled points, and a point searches only the cells nearest to
-it. How many that must be is measured, not assumed: an exact search for a sample of points shows in
-which cells their true neighbours lie. Where the data needs it, all cells are searched.
+Space is divided into cells around sampled centres, and each crowded cell again, until all are of
+bounded size. A point first searches its own cell. How far it had to look there decides which
+other cells it searches: those whose border is within a share of that distance. The share is
+measured, not assumed: it grows until an exact search for a sample of points confirms the recall.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from casetrends.operators.skew import join_skewed
 from casetrends.workspace import materialize
 
-# Bounds on what every task is sent: the cell centres and the points that recall is measured on.
-MAX_CELLS = 100_000
+CELL_SIZE = 2048
 TRIAL_POINTS = 1000
-# A search task takes about this many candidates and this many searching points of one cell.
-BLOCK_ROWS = 20_000
+FIRST_SHARE = 0.35
+# A crowded cell is split at most this many ways at once, by a sample of so many points for each.
+_FANOUT = 128
+_SAMPLE_PER_CELL = 48
+# A task takes about this many of the points that pass through or search one cell.
+_BLOCK_ROWS = 20_000
 # The most distances that are held in memory at a time.
 _MATRIX_ENTRIES = 500_000
 # A squared distance below this share of the squared length is mostly rounding error.
 _BLURRED = 1e-10
 
-_TASK = ("cell", "across", "down")
-
 
 def nearest_neighbours(
-    points: DataFrame, k: int, recall: float = 0.97, block_rows: int = BLOCK_ROWS
+    points: DataFrame, k: int, recall: float = 0.97, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """For each point's ``id``, its ``k`` nearest others as ``rank``, ``other`` and ``distance``.
 
     ``points`` has a unique ``id`` of any orderable type and a ``vector`` of doubles, and is read
-    twice. Distances are exact, and about the share ``recall`` of the true neighbours is found.
+    twice. Every point gets ``k`` rows, or one for each other point if there are fewer. Distances
+    are exact, and about the share ``recall`` of the true neighbours is found, or more.
 
     Equal vectors search once between them, and ``k + 1`` of them stand as candidates for all: that
     is enough to fill anyone's list, so even a huge group of copies costs nothing extra.
     """
     points = points.selectExpr("id", "vector", "unhex(sha2(to_json(vector), 256)) AS digest")
     copy = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
-    candidates = materialize(points.withColumn("copy", copy).where(F.col("copy") <= k + 1))
-    n_candidates = candidates.count()
-    if n_candidates == 0:
-        return points.selectExpr("id", "1 AS rank", "id AS other", "0D AS distance")
-
-    n_cells = min(math.isqrt(n_candidates), MAX_CELLS)
-    # The digests are as good as random, so the least ones are a uniform sample.
-    sample = candidates.where("copy = 1").orderBy("digest").limit(n_cells + TRIAL_POINTS)
-    sampled = _matrix(sample.select("vector").toArrow())
-    centres, trial = sampled[:n_cells], sampled[-TRIAL_POINTS:]
-
-    n_probes = _probes_needed(candidates, centres, trial, k + 1, recall)
-    routed = materialize(_with_cells(candidates, centres, n_probes))
-    found = _keep_nearest(_search_cells(routed, k + 1, block_rows), "digest", "other", k + 1)
-    lists = found.groupBy("digest").agg(
-        F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("nearest")
-    )
+    candidates = points.withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    lists = _nearest_lists(candidates, k + 1, recall, max(cell_size, 10 * (k + 1)))
     others = F.slice(F.filter("nearest", lambda entry: entry.other != F.col("id")), 1, k)
     return (
         join_skewed(points, lists, "digest")
@@ -68,88 +57,158 @@ def nearest_neighbours(
     )
 
 
-def _probes_needed(
-    candidates: DataFrame, centres: np.ndarray, trial: np.ndarray, k: int, recall: float
-) -> int:
-    """How many cells a point must search, judged by the exact neighbours of the trial points."""
+def _nearest_lists(candidates: DataFrame, k: int, recall: float, cell_size: int) -> DataFrame:
+    """For each ``digest``, the ``k`` ``nearest`` candidates, its own included."""
+    residents, levels = materialize(candidates.selectExpr("*", "0L AS cell")), []
+    while not (centres := _split_crowded(residents, k, cell_size)).isEmpty():
+        residents = materialize(_descend(residents, centres))
+        levels.append(centres)
+
+    searching = residents.where("copy = 1").select("digest", "vector", "cell")
+    lists = at_home = materialize(_listed(_search(searching, residents, k), k))
+    if not levels:
+        return lists
+
+    # A point that found too few at home searches everywhere.
+    radius = F.coalesce(F.get("nearest", k - 1).distance, F.lit(np.inf))
+    at_root = searching.join(at_home, "digest").selectExpr("*", "0L AS root")
+    true_radii, share = materialize(_true_radii(residents, k)), FIRST_SHARE
+    while True:
+        visitors = at_root.select("digest", "vector", "cell", "root", radius * share)
+        visitors = visitors.toDF("digest", "vector", "home", "cell", "reach").where("reach > 0")
+        abroad = _search(reduce(_visit, levels, visitors).where("cell != home"), residents, k)
+        found = abroad.unionByName(at_home.select("digest", F.inline("nearest")))
+        lists = materialize(_listed(found, k))
+        # No neighbour lies behind a border that is further away than the radius itself.
+        if share >= 1 or _recall(lists, true_radii, k) >= recall:
+            return lists
+        share = min(1.5 * share, 1)
+
+
+def _split_crowded(residents: DataFrame, k: int, cell_size: int) -> DataFrame:
+    """The ``centres`` among which each ``cell`` with over ``cell_size`` residents is divided."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        vectors = _matrix(sample.sort_by([("copy", "ascending"), ("digest", "ascending")]))
+        centres = _fit_centres(vectors, sample["n_cells"][0].as_py(), k)
+        return pa.table({"cell": sample["cell"][:1], "centres": [centres.tobytes()]})
+
+    n_cells = F.least(F.ceil(2 * F.col("count") / cell_size), F.lit(_FANOUT))
+    crowded = residents.groupBy("cell").count().where(F.col("count") > cell_size)
+    draw = F.pmod(F.xxhash64("cell", "digest", "copy"), "count")
+    return materialize(
+        join_skewed(residents, crowded.withColumn("n_cells", n_cells), "cell")
+        .where(draw < max(_SAMPLE_PER_CELL, 8 * k) * F.col("n_cells"))
+        .groupBy(F.xxhash64("cell"))
+        .applyInArrow(fit, "cell bigint, centres binary")
+    )
 
-    def exact_search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = _matrix(batch)
-            point, other, distance = _closest_pairs(trial, vectors, k)
-            cell = _closest(vectors[other], centres, 1)[:, 0]
-            yield pa.record_batch({"point": point, "cell": cell, "distance": distance})
 
-    pairs = candidates.select("vector").mapInArrow(
-        exact_search, "point bigint, cell bigint, distance double"
-    )
-    # A trial point's nearest candidate is the point itself, which says nothing about recall.
-    true_pairs = _keep_nearest(pairs, "point", "cell", k).where("place > 1").toArrow()
-    point, cell = true_pairs["point"].to_numpy(), true_pairs["cell"].to_numpy()
+def _fit_centres(vectors: np.ndarray, n_cells: int, k: int) -> np.ndarray:
+    """A few k-means steps, and then no centre that fewer than ``k`` of the vectors are nearest."""
+    centres = vectors[:n_cells]
+    for _ in range(5):
+        cells = _closest(vectors, centres, 1)[:, 0]
+        centres = np.array([vectors[cells == cell].mean(axis=0) for cell in np.unique(cells)])
+    sizes = np.bincount(_closest(vectors, centres, 1)[:, 0], minlength=len(centres))
+    return centres[sizes >= k] if np.sum(sizes >= k) > 1 else centres
 
-    probes = [1]
-    for index, vector in enumerate(trial):
-        distances = np.linalg.norm(centres - vector, axis=1)
-        probes.extend((distances <= distances[cell[point == index], None]).sum(axis=1))
-    return int(np.quantile(probes, recall, method="higher"))
 
+def _descend(rows: DataFrame, centres: DataFrame) -> DataFrame:
+    """Move each row of a divided cell into its nearest part, and those within its ``reach``."""
 
-def _with_cells(candidates: DataFrame, centres: np.ndarray, n_probes: int) -> DataFrame:
-    """Add ``cells``: the cells to search, nearest first. The first is the point's own."""
+    def route(block: pa.Table, division: pa.Table) -> pa.Table:
+        points, parts = np.arange(len(block)), np.full(len(block), -1)
+        if len(block) and len(division):
+            vectors = _matrix(block)
+            own = np.frombuffer(division["centres"][0].as_py()).reshape(-1, vectors.shape[1])
+            squares = _squared_distances(vectors, own)
+            parts = squares.argmin(axis=1)
+            if "reach" in block.column_names:
+                apart = np.sqrt(_squared_distances(own, own))[parts]
+                borders = (squares - squares[points, parts, None]) / np.maximum(2 * apart, 1e-300)
+                points, parts = np.nonzero(borders <= block["reach"].to_numpy()[:, None])
+        return block.take(points).append_column("part", pa.array(parts))
 
-    @F.arrow_udf("array<bigint>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        cells = _closest(_matrix(pa.table({"vector": vectors})), centres, n_probes)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * n_probes, cells.ravel())
+    routed = _per_block(rows, centres, route, rows.selectExpr("*", "0L AS part").schema)
+    cell = F.expr("if(part < 0, cell, xxhash64(cell, part))")
+    return routed.withColumn("cell", cell).drop("part")
 
-    return candidates.withColumn("cells", nearest_cells("vector"))
 
+def _visit(visitors: DataFrame, centres: DataFrame) -> DataFrame:
+    return materialize(_descend(visitors, centres))
 
-def _search_cells(routed: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Each distinct vector's ``k`` nearest candidates in every cell that it searches.
 
-    A crowded cell is cut into a grid of tasks, by blocks of its residents and of its visitors.
-    """
-    residents = routed.select(F.get("cells", 0).alias("cell"), "id", "vector")
-    visitors = routed.where("copy = 1").select(F.explode("cells").alias("cell"), "digest", "vector")
+def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
+    """Each visitor's ``k`` nearest residents of the cell that it is in."""
 
-    def n_blocks(test: str) -> Column:
-        return F.greatest(F.ceil(F.count_if(F.expr(test)) / block_rows), F.lit(1))
+    def search(visiting: pa.Table, resident: pa.Table) -> pa.Table:
+        point, other, distance = _closest_pairs(_matrix(visiting), _matrix(resident), k)
+        columns = [visiting["digest"].take(point), distance, resident["id"].take(other)]
+        return pa.table(columns, ["digest", "distance", "other"])
 
-    # One row per cell, and so no more than MAX_CELLS.
-    blocks = F.broadcast(
-        routed.select("copy", F.posexplode("cells").alias("probe", "cell"))
-        .groupBy("cell")
-        .agg(n_blocks("probe = 0").alias("across"), n_blocks("copy = 1").alias("down"))
-    )
+    schema = residents.selectExpr("digest", "0D AS distance", "id AS other").schema
+    return _per_block(visitors, residents.select("cell", "id", "vector"), search, schema)
 
-    def in_tasks(rows: DataFrame, key: str, own: str, opposite: str) -> DataFrame:
-        return (
-            rows.join(blocks, "cell")
-            .withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
-            .withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
-            .select(*(F.col(name).alias(name) for name in (*_TASK, key, "vector")))
-        )
 
-    schema = routed.selectExpr("digest", "id AS other", "0D AS distance").schema.toNullable()
+def _per_block(
+    rows: DataFrame,
+    per_cell: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Apply ``function`` to each block of a cell's ``rows``, with all of ``per_cell`` for it."""
+    schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
-    def search(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-        point, other, distance = _closest_pairs(_matrix(visiting), _matrix(resident), k)
-        columns = [visiting["digest"].take(point), resident["id"].take(other), distance]
-        return pa.table(columns, schema=arrow_schema)
+    def apply(block: pa.Table, shared: pa.Table) -> pa.Table:
+        return function(block.drop_columns("block"), shared).cast(arrow_schema)
+
+    def in_blocks(side: DataFrame, block: str) -> DataFrame:
+        sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("n_blocks"))
+        renamed = (f"{name} AS {name}" for name in side.columns)
+        return join_skewed(side, sizes, "cell").selectExpr(*renamed, f"{block} AS block")
 
     return (
-        in_tasks(visitors, "digest", "down", "across")
-        .groupBy(*_TASK)
-        .cogroup(in_tasks(residents, "id", "across", "down").groupBy(*_TASK))
-        .applyInArrow(search, schema)
+        in_blocks(rows, "pmod(xxhash64(digest), n_blocks)")
+        .groupBy("cell", "block")
+        .cogroup(in_blocks(per_cell, "explode(sequence(0, n_blocks - 1))").groupBy("cell", "block"))
+        .applyInArrow(apply, schema)
     )
 
 
-def _keep_nearest(pairs: DataFrame, point: str, tie_break: str, k: int) -> DataFrame:
-    nearest_first = Window.partitionBy(point).orderBy("distance", tie_break)
-    return pairs.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= k)
+def _listed(pairs: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("digest").orderBy("distance", "other")
+    return (
+        pairs.withColumn("place", F.row_number().over(nearest_first))
+        .where(F.col("place") <= k)
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("nearest"))
+    )
+
+
+def _true_radii(candidates: DataFrame, k: int) -> DataFrame:
+    """The exact distance from each trial point to the last of its ``k`` nearest candidates."""
+    # The digests are as good as random, so the least ones are a uniform sample.
+    sample = candidates.where("copy = 1").orderBy("digest").limit(TRIAL_POINTS)
+    trial = sample.select("digest", "vector").toArrow()
+    digests, vectors = trial["digest"].combine_chunks(), _matrix(trial)
+
+    def exact_search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            point, other, distance = _closest_pairs(vectors, _matrix(batch), k)
+            columns = {"digest": digests.take(point), "distance": distance, "other": other}
+            yield pa.record_batch(columns)
+
+    schema = "digest binary, distance double, other bigint"
+    lists = _listed(candidates.select("vector").mapInArrow(exact_search, schema), k)
+    return lists.select("digest", F.array_max("nearest.distance").alias("radius"))
+
+
+def _recall(lists: DataFrame, true_radii: DataFrame, k: int) -> float:
+    n_true = F.size(F.filter("nearest.distance", lambda found: found <= F.col("radius")))
+    # A point's nearest candidate is the point itself, which says nothing about recall.
+    return lists.join(F.broadcast(true_radii), "digest").agg(F.avg(n_true - 1) / (k - 1)).first()[0]
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

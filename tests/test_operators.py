@@ -163,6 +163,9 @@ _POINT_SETS = {
     "spread": _SPREAD,
     "a third are copies": np.vstack([_SPREAD, np.tile(_SPREAD[0], (300, 1))]),
     "a third are nearly copies": np.vstack([_SPREAD, _SPREAD[0] + _SPREAD[:300] * 1e-9]),
+    "tight groups and lone outliers": np.vstack(
+        [np.repeat(_SPREAD[:100], 6, axis=0) + _SPREAD * 1e-4, 9 * np.eye(6), -9 * np.eye(6)]
+    ),
     "three distinct": np.repeat(_SPREAD[:3], [1, 2, 40], axis=0),
     "fewer than wanted": _SPREAD[:3],
     "one": _SPREAD[:1],
@@ -170,11 +173,12 @@ _POINT_SETS = {
 
 
 @pytest.mark.parametrize("name", _POINT_SETS)
-def test_neighbours_against_all_distances(spark, name):
+def test_neighbours_against_all_distances(spark, name, monkeypatch):
+    monkeypatch.setattr("casetrends.operators.neighbours._BLOCK_ROWS", 200)
     vectors = _POINT_SETS[name]
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     k = min(5, len(vectors) - 1)
-    found = rows_of(nearest_neighbours(_points(spark, vectors), 5, block_rows=60))
+    found = rows_of(nearest_neighbours(_points(spark, vectors), 5, cell_size=60))
 
     ranks = itertools.product(range(len(vectors)), range(1, k + 1))
     assert [row[:2] for row in found] == list(ranks)
