@@ -7,125 +7,201 @@ from pyspark.sql import functions as F
 
 from casetrends.models.repair import with_steady_total
 from casetrends.operators.batches import SeriesBatch, map_series
+from casetrends.operators.series import along_series
 from casetrends.schema import LOCATION, LOCATION_DAY
 
-MAX_STEPS = 60
+# A fit has converged when a step promises to remove less than this share of the error.
+TOLERANCE = 1e-10
+MAX_STEPS = 2000
+# A final size is estimated only if its inverse lies this many standard errors above 0.
+MIN_CERTAINTY = 2.0
 # An outbreak is over when less than this share of its cases is recent or still to come.
 RESIDUAL_SHARE = 0.05
 RECENT_DAYS = 14
 
-# A series is scaled to run from time 0 to 1 and to reach height 1. These are the bounds of the
-# parameters on that scale: log of the final size, log of the steepness, and time of the turn.
-_LOWEST = np.array([np.log(0.5), np.log(0.1), -2.0])
-_HIGHEST = np.array([np.log(100.0), np.log(1000.0), 3.0])
+_STEPS_PER_ROUND = 20
+# Exponents are cut off here only to keep their powers finite.
+_MAX_EXPONENT = 100.0
 
 
 def saturation_curve_fit(
     totals: DataFrame, min_rises: int = 5, min_r_squared: float = 0.9
 ) -> DataFrame:
-    """Fit ``final_size / (1 + exp(-growth_rate * days since turning_date))`` to each location.
+    """Fit ``size / (1 + exp(-growth_rate * days since turning_date))`` to each location.
 
-    The fit is by least squares on the totals without their glitches, among the curves whose final
-    size is at least the last total. ``status`` says how far it can be trusted:
+    The fit is by least squares on the totals without their glitches. ``final_size`` is the last
+    total plus all that the curve has yet to add. No estimate comes from a bound or from stopping
+    early: where the data does not settle one, it is null. ``status`` says how far to trust the fit:
 
     - ``too_few_rises``: the total rose on fewer than ``min_rises`` days; nothing is estimated.
+    - ``not_converged``: no best curve was reached; nothing is estimated.
+    - ``unbounded``: growth without end fits about as well, so there is no size and no turn.
     - ``poor_fit``: one S-curve explains less than ``min_r_squared`` of the variance.
-    - ``accelerating``: the turn lies after the last report, so the final size is a guess.
+    - ``accelerating``: the turn lies after the last report, so the final size is uncertain.
     - ``slowing``: the turn is past, and the curve has yet to level off.
     - ``still_rising``: the curve has levelled off but the reports have not, so it ends too low.
     - ``saturated``: both have levelled off.
     """
     fits = map_series(
-        with_steady_total(totals).select(*LOCATION_DAY, "steady"),
+        fitted_totals(totals),
         LOCATION,
         _fit_logistic,
         "country string, province string, date date, steady bigint, n_days bigint, n_rises bigint, "
-        "recent_share double, final_size double, growth_rate double, days_to_turn double, "
-        "r_squared double",
+        "recent_share double, converged boolean, to_come double, growth_rate double, "
+        "days_to_turn double, r_squared double",
     )
-    can_fit = F.col("n_rises") >= min_rises
-    to_come = F.expr("1 / (1 + exp(-growth_rate * days_to_turn))")
     status = (
-        F.when(~can_fit, "too_few_rises")
+        F.when(F.col("n_rises") < min_rises, "too_few_rises")
+        .when(~F.col("converged"), "not_converged")
+        .when(F.col("to_come").isNull(), "unbounded")
         .when(F.col("r_squared") < min_r_squared, "poor_fit")
         .when(F.col("days_to_turn") > 0, "accelerating")
-        .when(to_come > RESIDUAL_SHARE, "slowing")
+        .when(F.expr("1 / (1 + exp(-growth_rate * days_to_turn))") > RESIDUAL_SHARE, "slowing")
         .when(F.col("recent_share") > RESIDUAL_SHARE, "still_rising")
         .otherwise("saturated")
     )
     estimates = {
-        "final_size": F.rint("final_size"),
-        "turning_date": F.date_add("date", F.rint("days_to_turn").cast("int")),
+        "final_size": F.greatest("steady", F.lit(0)) + F.rint("to_come"),
+        "turning_date": F.date_add("date", F.rint("days_to_turn").try_cast("smallint")),
         "growth_rate": F.col("growth_rate"),
         "r_squared": F.col("r_squared"),
     }
+    is_fitted = (F.col("n_rises") >= min_rises) & F.col("converged")
     return fits.select(
         *LOCATION,
         F.col("n_days").cast("int"),
         F.col("date").alias("last_date"),
         F.col("steady").alias("last_total"),
-        *(F.when(can_fit, value).alias(name) for name, value in estimates.items()),
+        *(F.when(is_fitted, value).alias(name) for name, value in estimates.items()),
         status.alias("status"),
     )
 
 
+def fitted_totals(totals: DataFrame) -> DataFrame:
+    """The ``steady`` totals that the curve is fitted to.
+
+    Smoothing flattens the last step of a series, which would pass for a bend. That step is
+    therefore restored, unless it is too large beside the one before to be believed.
+    """
+    window = along_series(LOCATION)
+    usual_step = F.lag("steady", 1).over(window) - F.lag("steady", 2).over(window)
+    is_credible = (F.col("confirmed") - F.col("steady")).between(0, 3.0 * usual_step)
+    restored = F.when(F.lead("date").over(window).isNull() & is_credible, F.col("confirmed"))
+    steady = F.coalesce(restored, "steady").alias("steady")
+    return with_steady_total(totals).select(*LOCATION_DAY, steady)
+
+
 def _fit_logistic(batch: SeriesBatch) -> pa.RecordBatch:
-    """Each series' last row, with its fitted curve in cases and in days from that row."""
+    """Each series' last row, with its fitted curve in cases and in days from that row.
+
+    A series is scaled to a length and height of 1, with time 0 about where it is half way up.
+    """
     last = batch.starts + batch.lengths - 1
     days, total = batch.days(), np.maximum(batch.values("steady"), 0).astype(np.float64)
     duration = np.maximum(days[last] - days[batch.starts], 1)
     height = np.maximum(np.maximum.reduceat(total, batch.starts), 1)
-    t = (days - batch.per_row(days[batch.starts])) / batch.per_row(duration)
+    elapsed = (days - batch.per_row(days[batch.starts])) / batch.per_row(duration)
     y = total / batch.per_row(height)
-    rise = np.where(t > 0, y - np.roll(y, 1), 0)
+    t = elapsed - batch.per_row(batch.sums(y < 0.5) / batch.lengths)
+    rise = np.where(elapsed > 0, y - np.roll(y, 1), 0)
 
-    lowest = np.tile(_LOWEST, (len(last), 1))
-    lowest[:, 0] = np.log(np.maximum(y[last], np.exp(_LOWEST[0])))
-    parameters, error = _levenberg_marquardt(batch, t, y, lowest)
+    scaled = SeriesBatch(pa.record_batch({"t": t, "y": y}), batch.starts)
     variance = batch.sums((y - batch.per_row(batch.sums(y) / batch.lengths)) ** 2)
+    parameters, converged = _best_of_two_starts(scaled, variance)
+    error, _, curvature = _evaluate(scaled, parameters)
+    # Counts are whole numbers, so they are never known to better than one case.
+    noise = np.maximum(error / np.maximum(batch.lengths - 3, 1), height**-2.0)
+    uncertainty = np.sqrt(noise * np.abs(np.linalg.inv(_damped(curvature, 1e-12))[:, 0, 0]))
+    is_bounded = parameters[:, 0] > MIN_CERTAINTY * uncertainty
+    inverse_size, steepness = np.where(is_bounded, parameters[:, 0], np.nan), _exp(parameters[:, 2])
+    to_turn = (parameters[:, 1] - np.log(inverse_size)) / steepness - t[last]
+
     results = {
         "n_days": batch.lengths,
         "n_rises": batch.sums(rise > 0),
         "recent_share": batch.sums(rise * (batch.per_row(days[last]) - days < RECENT_DAYS)),
-        "final_size": np.exp(parameters[:, 0]) * height,
-        "growth_rate": np.exp(parameters[:, 1]) / duration,
-        "days_to_turn": (parameters[:, 2] - 1) * duration,
+        "converged": converged,
+        "to_come": height / inverse_size / (1 + _exp(-steepness * to_turn)),
+        "growth_rate": steepness / duration,
+        "days_to_turn": to_turn * duration,
         "r_squared": np.maximum(1 - error / np.maximum(variance, 1e-12), 0),
     }
     fits = batch.rows.take(last)
     for name, values in results.items():
-        fits = fits.append_column(name, pa.array(values))
+        fits = fits.append_column(name, pa.array(values, from_pandas=True))
     return fits
 
 
-def _levenberg_marquardt(
-    batch: SeriesBatch, t: np.ndarray, y: np.ndarray, lowest: np.ndarray
+def _best_of_two_starts(scaled: SeriesBatch, variance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start from a gentle curve and, where that ends badly, from a steep one at the first climb."""
+    t, everywhere = scaled.values("t"), np.ones(len(variance), bool)
+    gentle = np.tile([1.0, 0.0, 2.0], (len(variance), 1))
+    first, first_converged = _least_squares(scaled, gentle, everywhere)
+    first_error = _evaluate(scaled, first)[0]
+
+    climb = np.minimum.reduceat(np.where(scaled.values("y") >= 0.25, t, 1.0), scaled.starts)
+    steep = np.column_stack([gentle[:, 0], np.exp(4.0) * climb, np.full_like(climb, 4.0)])
+    is_bad = ~first_converged | (first_error > 0.1 * variance)
+    second, second_converged = _least_squares(scaled, steep, is_bad)
+    better = is_bad & second_converged & (_evaluate(scaled, second)[0] < first_error)
+    return np.where(better[:, None], second, first), better | first_converged
+
+
+def _least_squares(
+    scaled: SeriesBatch, start: np.ndarray, wanted: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The parameters and squared error of each series. All take their damped steps together."""
-
-    def evaluate(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per series: the error, the direction in which it falls, and its curvature."""
-        size, steepness = (batch.per_row(np.exp(parameters[:, index])) for index in (0, 1))
-        progress = steepness * (t - batch.per_row(parameters[:, 2]))
-        share = (1 + np.tanh(progress / 2)) / 2
-        residual, slope = y - size * share, size * share * (1 - share)
-        gradient = np.stack([size * share, slope * progress, -slope * steepness])
-        products = residual**2, gradient * residual, gradient[:, None] * gradient
-        return tuple(batch.sums(product).T for product in products)
-
-    half_way = batch.sums(y < 0.5) / batch.lengths
-    parameters = np.column_stack([np.zeros_like(half_way), np.full_like(half_way, 2.0), half_way])
-    damping = np.full_like(half_way, 0.1)
-    error, descent, curvature = current = evaluate(parameters)
-    for _ in range(MAX_STEPS):
-        # A parameter that presses against its bound stays there while the others move.
-        free = np.where(descent < 0, parameters > lowest, parameters < _HIGHEST)
-        damped = curvature * free[:, None] * free[..., None] + damping[:, None, None] * np.eye(3)
+    """The ``wanted`` series' best parameters, and whether they converged. Those that have, stop."""
+    parameters, damping, is_open = start.copy(), np.full(len(start), 0.1), wanted.copy()
+    for _ in range(MAX_STEPS // _STEPS_PER_ROUND):
+        if not (going := is_open.copy()).any():
+            break
+        parameters[going], damping[going], is_open[going] = _levenberg_marquardt(
+            scaled.only(going), parameters[going], damping[going]
+        )
+    return parameters, ~is_open
+
+
+def _levenberg_marquardt(
+    scaled: SeriesBatch, parameters: np.ndarray, damping: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Take one round of damped steps in all series together, and tell which need more."""
+    error, descent, curvature = current = _evaluate(scaled, parameters)
+    for _ in range(_STEPS_PER_ROUND):
+        # An inverse size that presses against 0 stays there while the others move.
+        free = np.ones(parameters.shape)
+        free[:, 0] = (parameters[:, 0] > 0) | (descent[:, 0] > 0)
+        damped = _damped(curvature * free[:, None] * free[..., None], damping[:, None, None])
         step = np.linalg.solve(damped, (descent * free)[..., None])[..., 0]
-        tried = np.clip(parameters + step, lowest, _HIGHEST)
-        outcome = evaluate(tried)
+        is_open = (step * descent).sum(axis=1) > TOLERANCE * (error + 1e-3)
+        tried = np.maximum(parameters + step, [0, -np.inf, -np.inf])
+        outcome = _evaluate(scaled, tried)
         better = outcome[0] < error
         for kept, new in zip((parameters, *current), (tried, *outcome), strict=True):
             kept[better] = new[better]
-        damping = np.clip(np.where(better, damping / 4, damping * 4), 1e-9, 1e9)
-    return parameters, error
+        damping = np.clip(np.where(better, damping / 4, damping * 4), 1e-12, 1e12)
+    return parameters, damping, is_open
+
+
+def _evaluate(scaled: SeriesBatch, parameters: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per series: the squared error, the direction in which it falls, and its curvature.
+
+    The curve is ``1 / (inverse_size + exp(shift - steepness * t))``, with the steepness given as
+    its logarithm. In this form, growth without end is the ordinary point ``inverse_size = 0``.
+    """
+    inverse_size, shift = scaled.per_row(parameters[:, 0]), scaled.per_row(parameters[:, 1])
+    progress = scaled.per_row(_exp(parameters[:, 2])) * scaled.values("t")
+    remaining = _exp(shift - progress)
+    curve = 1 / (inverse_size + remaining)
+    residual, slope = scaled.values("y") - curve, curve**2 * remaining
+    gradient = np.stack([-(curve**2), -slope, slope * progress])
+    products = residual**2, gradient * residual, gradient[:, None] * gradient
+    return tuple(scaled.sums(product).T for product in products)
+
+
+def _damped(curvature: np.ndarray, damping: np.ndarray | float) -> np.ndarray:
+    """Raise the diagonal, by enough that no matrix is singular at any scale."""
+    return curvature + np.eye(3) * (damping + 1e-13 * curvature)
+
+
+def _exp(exponents: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(exponents, -_MAX_EXPONENT, _MAX_EXPONENT))

@@ -44,6 +44,11 @@ class SeriesBatch:
         """Repeat one value per series for each of its rows."""
         return np.repeat(values, self.lengths)
 
+    def only(self, chosen: np.ndarray) -> "SeriesBatch":
+        """The series that a mask marks."""
+        lengths = self.lengths[chosen]
+        return SeriesBatch(self.rows.filter(self.per_row(chosen)), np.cumsum(lengths) - lengths)
+
 
 def map_series(
     totals: DataFrame,
