@@ -36,15 +36,15 @@ def _pool_adjacent_violators(batch: SeriesBatch) -> pa.RecordBatch:
         opens_series = opens_series[kept]
 
 
-def with_steady_total(totals: DataFrame) -> DataFrame:
-    """Add ``steady``: the median of ``confirmed`` over the five rows around each row.
+def with_steady_total(totals: DataFrame, name: str = "confirmed") -> DataFrame:
+    """Add ``steady``: the median of the total ``name`` over the five rows around each row.
 
     A rising series is its own running median, so this changes only glitches of a day or two, such
     as a missing count that became 0, a repeated report or a slipped digit. Beyond its ends a series
     is continued with the middle one of the three rows there.
     """
     window = along_series(LOCATION)
-    own = F.col("confirmed")
+    own = F.col(name)
     near = {step: F.lead(own, step).over(window) for step in (-2, -1, 1, 2)}
     totals = totals.withColumns({f"near{step + 2}": column for step, column in near.items()})
     before2, before1, after1, after2 = (F.col(f"near{step + 2}") for step in near)
@@ -54,4 +54,5 @@ def with_steady_total(totals: DataFrame) -> DataFrame:
     # The least and greatest of four values cannot be the median of five.
     inner_low = F.greatest(F.least(a, b), F.least(c, d))
     inner_high = F.least(F.greatest(a, b), F.greatest(c, d))
-    return totals.select(*LOCATION_DAY, own, middle_of(inner_low, own, inner_high).alias("steady"))
+    kept = dict.fromkeys([*LOCATION_DAY, "confirmed", name])
+    return totals.select(*kept, middle_of(inner_low, own, inner_high).alias("steady"))

@@ -31,7 +31,10 @@ class ShapeClusters(NamedTuple):
 
 
 def curve_shapes(daily: DataFrame, min_cases: int = 100) -> Shapes:
-    """The share of its new cases that fell in each week, for locations with over ``min_cases``."""
+    """The share of its new cases that fell in each week, for locations with over ``min_cases``.
+
+    The weeks are all those in which any location reported, however small.
+    """
     locations = materialize(
         location_weekly(daily)
         .groupBy(*LOCATION)
@@ -39,7 +42,6 @@ def curve_shapes(daily: DataFrame, min_cases: int = 100) -> Shapes:
             F.sum("new_cases").alias("total_new_cases"),
             F.expr("map_from_entries(collect_list(struct(week_start, new_cases))) AS by_week"),
         )
-        .where(F.col("total_new_cases") > min_cases)
     )
     reported = locations.select(F.explode(F.map_keys("by_week")).alias("week"))
     weeks = distinct_dates(reported, "week")
@@ -47,7 +49,8 @@ def curve_shapes(daily: DataFrame, min_cases: int = 100) -> Shapes:
         F.array(*map(date_literal, weeks)).cast("array<date>"),
         lambda week: F.zeroifnull(F.try_element_at("by_week", week)) / F.col("total_new_cases"),
     )
-    return Shapes(locations.select(*LOCATION, "total_new_cases", shape.alias("shape")), weeks)
+    large = locations.where(F.col("total_new_cases") > min_cases)
+    return Shapes(large.select(*LOCATION, "total_new_cases", shape.alias("shape")), weeks)
 
 
 def similar_curves(shapes: Shapes, k: int = 5) -> DataFrame:

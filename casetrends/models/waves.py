@@ -13,20 +13,22 @@ SMOOTHING_DAYS = 7
 def wave_segmentation(totals: DataFrame, ratio: float = 2.0, noise: float = 3.0) -> DataFrame:
     """One row per location and ``wave``, with its first, highest and last day of new cases.
 
-    New cases come from the totals without their glitches, and are averaged over a centred week.
+    New cases are the rises that no later report takes back, and are averaged over a centred week.
     A low point separates two waves if the average on both sides climbs to ``ratio`` times its
     level, and by more than ``noise`` standard deviations of a weekly count. Every new case belongs
     to exactly one wave. ``is_open`` marks a last wave that has not yet fallen by ``ratio``.
+
+    A location whose total rose, but only to fall again or to make up for a fall, has one row
+    without a wave, with ``no_lasting_rise`` as its ``reason``.
     """
     window = along_series(LOCATION)
     reach = SMOOTHING_DAYS // 2
-    # The day-to-day changes of the highest total so far do not count revised cases twice.
     days = (
-        with_steady_total(totals)
-        .withColumn("highest", F.greatest(F.max("steady").over(window), F.lit(0)))
+        _with_lasting_total(totals)
         .withColumns(
             {
-                "new_cases": F.col("highest") - F.lag("highest").over(window),
+                "rose": F.col("confirmed") > F.lag("confirmed").over(window),
+                "new_cases": F.col("lasting") - F.lag("lasting").over(window),
                 "covered": F.datediff("date", F.lag("date").over(window)),
             }
         )
@@ -40,13 +42,15 @@ def wave_segmentation(totals: DataFrame, ratio: float = 2.0, noise: float = 3.0)
 
     # A location's days are no more than the calendar's, so they fit one row.
     series = days.groupBy("province", "country").agg(
-        F.sort_array(F.collect_list(F.struct("date", "new_cases", "rate"))).alias("days")
+        F.sort_array(F.collect_list(F.struct("date", "new_cases", "rate"))).alias("days"),
+        F.bool_or("rose").alias("rose"),
     )
+    with_cases = F.filter("days", lambda day: day.new_cases > 0)
     labelled = (
-        series.withColumn("lows", _separating_lows(F.col("days"), ratio, noise))
+        series.where("rose")
+        .withColumn("lows", _separating_lows(F.col("days"), ratio, noise))
         .withColumn("last_rate", F.element_at("days", -1).rate)
-        .select(*LOCATION, "lows", "last_rate", F.inline("days"))
-        .where("new_cases > 0")
+        .select(*LOCATION, "lows", "last_rate", F.inline_outer(with_cases))
         .withColumn("wave", F.size(F.filter("lows", lambda low: low < F.col("date"))) + 1)
     )
     waves = labelled.groupBy("province", "country", "wave").agg(
@@ -61,14 +65,33 @@ def wave_segmentation(totals: DataFrame, ratio: float = 2.0, noise: float = 3.0)
     still_high = F.col("last_rate") * ratio > F.col("peak_daily_cases")
     return waves.select(
         *LOCATION,
-        F.row_number().over(in_order).alias("wave"),
+        F.when(F.col("size") > 0, F.row_number().over(in_order)).alias("wave"),
         "start_date",
         "peak_date",
         "end_date",
         "size",
         "peak_daily_cases",
         (F.lead("start_date").over(in_order).isNull() & still_high).alias("is_open"),
+        F.when(F.col("size").isNull(), "no_lasting_rise").alias("reason"),
+    )
+
+
+def _with_lasting_total(totals: DataFrame) -> DataFrame:
+    """Add ``lasting``: the least total from each day on, short glitches aside.
+
+    A total of 0 or less after a positive one is a missing count, not a revision. Nothing can yet
+    contradict a rise on the last day or from the first, so those are not smoothed away.
+    """
+    window = along_series(LOCATION)
+    positive = F.when(F.col("confirmed") > 0, F.col("confirmed"))
+    counted = totals.withColumn("counted", F.zeroifnull(F.last(positive, True).over(window)))
+    level = (
+        F.when(F.lag("date").over(window).isNull(), F.least("steady", "counted"))
+        .when(F.lead("date").over(window).isNull(), F.greatest("steady", "counted"))
+        .otherwise(F.col("steady"))
     )
+    levels = with_steady_total(counted, "counted").withColumn("level", level)
+    return levels.withColumn("lasting", F.min("level").over(window.orderBy(F.desc("date"))))
 
 
 def _separating_lows(days: Column, ratio: float, noise: float) -> Column:
