@@ -12,7 +12,6 @@ from casetrends.operators.cleaning import (
 from casetrends.operators.dating import dated
 from casetrends.operators.least_squares import fit_linear
 from casetrends.operators.series import as_of
-from casetrends.operators.skew import gather_unless_hot
 from casetrends.operators.snapshots import snapshot
 from casetrends.schema import TYPED_COLUMNS
 from casetrends.workspace import broadcast_if_small, materialize
@@ -44,8 +43,7 @@ def recovered_imputation(
         .withColumns({"place": F.coalesce("province", F.lit("")), "room": F.expr(_ROOM)})
     )
     held_out = F.datediff(snapshot(complete).latest, "date") < held_out_days
-    by_location = dated(gather_unless_hot(complete, _SERIES))
-    days = materialize(_location_days(by_location.withColumn("held_out", held_out)))
+    days = materialize(_location_days(dated(complete).withColumn("held_out", held_out)))
     ratio = days.agg(F.try_divide(F.sum("known"), F.sum("known_room"))).first()[0] or 0.0
 
     baseline = F.col("room") * ratio

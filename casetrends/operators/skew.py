@@ -22,16 +22,6 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return total is not None and largest > max(MIN_HOT_ROWS * SAMPLE_SHARE, total / n_tasks / 2)
 
 
-def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each key's rows into one task, unless some key has too many for that.
-
-    Where rows are nearly unique there is nothing to combine before a shuffle, and this one shuffle
-    serves every later aggregation and window that includes the keys. With a hot key the rows stay
-    where they are, so the next aggregation shrinks them before it shuffles.
-    """
-    return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
-
-
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Join rows that may crowd under one key to a lookup that was aggregated by that key.
 

@@ -21,7 +21,6 @@ from casetrends.operators.series import (
     with_reported_changes,
     with_week_change,
 )
-from casetrends.operators.skew import gather_unless_hot
 from casetrends.operators.snapshots import snapshot
 from casetrends.schema import COUNTERS, COUNTRY, LOCATION, LOCATION_DAY
 
@@ -32,8 +31,11 @@ def located(cases: DataFrame) -> DataFrame:
 
 
 def location_totals(cases: DataFrame) -> DataFrame:
-    """Cleaned rows summed per location and date, ready for work along each location's series."""
-    return sum_by(dated(gather_unless_hot(located(cases), LOCATION)), LOCATION_DAY, COUNTERS)
+    """Cleaned rows summed per location and date, ready for work along each location's series.
+
+    The rows are combined before any shuffle, so even a much-repeated report cannot crowd a task.
+    """
+    return sum_by(dated(located(cases)), LOCATION_DAY, COUNTERS)
 
 
 def location_daily(cases: DataFrame) -> DataFrame:

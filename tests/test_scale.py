@@ -53,20 +53,30 @@ def _largest_share(rows: DataFrame) -> float:
         "doubling_days",
         "saturation_curve_fit",
         "wave_segmentation",
-        "report_version_history",
     ],
 )
-def test_work_along_series_shuffles_the_rows_once(spark, small_dir, query):
-    assert len(_shuffles(final_plan(QUERIES[query](spark, small_dir)))) == 1
+def test_work_along_series_shuffles_only_to_sum_and_to_order(spark, small_dir, query):
+    assert len(_shuffles(final_plan(QUERIES[query](spark, small_dir)))) == 2
 
 
-def test_a_hot_location_is_summed_before_it_is_shuffled(spark, odd_dir, medium_dir):
-    assert not has_hot_key(cleaned_reports(spark, medium_dir), LOCATION)
+def test_version_history_shuffles_once_unless_a_report_is_much_corrected(spark, small_dir, odd_dir):
+    assert len(_shuffles(final_plan(QUERIES["report_version_history"](spark, small_dir)))) == 1
     assert has_hot_key(cleaned_reports(spark, odd_dir), LOCATION)
+
+
+def test_a_hot_location_is_summed_before_it_is_shuffled(spark, odd_dir):
     plan = final_plan(QUERIES["location_daily"](spark, odd_dir))
     assert "partial_sum" in plan.rpartition("- Exchange")[2]
 
 
+@pytest.mark.parametrize("query, n_scans", [("location_daily", 1), ("reporting_gaps", 2)])
+def test_series_reports_run_no_job_in_advance_and_scan_sparingly(spark, small_dir, query, n_scans):
+    spark.sparkContext.setJobGroup(query, "building the plan")
+    rows = QUERIES[query](spark, small_dir)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(query) == []
+    assert final_plan(rows).count("FileScan parquet") == n_scans
+
+
 @pytest.mark.parametrize("query", ["day_wise", "country_wise", "country_leaderboards"])
 def test_country_reports_scan_the_cases_once_and_shuffle_only_sums(spark, small_dir, query):
     plan = final_plan(QUERIES[query](spark, small_dir))
