@@ -10,25 +10,28 @@ from casetrends.operators.updates import dropped_updates, usable_updates, winnin
 from casetrends.reports import countries
 from casetrends.reports.locations import location_totals
 from casetrends.schema import CHANGES, COUNTERS, LOCATION_DAY, TABLE_SCHEMAS
+from casetrends.sources.layered import LayeredTable
 from casetrends.sources.versioned import VersionedTable
+from casetrends.workspace import materialize
 
 _COUNTRY_NUMBERS = (*COUNTERS, *CHANGES.values())
 
 
-def case_table(spark: SparkSession, store_dir: str) -> VersionedTable:
-    """One row per location and day, with the update that last set it, partitioned by week."""
+def case_table(spark: SparkSession, store_dir: str) -> LayeredTable:
+    """One row per location and day, with the update that last set it, in files by week."""
     schema = (
         "country string, province string, date date, confirmed bigint, deaths bigint, "
         "recovered bigint, active bigint, update_id bigint, issued_at timestamp_ntz"
     )
-    return VersionedTable(spark, f"{store_dir}/cases", schema, week_start(F.col("date")))
+    week = week_start(F.col("date"))
+    return LayeredTable(spark, f"{store_dir}/cases", schema, LOCATION_DAY, winning_updates, week)
 
 
-def dropped_table(spark: SparkSession, store_dir: str) -> VersionedTable:
-    """The updates that could not be used, with the reason, partitioned by week of issue."""
+def dropped_table(spark: SparkSession, store_dir: str) -> LayeredTable:
+    """The updates that could not be used, once each, with the reason."""
     schema = f"{TABLE_SCHEMAS['case_updates']}, reason string"
-    issue_week = week_start(F.col("issued_at").cast("date"))
-    return VersionedTable(spark, f"{store_dir}/dropped_updates", schema, issue_week)
+    path = f"{store_dir}/dropped_updates"
+    return LayeredTable(spark, path, schema, ["update_id"], lambda rows: rows.distinct())
 
 
 def country_table(spark: SparkSession, store_dir: str) -> VersionedTable:
@@ -36,7 +39,7 @@ def country_table(spark: SparkSession, store_dir: str) -> VersionedTable:
     numbers = ", ".join(f"{name} bigint" for name in _COUNTRY_NUMBERS)
     schema = f"country string, date date, {numbers}"
     month = F.trunc("date", "month")
-    return VersionedTable(spark, f"{store_dir}/countries", schema, month, is_small=True)
+    return VersionedTable(spark, f"{store_dir}/countries", schema, month)
 
 
 def start_case_table(cases: DataFrame, store_dir: str) -> None:
@@ -47,7 +50,7 @@ def start_case_table(cases: DataFrame, store_dir: str) -> None:
             "update_id": F.lit(None).cast("bigint"),
             "issued_at": F.lit(None).cast("timestamp_ntz"),
         }
-        table.upsert(location_totals(cases).withColumns(never_updated), LOCATION_DAY)
+        table.append(location_totals(cases).withColumns(never_updated))
 
 
 def merge_updates(
@@ -56,16 +59,13 @@ def merge_updates(
     """Merge a batch of the feed into the case table, and return the table as stored.
 
     A stored row competes with the updates by its own issue time, so batches may come in any order
-    and any number of times. Only the weeks that the batch touches are rewritten.
+    and any number of times. Only the batch's winning updates are written; reading lays them over
+    the stored rows until the table is compacted.
     """
     spark = feed.sparkSession
-    dropped_table(spark, store_dir).upsert(dropped_updates(feed, rules), ["update_id"])
+    dropped_table(spark, store_dir).append(dropped_updates(feed, rules))
     table = case_table(spark, store_dir)
-    table.upsert(
-        winning_updates(usable_updates(feed, rules)),
-        LOCATION_DAY,
-        lambda stored, winners: winning_updates(stored.unionByName(winners)),
-    )
+    table.append(winning_updates(usable_updates(feed, rules)))
     return table.read().drop("issued_at")
 
 
@@ -79,15 +79,20 @@ def start_country_table(cases: DataFrame, store_dir: str) -> None:
 def refresh_country_table(current: DataFrame, updates: DataFrame, store_dir: str) -> DataFrame:
     """Bring the country table in line with ``current``, the location rows after ``updates``.
 
-    Only the dates that the updates name are summed again; the changes of the following days are
-    corrected from the stored totals. Totals are replaced, never added to, so a repeated refresh
-    alters nothing. The stored table is returned with each row's ``change`` in this refresh.
+    Only the countries and dates that the updates name are summed again; the changes of the
+    following days are corrected from the stored totals. Totals are replaced, never added to, so a
+    repeated refresh alters nothing. The stored table is returned with each row's ``change`` in this
+    refresh.
     """
     table = country_table(current.sparkSession, store_dir)
     before = table.read()
-    touched = F.col("date").isin([date_literal(day) for day in distinct_dates(updates)])
-    summed_again = countries.named_totals(countries.country_totals(current.where(touched)))
-    totals = countries.named_totals(before.where(~touched)).unionByName(summed_again)
+    # There are no more of these than countries times dates.
+    touched = materialize(updates.select("country", "date").distinct())
+    on_dates = F.col("date").isin([date_literal(day) for day in distinct_dates(touched)])
+    affected = current.where(on_dates).join(F.broadcast(touched), touched.columns, "left_semi")
+    summed_again = countries.named_totals(countries.country_totals(affected))
+    untouched = before.join(F.broadcast(touched), touched.columns, "left_anti")
+    totals = countries.named_totals(untouched).unionByName(summed_again)
 
     compared = _with_change(countries.country_daily(totals), before)
     table.upsert(compared.where("change != 'unchanged'").drop("change"), ["country", "date"])

@@ -35,14 +35,15 @@ def convert_case_files(spark: SparkSession, source: str, path: str) -> Loaded:
 def ingest_case_files(spark: SparkSession, source: str, table_dir: str) -> Loaded:
     """Add the case files that ``table_dir`` does not hold yet, and return all that it holds.
 
-    A load is one commit, so a stopped one is redone by the next. The stored header lines are the
-    record of known files.
+    A load is one commit, so a stopped one is redone by the next. The stored header lines, and the
+    rejected rows without a line number that stand for unread files, are the record of known files.
     """
     loads = CommitLog(spark, table_dir)
     with loads.write() as path:
         known = None
         if loads.count():
-            known = with_outcome(loads.read_all(PARSED_SCHEMA), "header", ["file_id"])
+            not_data = loads.read_all(PARSED_SCHEMA).where("outcome != 'accepted'")
+            known = not_data.where("outcome = 'header' OR line_no IS NULL").select("file_id")
         typed_lines(read_lines(spark, source, known)).write.partitionBy("outcome").parquet(path)
     return read_ingested(spark, table_dir)
 

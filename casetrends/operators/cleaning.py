@@ -36,6 +36,15 @@ def is_ship(rules: CleaningRules = DEFAULT_RULES) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
+def unusable_reason(rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """Why a row with its ``date`` belongs to no location's series, or null if it does."""
+    return (
+        F.when(is_ship(rules), "ship")
+        .when(F.col("date").isNull(), "undated")
+        .when(F.col("country").isNull(), "no_country")
+    )
+
+
 def ship_rows(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The reports of cruise ships, unchanged."""
     return rows.where(is_ship(rules))

@@ -9,7 +9,7 @@ from casetrends.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
     clean,
-    is_ship,
+    unusable_reason,
     with_whole_counts,
 )
 from casetrends.operators.dating import dated, with_date
@@ -28,14 +28,9 @@ def usable_updates(feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 def dropped_updates(feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The other updates, once each and as delivered, with the ``reason`` for dropping them."""
-    reason = (
-        F.when(is_ship(rules), "ship")
-        .when(F.col("date").isNull(), "undated")
-        .when(F.col("country").isNull(), "no_country")
-    )
     return (
         with_date(feed.withColumn("delivered", F.struct("*")))
-        .select("delivered.*", reason.alias("reason"))
+        .select("delivered.*", unusable_reason(rules).alias("reason"))
         .where("reason IS NOT NULL")
         .distinct()
     )

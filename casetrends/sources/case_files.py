@@ -14,9 +14,9 @@ from casetrends.functions.csv_text import csv_field, split_csv_line
 from casetrends.operators.dating import parse_dates
 from casetrends.operators.skew import use_all_cores
 from casetrends.schema import REPORTED, TYPED_COLUMNS, TYPED_SCHEMA
-from casetrends.sources.folders import Folder
-from casetrends.sources.tables import is_table, read_table_at
-from casetrends.workspace import broadcast_if_small, materialize
+from casetrends.sources.inbox import file_id, inbox_table, list_inbox, literal_path
+from casetrends.sources.tables import is_table, literal_table, read_table_at
+from casetrends.workspace import broadcast_if_small, materialize, with_scan_order
 
 # The header that each required column has in a case file.
 HEADERS = {
@@ -28,8 +28,6 @@ HEADERS = {
     "recovered": "Recovered",
 }
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# The files of a folder that count as deliveries. Unfinished uploads and notes do not.
-CSV_NAMES = "*.{csv,CSV,csv.gz}"
 # When lines are dealt out to idle cores, runs of this many stay together and compress well.
 _LINES_KEPT_TOGETHER = 200
 
@@ -44,12 +42,26 @@ PARSED_SCHEMA = (
 def read_lines(spark: SparkSession, path: str, skipped: DataFrame | None = None) -> DataFrame:
     """The numbered lines of an archive table (``*.parquet``), or of a CSV file or folder.
 
-    Files whose ``file_id`` is in the stored table ``skipped`` are left out.
+    Files whose ``file_id`` is in the stored table ``skipped`` are left out, and not even opened.
+    Every other file of a folder that is not read gets one row, which says why.
     """
     if is_table(path):
         return _without(archive_lines(read_table_at(spark, path, "case_files")), skipped)
-    names = "*" if Folder(spark, path).is_file() else CSV_NAMES
-    return file_lines(scan_text(spark.read, path, names), skipped)
+    listing = list_inbox(spark, path)
+    if skipped is not None:
+        listing = _without(inbox_table(spark, listing), skipped).select("path", "unread").collect()
+
+    paths = [literal_path(file) for file, reason in listing if not reason]
+    no_lines = literal_table(spark, [], "file_name string, block bigint, text string")
+    lines = file_lines(scan_text(spark.read, paths) if paths else no_lines)
+    return lines.unionByName(unread_files(inbox_table(spark, listing)))
+
+
+def unread_files(inbox: DataFrame) -> DataFrame:
+    """One row like a line's, but without number or text, for each listed file that is not read."""
+    files = inbox.where("unread IS NOT NULL").withColumn("text", F.lit(None).cast("string"))
+    described = _with_layout(files, F.col("text"), F.col("unread"))
+    return described.selectExpr("file_id", "file_name", "layout", "bigint(NULL) AS line_no", "text")
 
 
 def archive_lines(archive: DataFrame) -> DataFrame:
@@ -64,49 +76,51 @@ def archive_lines(archive: DataFrame) -> DataFrame:
     return use_all_cores(numbered, "file_id", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
 
 
-def scan_text(
-    reader: DataFrameReader | DataStreamReader, path: str, names: str = CSV_NAMES
-) -> DataFrame:
-    """The lines of the files with such ``names`` under ``path``; ``file_id`` hashes their paths."""
-    return reader.text(path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
+def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The lines of files as ``text``, with their ``file_name`` and where their ``block`` starts."""
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS text"
     )
 
 
-def file_lines(scanned: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
+def file_lines(scanned: DataFrame) -> DataFrame:
     """Number the lines from :func:`scan_text`.
 
     A large file is read in blocks by many tasks and is never gathered. A line's number is its
-    place in its block plus the lines of the blocks before. Places are taken in the scan itself,
-    before any shuffle could reorder the lines, and the checkpoint fixes them.
+    place in its block plus the lines of the blocks before. A first pass keeps only each block's
+    count and each file's header; the lines themselves are read again, not stored.
     """
-    placed = scanned.withColumn("row", F.monotonically_increasing_id())
-    lines = materialize(_without(placed, skipped))
-    lines = lines.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-    earlier = F.sum("n").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n")
-    offsets = materialize(
-        lines.groupBy("file_id", "block")
-        .agg(F.min("row").alias("first_row"), F.count("*").alias("n"))
-        .select("file_id", "block", (earlier + 1 - F.col("first_row")).alias("offset"))
+    lines = with_scan_order(scanned)
+    text = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    # Spark sorts all rows to aggregate a text, unless some aggregate is a collection. Collecting
+    # the one start of each block is therefore what keeps this pass from sorting the lines.
+    blocks = lines.groupBy("file_name", F.col("block").alias("start")).agg(
+        F.collect_set("block")[0].alias("block"),
+        F.min("row").alias("first_row"),
+        F.count("*").alias("n"),
+        F.min_by("text", "row").alias("text"),
+    )
+    so_far = Window.partitionBy("file_name").orderBy("block")
+    offset = F.sum("n").over(so_far) - F.col("n") + 1 - F.col("first_row")
+    placed = blocks.withColumns({"offset": offset, "header": F.first(text).over(so_far)})
+    described = _with_layout(placed, F.col("header")).select(
+        "file_name", "block", file_id(F.col("file_name")).alias("file_id"), "offset", "layout"
     )
-    numbered = lines.join(broadcast_if_small(offsets), ["file_id", "block"]).selectExpr(
-        "file_id", "file_name", "row + offset AS line_no", "text"
+    return lines.join(broadcast_if_small(materialize(described)), ["file_name", "block"]).select(
+        "file_id", "file_name", "layout", F.expr("row + offset AS line_no"), text.alias("text")
     )
-    layouts = _with_layout(numbered.where("line_no = 1"), F.col("text")).select("file_id", "layout")
-    return numbered.join(broadcast_if_small(materialize(layouts)), "file_id")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each line an ``outcome``: ``header``, ``accepted`` or ``rejected``.
 
     Only accepted lines have values, with null for a count that cannot be read. Rejected lines keep
-    their ``text`` and get a ``reason``, as does an unusable header. Empty data lines are skipped.
+    their ``text`` and get a ``reason``, as do an unusable header and a file that was not read.
+    Empty data lines are skipped.
     """
     reason = (
-        F.when(F.least(*(f"layout.{name}" for name in HEADERS)) == 0, "unusable_header")
+        F.when(F.col("layout.unread").isNotNull(), F.col("layout.unread"))
+        .when(F.least(*(f"layout.{name}" for name in HEADERS)) == 0, "unusable_header")
         .when(F.col("fields").isNull(), "bad_quoting")
         .when(F.array_size("fields") != F.col("layout.n_fields"), "wrong_field_count")
     )
@@ -118,7 +132,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     has_bad_count = " OR ".join(f"{name}_text IS NOT NULL AND {name} IS NULL" for name in REPORTED)
     return (
-        lines.where("line_no = 1 OR text != ''")
+        lines.where("line_no = 1 OR line_no IS NULL OR text != ''")
         .withColumn("fields", split_csv_line(F.col("text")))
         .withColumn("reason", reason)
         .withColumn("outcome", outcome)
@@ -156,12 +170,15 @@ def _without(lines: DataFrame, file_ids: DataFrame | None) -> DataFrame:
     return lines.join(broadcast_if_small(file_ids), "file_id", "left_anti")
 
 
-def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+def _with_layout(files: DataFrame, header: Column, unread: Column | None = None) -> DataFrame:
     """Add ``layout``: the header's field count and each required column's position, or 0."""
     positions = (
         F.coalesce(F.array_position("names", label), F.lit(0)).cast("int").alias(name)
         for name, label in HEADERS.items()
     )
-    return files.withColumn("names", split_csv_line(header)).withColumn(
-        "layout", F.struct(F.array_size("names").alias("n_fields"), *positions)
+    layout = F.struct(
+        F.array_size("names").alias("n_fields"),
+        *positions,
+        F.lit(unread).cast("string").alias("unread"),
     )
+    return files.withColumn("names", split_csv_line(header)).withColumn("layout", layout)

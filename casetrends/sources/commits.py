@@ -15,32 +15,34 @@ from casetrends.sources.folders import Folder
 from casetrends.sources.tables import read_paths
 
 _PREFIX = "commit="
+_GROUP_PREFIX = "group="
+MARKERS_PER_FOLDER = 1000
 
 
 class CommitLog:
     """The completed writes into an output folder, which takes one writer at a time.
 
     A write has a numbered subfolder, and counts once ``_commits`` holds an empty file of the same
-    name. A write that stopped midway leaves only a subfolder that nobody reads.
+    name. A write that stopped midway leaves only a subfolder that nobody reads. Each further
+    thousand markers go into a subfolder of their own, so finding the last one stays cheap.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._markers = Folder(spark, f"{self.path}/_commits")
 
     def folders(self) -> list[str]:
         """The folders of the completed writes, oldest first."""
-        return [f"{self.path}/{name}" for name in self._markers.names(f"{_PREFIX}*")]
+        return [f"{self.path}/{name}" for name in sorted(self._newest_first())]
 
     def latest(self) -> str | None:
         """The folder of the last completed write."""
-        name = self._markers.last_name(f"{_PREFIX}*")
+        name = next(self._newest_first(), None)
         return f"{self.path}/{name}" if name else None
 
     def count(self) -> int:
         """How many writes have ever completed, even if old markers have since been removed."""
-        name = self._markers.last_name(f"{_PREFIX}*")
+        name = next(self._newest_first(), None)
         return int(name.removeprefix(_PREFIX).partition("-")[0]) if name else 0
 
     def read_all(self, schema: str) -> DataFrame:
@@ -50,12 +52,20 @@ class CommitLog:
     @contextmanager
     def write(self) -> Iterator[str]:
         """Give the block a new folder, and mark it as complete if the block ends without error."""
-        numbered = f"{_PREFIX}{self.count() + 1:010d}"
-        name = f"{numbered}-{uuid.uuid4().hex[:8]}"
+        number = self.count() + 1
+        name = f"{_PREFIX}{number:010d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
-        if self._markers.names(f"{numbered}-*"):
+        if self.count() >= number:
             raise FileExistsError(f"Another writer has changed {self.path} in the meantime")
-        self._markers.create_text(name)
+        group = number // MARKERS_PER_FOLDER
+        self._markers(f"{_GROUP_PREFIX}{group:07d}" if group else "").create_text(name)
+
+    def _markers(self, group: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/_commits/{group}")
+
+    def _newest_first(self, group: str = "") -> Iterator[str]:
+        for name in reversed(self._markers(group).names("*=*")):
+            yield from self._newest_first(name) if name.startswith(_GROUP_PREFIX) else [name]
 
 
 def current_output(spark: SparkSession, output_dir: str) -> str:

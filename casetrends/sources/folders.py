@@ -1,5 +1,6 @@
 """Listing folders and keeping small marker files, on any file system that Spark can write to."""
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +8,8 @@ class Folder:
     """A folder as seen through Hadoop's file system API. It never deletes anything."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._java = spark.sparkContext._jvm
+        self._to_path = self._java.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -15,19 +17,32 @@ class Folder:
         """The path with its file system spelt out, for readers other than Spark's."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The path as listings spell it."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         """Whether the path names a single file."""
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in all its files."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        found = self._system.globStatus(self._to_path(self._path, pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching them all. Hadoop sorts what it finds."""
         found = self._system.globStatus(self._to_path(self._path, pattern))
-        return found[-1].getPath().getName() if found else None
+        return sorted(path.rpartition("/")[2] for path in self._paths(found))
+
+    def files(self) -> list[str]:
+        """The paths of all files at any depth, hidden ones included."""
+        found, pending = [], [self.qualified()]
+        while pending:
+            entries = self._system.listStatus(self._to_path(pending.pop()))
+            for path, description in zip(self._paths(entries), self._texts(entries), strict=True):
+                is_folder = description.partition(path)[2].startswith("; isDirectory=true")
+                (pending if is_folder else found).append(path)
+        return sorted(found)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -44,3 +59,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def _paths(self, entries: JavaArray | None) -> list[str]:
+        return self._texts(entries and self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(entries))
+
+    def _texts(self, values: JavaArray | None) -> list[str]:
+        """Fetch a whole array as text in one call, where each element would take several."""
+        if not values:
+            return []
+        return self._java.scala.Predef.genericWrapArray(values).mkString("\0").split("\0")

@@ -1,6 +1,6 @@
-"""Decoding the JSON hand-offs for the area chart and the bar charts into typed tables."""
+"""The JSON hand-offs for the area chart and the bar charts, to and from typed tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,18 @@ CHART_FIELDS = {
 }
 
 
+def encode_payload(rows: DataFrame, chart: str, order: Sequence[Column | str]) -> DataFrame:
+    """A chart's rows as one payload: a JSON array in that order, inside single quotes.
+
+    A chart has a few rows per date, so the text is bounded by the calendar.
+    """
+    record = F.struct(*(F.col(field.column).alias(field.name) for field in CHART_FIELDS[chart]))
+    records = F.sort_array(F.collect_list(F.struct(*order, record.alias("record")))).record
+    text = F.concat(F.lit("'"), F.to_json(records, {"dateFormat": "yyyy-MM-dd"}), F.lit("'"))
+    payload = rows.select(F.lit(chart).alias("chart"), text.alias("json_text"))
+    return payload.select(F.xxhash64("chart", "json_text").alias("payload_id"), "*")
+
+
 def decode_payloads(payloads: DataFrame, chart: str) -> DataFrame:
     """One row per record of a chart's payloads, and one row for each unreadable payload.
 

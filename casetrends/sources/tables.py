@@ -1,6 +1,6 @@
 """Reading and writing Parquet tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,21 @@ from pyspark.sql.types import StructType
 
 from casetrends.schema import TABLE_SCHEMAS
 
+# A data folder, or tables by name that stand in for one.
+Data = str | Mapping[str, DataFrame]
 
-def table_path(data_dir: str, name: str) -> str:
+
+def table_path(data_dir: Data, name: str) -> str:
     """Where a data folder keeps a table, as one file or a folder of files."""
+    if isinstance(data_dir, Mapping):
+        raise ValueError(f"This query needs a data folder with the table {name}")
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Data, name: str) -> DataFrame:
     """Read an input table of a data folder."""
+    if isinstance(data_dir, Mapping) and name in data_dir:
+        return data_dir[name]
     return read_table_at(spark, table_path(data_dir, name), name)
 
 

@@ -1,4 +1,4 @@
-"""A Parquet table that can take merges without ever being seen half-changed."""
+"""A small Parquet table that can take merges without ever being seen half-changed."""
 
 import json
 from collections.abc import Callable, Collection, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from casetrends.sources.commits import CommitLog
 from casetrends.sources.folders import Folder
 from casetrends.sources.tables import read_paths
-from casetrends.workspace import broadcast_if_small, materialize
+from casetrends.workspace import materialize
 
 _PART = "part"
 _INDEX_FILE = "_partitions.json"
@@ -29,15 +29,15 @@ class VersionedTable:
     commit holds each partition. Until it completes, readers see the table as it was, so a stopped
     change can simply be run again.
 
-    ``partition`` is a non-null date or number derived from a row's key. A table that ``is_small``
-    is compacted by every change. In any other, a small change shuffles only its own rows.
+    ``partition`` is a non-null date or number derived from a row's key. A change rewrites every
+    partition that it touches, which suits tables per country and date. Those that grow with the
+    provinces are a :class:`casetrends.sources.layered.LayeredTable`.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: Column
-    is_small: bool = False
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
@@ -76,13 +76,9 @@ class VersionedTable:
         """The whole new content of the partitions that the changes touch."""
         touched = changes.agg(F.collect_set(self.partition).cast("array<string>")).first()[0]
         stored, changed = self.read(set(touched)), changes.select(*keys)
-        if not self.is_small:
-            changed = broadcast_if_small(changed)
         kept = match_keys(stored, changed, "left_anti")
         new = resolve(match_keys(stored, changed, "left_semi"), changes).select(*kept.columns)
-        if self.is_small:
-            return self._in_few_files(kept.union(new))
-        return kept.withColumn(_PART, self.partition).union(self._in_few_files(new))
+        return self._in_few_files(kept.union(new))
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows by partition. Spark joins small partitions and splits large ones."""

@@ -16,10 +16,20 @@ from casetrends.sources.case_files import (
     file_lines,
     scan_text,
     typed_lines,
+    unread_files,
 )
 from casetrends.sources.commits import CommitLog
-from casetrends.sources.tables import is_table, with_outcome
-from casetrends.streaming.runner import CATCH_UP, Pace, start, stream_reader, stream_table
+from casetrends.sources.inbox import CSV_NAMES, inbox_table, list_inbox
+from casetrends.sources.layered import LayeredTable
+from casetrends.sources.tables import is_table, read_paths, with_outcome
+from casetrends.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    start,
+    stream_id,
+    stream_reader,
+    stream_table,
+)
 
 _STORED_SCHEMA = f"{PARSED_SCHEMA}, active bigint, ship struct<{TYPED_SCHEMA}>"
 
@@ -41,37 +51,60 @@ def stream_case_files(
 ) -> StreamingQuery:
     """Watch a folder of CSV files, or an archive table (``*.parquet``), for new deliveries.
 
-    A micro-batch is parsed once and becomes one commit, in which cleaned rows, ship rows and
-    rejected lines each have a folder. A replay of a committed batch is skipped.
+    A micro-batch is parsed once and committed together with the ids of the stream and the batch, so
+    a replay is skipped, and a checkpoint that does not belong to the output is an error. The files
+    of a folder that are not read are listed at the start and with every batch.
     """
+    table, listed = _lines_table(spark, output_dir), None
     if is_table(source):
         arrivals, to_lines = stream_table(spark, source, "case_files", pace), archive_lines
     else:
-        arrivals, to_lines = scan_text(stream_reader(spark, pace), source), file_lines
-    log = _batches(spark, output_dir)
+        reader = stream_reader(spark, pace).option("pathGlobFilter", CSV_NAMES)
+        arrivals, to_lines = scan_text(reader, source), file_lines
+
+    def list_unread() -> None:
+        nonlocal listed
+        if is_table(source):
+            return
+        unread = [(file, reason) for file, reason in list_inbox(spark, source) if reason]
+        if unread != listed:
+            with _unread_log(spark, output_dir).write() as path:
+                typed_lines(unread_files(inbox_table(spark, unread))).write.parquet(path)
+            listed = unread
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < log.count():
+        last, own = table.note(), {"stream": stream_id(spark, table.path), "batch": batch_id}
+        if last == own:
             return
-        with log.write() as path:
-            routed = _route(typed_lines(to_lines(batch)), rules)
-            routed.write.partitionBy("outcome").parquet(path)
+        if last != (own | {"batch": batch_id - 1} if batch_id else None):
+            raise RuntimeError(f"The checkpoint is at {own}, but {table.path} ends with {last}")
+        list_unread()
+        table.append(_route(typed_lines(to_lines(batch)), rules), own)
 
-    return start(arrivals, append, log.path, pace)
+    list_unread()
+    return start(arrivals, append, table.path, pace)
 
 
 def read_streamed(spark: SparkSession, output_dir: str) -> Streamed:
     """What :func:`stream_case_files` has committed so far."""
-    stored = _batches(spark, output_dir).read_all(_STORED_SCHEMA)
+    stored = _lines_table(spark, output_dir).read()
+    listing = _unread_log(spark, output_dir).latest()
+    unread = read_paths(spark, [listing] if listing else [], PARSED_SCHEMA)
     return Streamed(
         cases=with_outcome(stored, "accepted", [*ACCEPTED_COLUMNS, "active"]),
         ships=with_outcome(stored, "ship", ["file_id", "line_no", "ship.*"]),
-        rejected=with_outcome(stored, "rejected", REJECTED_COLUMNS),
+        rejected=with_outcome(stored, "rejected", REJECTED_COLUMNS).union(
+            unread.select(*REJECTED_COLUMNS)
+        ),
     )
 
 
-def _batches(spark: SparkSession, output_dir: str) -> CommitLog:
-    return CommitLog(spark, f"{output_dir}/lines")
+def _lines_table(spark: SparkSession, output_dir: str) -> LayeredTable:
+    return LayeredTable(spark, f"{output_dir}/lines", _STORED_SCHEMA, partition=F.col("outcome"))
+
+
+def _unread_log(spark: SparkSession, output_dir: str) -> CommitLog:
+    return CommitLog(spark, f"{output_dir}/unread_files")
 
 
 def _route(lines: DataFrame, rules: CleaningRules) -> DataFrame:

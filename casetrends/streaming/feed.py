@@ -1,26 +1,26 @@
 """Streams over the update feed.
 
 What these jobs must remember grows with the feed and may never expire, so they keep it in
-partitioned tables instead of in executor memory.
+tables instead of in executor memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casetrends.functions.dates import date_literal, hour_start
+from casetrends.functions.dates import hour_start
 from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules
 from casetrends.operators.dating import with_date
-from casetrends.operators.snapshots import distinct_dates
 from casetrends.operators.updates import ISSUE_ORDER, usable_updates, winning_updates
 from casetrends.schema import COUNTERS, LOCATION
+from casetrends.sources.layered import LayeredTable
+from casetrends.sources.tables import read_paths
 from casetrends.sources.versioned import VersionedTable
 from casetrends.streaming.runner import CATCH_UP, Pace, start, stream_table
+from casetrends.workspace import materialize
 
-LOCATION_BUCKETS = 16
 
-
-def latest_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+def latest_table(spark: SparkSession, output_dir: str) -> LayeredTable:
     """The table kept by :func:`stream_location_latest`: one row per location.
 
     ``last_days`` holds the winning updates of its two greatest dates. No earlier date can matter
@@ -32,8 +32,11 @@ def latest_table(spark: SparkSession, output_dir: str) -> VersionedTable:
         "previous_date date, new_cases bigint, "
         f"last_days array<struct<date date, {counts}, issued_at timestamp_ntz, update_id bigint>>"
     )
-    bucket = F.pmod(F.xxhash64(*LOCATION), F.lit(LOCATION_BUCKETS))
-    return VersionedTable(spark, f"{output_dir}/locations", schema, bucket)
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        return _newest_days(rows.select(*LOCATION, F.inline("last_days")))
+
+    return LayeredTable(spark, f"{output_dir}/locations", schema, LOCATION, resolve)
 
 
 def stream_location_latest(
@@ -46,19 +49,14 @@ def stream_location_latest(
     """Keep each location's newest totals and daily change current from the updates at ``feed``."""
     updates = usable_updates(stream_table(spark, feed, "case_updates", pace), rules)
     table = latest_table(spark, output_dir)
-
-    def sink(batch: DataFrame, _: int) -> None:
-        table.upsert(winning_updates(batch), LOCATION, _newest_days)
-
-    return start(updates, sink, table.path, pace)
+    return start(updates, lambda batch, _: table.append(_newest_days(batch)), table.path, pace)
 
 
-def _newest_days(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    candidates = stored.select(*LOCATION, F.inline("last_days")).unionByName(updates)
+def _newest_days(updates: DataFrame) -> DataFrame:
     # There is one winner per date, so a location's list is no longer than the calendar.
     days = F.sort_array(F.collect_list(F.struct("date", *COUNTERS, *ISSUE_ORDER)), asc=False)
     return (
-        winning_updates(candidates)
+        winning_updates(updates)
         .groupBy(*LOCATION)
         .agg(F.slice(days, 1, 2).alias("last_days"))
         .withColumns({"newest": F.get("last_days", 0), "previous": F.get("last_days", 1)})
@@ -79,7 +77,7 @@ def hourly_table(spark: SparkSession, output_dir: str) -> VersionedTable:
         "n_backdated bigint"
     )
     day = F.col("hour_start").cast("date")
-    return VersionedTable(spark, f"{output_dir}/hours", schema, day, is_small=True)
+    return VersionedTable(spark, f"{output_dir}/hours", schema, day)
 
 
 def stream_update_windows(
@@ -87,9 +85,9 @@ def stream_update_windows(
 ) -> StreamingQuery:
     """Count the distinct, undated and backdated updates per hour of issue and raw country name.
 
-    Each batch is appended to a log of seen updates, and the hours that it touches are counted
-    again from that log. A redelivered update has the same issue time, so however late it comes,
-    it meets its original there and counts once. The same goes for a replayed batch.
+    Each batch is appended to a log of seen updates with a folder per hour, and only the folders
+    that it touches are counted again. A redelivered update has the same issue time, so however
+    late it comes, it meets its original there and counts once. The same goes for a replayed batch.
     """
     lag = F.datediff(F.col("issued_at").cast("date"), "date")
     updates = with_date(stream_table(spark, feed, "case_updates", pace)).select(
@@ -98,20 +96,19 @@ def stream_update_windows(
         "country",
         F.col("date").isNull().alias("is_undated"),
         (lag > backdated_days).alias("is_backdated"),
-        F.col("issued_at").cast("date").alias("issue_day"),
+        F.expr("unix_date(date(issued_at)) * 24 + hour(issued_at) AS hour"),
     )
     table = hourly_table(spark, output_dir)
     log_path = f"{output_dir}/seen_updates"
 
     def count_hours(batch: DataFrame, _: int) -> None:
-        batch.distinct().write.partitionBy("issue_day").parquet(log_path, mode="append")
-        days = [date_literal(day) for day in distinct_dates(batch, "issue_day")]
+        arrived = materialize(batch.distinct().hint("rebalance", "hour"))
+        arrived.write.partitionBy("hour").parquet(log_path, mode="append")
         # The hours are bounded by the calendar, at 24 for each day of issue.
-        hours = F.broadcast(batch.select("hour_start").distinct())
-        log = spark.read.schema(batch.schema).parquet(log_path)
-        seen = log.where(F.col("issue_day").isin(days))
+        hours = arrived.agg(F.collect_set("hour")).first()[0]
+        folders = [f"{log_path}/hour={hour}" for hour in hours]
         counts = (
-            seen.join(hours, "hour_start", "left_semi")
+            read_paths(spark, folders, batch.drop("hour").schema.toDDL())
             .distinct()
             .groupBy("hour_start", "country")
             .agg(

@@ -1,13 +1,14 @@
 """Opening file streams and starting them against a sink."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from casetrends.schema import TABLE_SCHEMAS
+from casetrends.sources.commits import CommitLog
 from casetrends.sources.folders import Folder
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -45,7 +46,13 @@ def stream_table(spark: SparkSession, path: str, name: str, pace: Pace) -> DataF
 def start(
     stream: DataFrame, sink: Callable[[DataFrame, int], None], output_dir: str, pace: Pace
 ) -> StreamingQuery:
-    """Hand each micro-batch's new or changed rows to ``sink``, resuming after the last run."""
+    """Hand each micro-batch's new or changed rows to ``sink``, resuming after the last run.
+
+    Output whose checkpoint is lost is refused, because nobody can tell which input it holds.
+    """
+    spark = stream.sparkSession
+    if CommitLog(spark, output_dir).count() and stream_id(spark, output_dir) is None:
+        raise RuntimeError(f"The checkpoint of {output_dir} is lost; restore it or start afresh")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
@@ -56,16 +63,23 @@ def start(
     )
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams started inside the block ``count`` state stores.
+def stream_id(spark: SparkSession, output_dir: str) -> str | None:
+    """The id that a stream keeps through all its restarts, if it has a checkpoint."""
+    checkpoint = Folder(spark, f"{output_dir}/_checkpoint")
+    if not checkpoint.names("metadata"):
+        return None
+    return json.loads(checkpoint.read_text("metadata"))["id"]
+
+
+def with_state_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A copy of the session whose streams keep ``count`` state stores.
 
-    A stream copies the session's shuffle partitions when it starts and commits one store for each
-    in every micro-batch. A cluster's thousands would swamp a state of countries times days.
+    A stream commits one store for each shuffle partition in every micro-batch. A cluster's
+    thousands would swamp a state of countries times days.
     """
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(_SHUFFLE_PARTITIONS, count)
+    return session

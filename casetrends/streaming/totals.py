@@ -14,7 +14,7 @@ from casetrends.operators.population import with_population
 from casetrends.operators.series import sum_by, with_ratios, with_reported_changes
 from casetrends.schema import COUNTERS, COUNTRY
 from casetrends.sources.versioned import VersionedTable, match_keys
-from casetrends.streaming.runner import CATCH_UP, Pace, start, state_partitions, stream_table
+from casetrends.streaming.runner import CATCH_UP, Pace, start, stream_table, with_state_partitions
 
 WORLD_STATE_PARTITIONS = 2
 COUNTRY_STATE_PARTITIONS = 8
@@ -27,7 +27,7 @@ def world_table(spark: SparkSession, output_dir: str) -> VersionedTable:
         "date date, n_rows bigint, confirmed bigint, deaths bigint, recovered bigint, "
         "active bigint, deaths_per_100_cases double"
     )
-    return VersionedTable(spark, f"{output_dir}/world", schema, F.year("date"), is_small=True)
+    return VersionedTable(spark, f"{output_dir}/world", schema, F.year("date"))
 
 
 def stream_world_totals(
@@ -38,11 +38,11 @@ def stream_world_totals(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep the world's daily totals current from the case reports arriving at ``reports``."""
-    cases = _dated_cases(spark, reports, pace, rules).withColumn("n_rows", F.lit(1))
+    session = with_state_partitions(spark, WORLD_STATE_PARTITIONS)
+    cases = _dated_cases(session, reports, pace, rules).withColumn("n_rows", F.lit(1))
     totals = with_ratios(sum_by(cases, ["date"], ["n_rows", *COUNTERS]), ["deaths_per_100_cases"])
     table = world_table(spark, output_dir)
-    with state_partitions(spark, WORLD_STATE_PARTITIONS):
-        return start(totals, lambda changed, _: table.upsert(changed, ["date"]), table.path, pace)
+    return start(totals, lambda changed, _: table.upsert(changed, ["date"]), table.path, pace)
 
 
 def country_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -52,7 +52,7 @@ def country_table(spark: SparkSession, output_dir: str) -> VersionedTable:
         "new_deaths bigint, population bigint, cases_per_million double"
     )
     bucket = F.pmod(F.xxhash64("country"), F.lit(COUNTRY_BUCKETS))
-    return VersionedTable(spark, f"{output_dir}/countries", schema, bucket, is_small=True)
+    return VersionedTable(spark, f"{output_dir}/countries", schema, bucket)
 
 
 def stream_country_daily(
@@ -69,7 +69,8 @@ def stream_country_daily(
     changes of the affected countries anew from their stored totals.
     """
     keys, measures = ["country", "date"], ["confirmed", "deaths"]
-    cases = _dated_cases(spark, reports, pace, rules).where("country IS NOT NULL")
+    session = with_state_partitions(spark, COUNTRY_STATE_PARTITIONS)
+    cases = _dated_cases(session, reports, pace, rules).where("country IS NOT NULL")
     table = country_table(spark, output_dir)
 
     def refreshed(stored: DataFrame, changed: DataFrame) -> DataFrame:
@@ -80,8 +81,7 @@ def stream_country_daily(
     def sink(changed: DataFrame, _: int) -> None:
         table.upsert(changed, COUNTRY, refreshed)
 
-    with state_partitions(spark, COUNTRY_STATE_PARTITIONS):
-        return start(sum_by(cases, keys, measures), sink, table.path, pace)
+    return start(sum_by(cases, keys, measures), sink, table.path, pace)
 
 
 def _dated_cases(spark: SparkSession, reports: str, pace: Pace, rules: CleaningRules) -> DataFrame:

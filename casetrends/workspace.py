@@ -37,6 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_scan_order(scan: DataFrame) -> DataFrame:
+    """Add ``row``, which counts up along each split of a file scan and is the same in every job.
+
+    Spark cuts files by the number of cores it has, which can change between two jobs. Going through
+    the scan's JVM-side RDD fixes the cuts. Nothing is stored: each job reads the files again.
+    """
+    spark, plan = scan.sparkSession, scan._jdf
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), spark)
+    return fixed.withColumn("row", F.monotonically_increasing_id())
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a stored or materialized join side, and mark it for broadcast only if it fits.
 

@@ -1,8 +1,10 @@
 """Reading and writing CSV files, JSON records and committed tables."""
 
+import bz2
 import gzip
 import json
 import math
+import zlib
 from pathlib import Path
 
 import pytest
@@ -11,11 +13,14 @@ from pyspark.sql import functions as F
 
 from casetrends.jobs.exports import export_json
 from casetrends.jobs.ingest import ingest_case_files, ingest_payloads, ingest_population
-from casetrends.plans.deliveries import location_report_json
+from casetrends.plans import deliveries
 from casetrends.sources.case_files import narrow_line_numbers, read_lines, typed_lines
 from casetrends.sources.commits import CommitLog, current_output
+from casetrends.sources.folders import Folder
+from casetrends.sources.layered import LAYERS_PER_MERGE, LayeredTable
 from casetrends.sources.tables import literal_table, read_table, write_table
 from casetrends.sources.versioned import VersionedTable
+from casetrends.workspace import shared_folder
 from tests.odd_rows import HEADER
 from tests.support import (
     assert_same_table,
@@ -40,17 +45,42 @@ def test_a_folder_of_csv_files_reads_like_the_archive(spark, odd_dir, tmp_path):
     assert_same_table(narrow_line_numbers(numbered).select(*wanted.column_names), wanted)
 
 
-def test_which_files_count_as_deliveries(spark, tmp_path):
-    for name in ("a.csv", "B.CSV", "c.csv.part", "d.txt"):
-        (tmp_path / name).write_text(HEADER)
-    (tmp_path / "e.csv.gz").write_bytes(gzip.compress(HEADER.encode()))
-
-    def names_read(path: Path) -> list[str]:
-        lines = read_lines(spark, str(path)).where(F.col("text") == HEADER)
-        return sorted(Path(row.file_name).name for row in lines.collect())
-
-    assert names_read(tmp_path) == ["B.CSV", "a.csv", "e.csv.gz"]
-    assert names_read(tmp_path / "d.txt") == ["d.txt"]
+def test_every_file_is_read_or_listed_with_a_reason(spark, tmp_path):
+    text = f"{HEADER}\nA,Arden,0,0,1/2/21,1,1,1".encode()
+    read = dict.fromkeys(["a.csv", "B.CSV", "b.Csv", "sub/é [1]+{2}%41*.csv"], text) | {
+        "d.CSV.gz": gzip.compress(text),
+        "D.CSV.GZ": gzip.compress(text),
+        "e.csv.bz2": bz2.compress(text),
+        "g.csv.deflate": zlib.compress(text),
+    }
+    unread = dict.fromkeys(["c.csv.part", "d.txt"], "not_csv")
+    unread |= dict.fromkeys(["_f.csv", ".g.csv", "_temporary/h.csv"], "hidden_name")
+    inbox = tmp_path / "inbox"
+    for name in read | unread:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(read.get(name, text))
+
+    for _ in range(2):
+        accepted, rejected = ingest_case_files(spark, str(inbox), f"{tmp_path}/table")
+        assert accepted.count() == len(read)
+        listed = rejected.selectExpr("substring_index(file_name, 'inbox/', -1) AS name", "reason")
+        assert rows_of(listed) == sorted(unread.items())
+    assert read_lines(spark, f"{inbox}/d.txt").count() == 2
+
+
+def test_a_load_stores_no_raw_lines_and_the_next_opens_only_new_files(spark, tmp_path):
+    lines = [HEADER, *(f"{hash(str(n))},Arden,0,0,1/2/21,{n},0,0" for n in range(20_000))]
+    inbox, shared = tmp_path / "inbox", Folder(spark, shared_folder(spark))
+    inbox.mkdir()
+    (inbox / "first.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    size_before = shared.size()
+    ingest_case_files(spark, str(inbox), f"{tmp_path}/table")
+    assert shared.size() < size_before + 10_000
+
+    # Corrupted on purpose: opening this file again would fail.
+    (inbox / "first.csv.gz").write_text("not gzip")
+    (inbox / "second.csv").write_text("\n".join(lines[:2]))
+    assert ingest_case_files(spark, str(inbox), f"{tmp_path}/table").accepted.count() == 20_001
 
 
 def test_a_large_file_is_numbered_across_tasks(spark, tmp_path):
@@ -60,6 +90,7 @@ def test_a_large_file_is_numbered_across_tasks(spark, tmp_path):
 
     typed = typed_lines(read_lines(session, str(tmp_path))).where("outcome = 'accepted'")
     assert typed.select(F.spark_partition_id()).distinct().count() > 10
+    session.conf.set("spark.sql.files.maxPartitionBytes", "7000")
     found = rows_of(typed.select("line_no", "confirmed"))
     assert found == [(n, n) for n in range(2, 3000) if n % 7]
 
@@ -119,6 +150,34 @@ def test_unreadable_payloads_are_set_aside_but_empty_ones_are_not(spark, odd_dir
     ]
 
 
+@pytest.mark.parametrize(
+    "chart, field, decode",
+    [
+        ("area", "Count", deliveries.area_payload_decode),
+        ("bar", "Deaths", deliveries.bar_payload_decode),
+    ],
+)
+def test_trailing_members_reject_a_payload_and_odd_counts_only_their_column(
+    spark, tmp_path, chart, field, decode
+):
+    def array(*counts: str) -> str:
+        return f"""[{",".join(f'{{"Date":"2021-01-02","{field}":{count}}}' for count in counts)}]"""
+
+    # These payloads are damaged on purpose.
+    unreadable = [f'{array("1")},"x":1', f'{array("1")},"records":{array("2")}', f"{array('1')}]"]
+    unreadable += [f"{array('1')},[]", array("0" + "1" * 1200)]
+    odd_counts = ['{"a":1,"a":2}', '[{"a":1,"a":2},3]', "9" * 1200, "0." + "1" * 1200, '"_1"']
+    texts = [*unreadable, array("7", *odd_counts, "-8")]
+    rows = [(number, chart, text) for number, text in enumerate(texts)]
+    write_rows(tmp_path / "chart_payloads.parquet", "chart_payloads", rows)
+
+    found = [(row[0], str(row[2]), row[-1]) for row in rows_of(decode(spark, str(tmp_path)))]
+    assert found == [(5, "2021-01-02", count) for count in [7, *[None] * 5, -8]]
+    payloads = read_table(spark, str(tmp_path), "chart_payloads")
+    rejected = ingest_payloads(payloads, chart, f"{tmp_path}/table").rejected
+    assert rows_of(rejected) == [(number,) for number in range(5)]
+
+
 def test_json_export_is_an_exact_round_trip(spark, tmp_path):
     values = [('"\\\n\r\t\0', math.inf, 2**63 - 1), (" é ", -math.inf, None), ("", 0.1, 0)]
     rows = literal_table(spark, [*values, (None,) * 3], "name string, ratio double, n bigint")
@@ -126,7 +185,7 @@ def test_json_export_is_an_exact_round_trip(spark, tmp_path):
 
 
 def test_location_records_decode_to_the_whole_report(spark, data_dir):
-    found = location_report_json(spark, data_dir).toArrow()
+    found = deliveries.location_report_json(spark, data_dir).toArrow()
     report = expected("location_wise", data_dir)
     assert_same_table(found.drop_columns("record"), report.select(found.column_names[:-1]))
 
@@ -177,3 +236,22 @@ def test_a_failed_merge_leaves_the_table_as_it_was(table):
     with pytest.raises(PySparkException, match="stopped"):
         table.upsert(table.read(), ["week"], lambda old, _: old.withColumn("n", fails_on_one_row))
     assert rows_of(table.read()) == before
+
+
+def test_layers_stay_few_and_small_ones_never_rewrite_the_large(spark, tmp_path):
+    def greatest(rows):
+        return rows.groupBy("id").agg(F.max("n").alias("n"))
+
+    table = LayeredTable(spark, str(tmp_path), "id bigint, n int", ["id"], greatest)
+    table.append(spark.range(50_000).withColumn("n", F.lit(3)))
+    [base] = table.paths()
+    for n in range(10):
+        table.append(literal_table(spark, [(n, n), (None, 9 - n)], table.schema), {"batch": n})
+        assert table.paths()[0] == base and len(table.paths()) <= LAYERS_PER_MERGE
+
+    layered = table.read()
+    table.compact()
+    assert (len(table.paths()), table.note()) == (1, {"batch": 9})
+    for rows in (layered, table.read()):
+        assert rows_of(rows.where("n != 3")) == [(None, 9), *((n, n) for n in range(4, 10))]
+        assert rows.count() == 50_001

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the arrival order, the batching and the stops."""
 
+import datetime as dt
 import random
 from collections.abc import Callable
 from typing import NamedTuple
@@ -12,14 +13,17 @@ from casetrends.operators.cleaning import ship_rows
 from casetrends.plans.deliveries import case_files_ingest
 from casetrends.plans.inputs import population
 from casetrends.sources.case_files import narrow_line_numbers
+from casetrends.sources.commits import CommitLog
+from casetrends.sources.folders import Folder
 from casetrends.sources.tables import table_path
 from casetrends.streaming import case_files, feed, totals
-from casetrends.streaming.runner import Pace
+from casetrends.streaming.runner import Pace, with_state_partitions
 from tests.odd_rows import HEADER
 from tests.support import (
     assert_same_table,
     expected,
     rows_of,
+    session_with,
     stopped_after_commit,
     stopped_before_commit,
     table_rows,
@@ -95,6 +99,7 @@ def test_ships_and_broken_lines_go_to_side_outputs(spark, odd_dir, tmp_path):
 def test_a_running_stream_picks_up_csv_files_by_their_own_headers(spark, tmp_path):
     inbox, output = tmp_path / "inbox", f"{tmp_path}/output"
     inbox.mkdir()
+    (inbox / "_hidden.csv").write_text(HEADER)
     deliveries = [
         f"{HEADER}\nNorth,Arden,0,0,1/2/21,9,1,2",
         "Recovered,Deaths,Confirmed,Date,Country/Region,Province/State\n\n,3,8,1/3/21,Belmar,",
@@ -103,10 +108,72 @@ def test_a_running_stream_picks_up_csv_files_by_their_own_headers(spark, tmp_pat
     try:
         for number, text in enumerate(deliveries):
             (tmp_path / "upload").write_text(text)
-            (tmp_path / "upload").rename(inbox / f"{number}.csv")
+            (tmp_path / "upload").rename(inbox / f"{number}.Csv")
             query.processAllAvailable()
     finally:
         query.stop()
 
     found = case_files.read_streamed(spark, output).cases.drop("file_id", "date")
     assert rows_of(found) == [(2, "North", "Arden", 9, 1, 2, 6), (3, "", "Belmar", 8, 3, 0, 0)]
+    rejected = case_files.read_streamed(spark, output).rejected
+    assert rows_of(rejected.select("line_no", "reason")) == [(None, "hidden_name")]
+
+
+def test_output_that_its_checkpoint_does_not_account_for_is_an_error(spark, odd_dir, tmp_path):
+    source, output = tmp_path / "arrivals.parquet", tmp_path / "output"
+    metadata = output / "lines" / "_checkpoint" / "metadata"
+
+    def run_after(number: int) -> None:
+        write_rows(source / f"{number}.parquet", "case_files", [(number, "a.csv", HEADER)])
+        case_files.stream_case_files(spark, str(source), str(output)).awaitTermination()
+
+    run_after(0)
+    # The checkpoint is damaged on purpose: first it is another stream's, and then it is gone.
+    metadata.with_name(".metadata.crc").unlink()
+    metadata.write_text('{"id":"00000000-0000-0000-0000-000000000000"}')
+    with pytest.raises(Exception, match="The checkpoint is at"):
+        run_after(1)
+    metadata.unlink()
+    with pytest.raises(RuntimeError, match="is lost"):
+        run_after(2)
+
+
+def test_a_batch_of_updates_opens_no_earlier_hour(spark, tmp_path):
+    source, output = tmp_path / "arrivals.parquet", tmp_path / "output"
+    for hour in range(2):
+        update = (hour, dt.datetime(2021, 1, 2, hour), None, "Arden", "1/2/21", 1, 1, 1.0)
+        write_rows(source / f"{hour}.parquet", "case_updates", [update])
+        feed.stream_update_windows(spark, str(source), str(output)).awaitTermination()
+        # Corrupted on purpose: reading these files again would fail.
+        for logged in (output / "seen_updates").rglob("*.parquet"):
+            logged.write_text("not Parquet")
+    assert rows_of(feed.hourly_table(spark, str(output)).read().select("n_updates")) == [(1,), (1,)]
+
+
+def test_a_commit_lists_no_more_after_many_earlier_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("casetrends.sources.commits.MARKERS_PER_FOLDER", 10)
+    log, names, listed = CommitLog(spark, str(tmp_path)), Folder.names, []
+
+    def counted(folder: Folder, pattern: str) -> list[str]:
+        listed.append(names(folder, pattern))
+        return listed[-1]
+
+    monkeypatch.setattr(Folder, "names", counted)
+    written = []
+    for _ in range(60):
+        with log.write() as path:
+            written.append(path)
+    assert max(map(len, listed)) <= 15
+    assert (log.folders(), log.latest(), log.count()) == (written, written[-1], 60)
+
+
+def test_a_stream_starts_in_a_session_of_its_own(spark, odd_dir, tmp_path, monkeypatch):
+    session = session_with(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"})
+    monkeypatch.setattr(session.conf, "set", pytest.fail)
+    own = with_state_partitions(session, 3).conf
+    assert own.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+
+    source = table_path(odd_dir, "case_reports")
+    totals.stream_world_totals(session, source, str(tmp_path)).awaitTermination()
+    stores = (tmp_path / "world" / "_checkpoint" / "state" / "0").glob("[0-9]*")
+    assert len(list(stores)) == totals.WORLD_STATE_PARTITIONS
