@@ -5,18 +5,25 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from casetrends.jobs import analysis, corrections, exports, ingest
 from casetrends.plans import inputs
-from casetrends.plans.catalog import named_queries, sql_over_views
+from casetrends.plans.catalog import Report, named_queries, run_report
 from casetrends.session import build_session
 from casetrends.sources.commits import current_output
+from casetrends.sources.sorted_csv import CSV_OPTIONS
 from casetrends.sources.tables import read_table_at
 from casetrends.streaming import case_files, feed, totals
 from casetrends.streaming.runner import Pace
 
 SHOWN_ROWS = 25
+# Unless told otherwise, a named query is ordered by those of these columns that it has.
+USUAL_ORDER = (
+    *("board", "chart", "panel", "metric", "grain", "payload_id", "file_id", "line_no"),
+    *("vintage", "date", "week_start", "period_start", "hour_start", "level", "position", "rank"),
+    *("country", "province"),
+)
 
 _STREAMS = {
     "case-files": case_files.stream_case_files,
@@ -49,13 +56,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query over a data folder."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    """Run a named query over a data folder, case files or their ingested table."""
+    report = run_report(spark, args.data, args.name, args.population)
+    usual = [name for name in USUAL_ORDER if name in report.rows.columns] or report.rows.columns[:1]
+    _deliver(report, ", ".join(usual) if args.order_by is None else args.order_by, args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL statement in which named queries serve as views."""
-    _deliver(sql_over_views(spark, args.data, args.views, args.statement), args)
+    _deliver(run_report(spark, args.data, args.statement, args.population), args.order_by, args)
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,10 +82,17 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(current_output(spark, args.output))
 
 
+def _hand_off(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the daily world totals as one JSON array per chart."""
+    data, _ = inputs.open_input(spark, args.data)
+    exports.hand_off_charts(inputs.counted_reports(spark, data), args.output)
+    print(current_output(spark, args.output))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the case files that a table does not hold yet."""
     accepted, rejected = ingest.ingest_case_files(spark, args.case_files, args.output)
-    print(f"The table holds {accepted.count()} rows; {rejected.count()} lines are set aside")
+    print(f"The table holds {accepted.count()} rows and {rejected.count()} rejected lines or files")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,6 +104,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     corrections.apply_feed(updates, args.output).groupBy("change").count().show()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the merged updates into the stored case table, which makes it faster to read."""
+    corrections.case_table(spark, args.output).compact()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from arriving files."""
     lookups = [inputs.population(spark, args.data)] if args.name == "country-daily" else []
@@ -95,11 +116,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _STREAMS[args.name](spark, args.source, *lookups, args.output, pace).awaitTermination()
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(report: Report, order: str | None, args: argparse.Namespace) -> None:
+    rows, rejected = report
+    if order:
+        rows = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order}", rows=rows)
     if args.output:
-        result.write.format(args.format).option("header", True).save(args.output)
+        options = CSV_OPTIONS if args.format == "csv" else {}
+        rows.write.format(args.format).options(**options).save(args.output)
     else:
-        result.show(SHOWN_ROWS, truncate=False)
+        rows.show(SHOWN_ROWS, truncate=False)
+
+    if args.rejected:
+        rejected.write.options(**CSV_OPTIONS).csv(args.rejected)
+    elif n_rejected := rejected.count():
+        print(f"{n_rejected} lines or files were set aside; --rejected writes them all")
+        rejected.orderBy("line_no", "file_name").drop("file_id").show(SHOWN_ROWS, truncate=False)
 
 
 def _summary(function: Callable) -> str:
@@ -121,12 +152,17 @@ def _parser() -> argparse.ArgumentParser:
         needs(command, *locations)
         return command
 
-    query = add("query", _query, "--data")
+    query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    sql = add("sql", _sql, "--data")
+    sql = add("sql", _sql)
     sql.add_argument("statement")
-    sql.add_argument("--views", nargs="+", required=True, choices=named_queries(), metavar="NAME")
+    for command in (query, sql, add("hand-off", _hand_off, "--output")):
+        sources = "data folder, CSV file or folder, or the output of ingest"
+        command.add_argument("--data", "--case-files", required=True, help=sources)
     for command in (query, sql):
+        command.add_argument("--population", help=_LOCATIONS["--population"])
+        command.add_argument("--order-by", help='such as "date, confirmed DESC"; "" for no order')
+        command.add_argument("--rejected", help="new folder for the lines and files set aside")
         command.add_argument("--output", help="new folder for all rows; else the first are shown")
         command.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
 
@@ -136,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, "--case-files", "--output")
     add("ingest", _ingest, "--case-files", "--output")
     add("merge", _merge, "--data", "--updates", "--output")
+    add("compact", _compact, "--output")
 
     streams = add("stream", _stream).add_subparsers(dest="name", required=True)
     for name, job in _STREAMS.items():

@@ -1,14 +1,19 @@
 """Publishing reports for other tools. Each export is read back, and returned as it was read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrends.operators.reshaping import unpivot_measures
 from casetrends.reports import charts, world
 from casetrends.sources.case_files import parse_lines, read_lines
 from casetrends.sources.commits import CommitLog
+from casetrends.sources.inbox import inbox_table, list_inbox
 from casetrends.sources.json_records import read_json_records, write_json_records
-from casetrends.sources.tables import write_table
+from casetrends.sources.payloads import decode_payloads, encode_payload
+from casetrends.sources.sorted_csv import read_in_stored_order, write_sorted_csv
+from casetrends.sources.tables import is_table, write_table
 from casetrends.workspace import materialize
 
 
@@ -22,7 +27,7 @@ def export_world_totals(spark: SparkSession, case_files: str, output_dir: str) -
     """From case files to the JSON for the area chart and the bar charts, ships included.
 
     The two outputs, ``area`` and ``bar``, replace those of the previous run together. The result
-    has one row per chart, date and measure.
+    has one row per chart, date and measure. A folder's ``unread_files`` are listed beside them.
     """
     # Headers and rejected lines have no date, so they drop out with the undated rows.
     totals = materialize(world.raw_world_totals(parse_lines(read_lines(spark, case_files))))
@@ -30,6 +35,10 @@ def export_world_totals(spark: SparkSession, case_files: str, output_dir: str) -
     bar = totals.select("date", "confirmed", "deaths").toDF("Date", "Confirmed", "Deaths")
     with CommitLog(spark, output_dir).write() as path:
         area, bar = _through_json(area, f"{path}/area"), _through_json(bar, f"{path}/bar")
+        if not is_table(case_files):
+            unread = inbox_table(spark, list_inbox(spark, case_files)).where("unread IS NOT NULL")
+            listed = unread.selectExpr("path", "unread AS reason")
+            write_json_records(listed, f"{path}/unread_files")
 
     bar = unpivot_measures(bar, ["Date"], ["Confirmed", "Deaths"])
     return (
@@ -39,6 +48,40 @@ def export_world_totals(spark: SparkSession, case_files: str, output_dir: str) -
     )
 
 
+def hand_off_charts(typed: DataFrame, output_dir: str) -> DataFrame:
+    """Publish the daily world totals, ships included, as one JSON array per chart.
+
+    The stored ``payloads`` are decoded as the chart step does, into the tables ``area`` and
+    ``bar``. The result has each chart's text, and the count, dates and total of what it decodes to.
+    """
+    totals = materialize(world.raw_world_totals(typed))
+    statuses = F.array_position(F.lit(["Recovered", "Deaths", "Active"]), F.col("case_type"))
+    area = encode_payload(charts.status_over_time(totals), "area", ["date", statuses])
+    payloads = area.union(encode_payload(totals, "bar", ["date"]))
+
+    def decoded(chart: str, control: str) -> DataFrame:
+        records = decode_payloads(stored, chart).where("outcome = 'accepted'").drop("outcome")
+        return write_table(records, f"{path}/{chart}").select(
+            F.lit(chart).alias("chart"),
+            F.count("*").alias("n_records"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.zeroifnull(F.sum(control)).alias("control_total"),
+        )
+
+    with CommitLog(typed.sparkSession, output_dir).write() as path:
+        stored = write_table(payloads, f"{path}/payloads")
+        checks = decoded("area", "case_count").union(decoded("bar", "confirmed"))
+    return stored.select("chart", "json_text").join(checks, "chart")
+
+
+def export_sorted(rows: DataFrame, order: Sequence[Column | str], output_dir: str) -> DataFrame:
+    """Publish any report as sorted CSV files; return its records with their stored positions."""
+    with CommitLog(rows.sparkSession, output_dir).write() as path:
+        write_sorted_csv(rows, order, path)
+    return read_in_stored_order(rows.sparkSession, path, rows.schema)
+
+
 def export_heatmap(country_daily: DataFrame, output_dir: str) -> DataFrame:
     """Publish active cases by country and date in ``long`` and ``wide`` form; return the long."""
     with CommitLog(country_daily.sparkSession, output_dir).write() as path:

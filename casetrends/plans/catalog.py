@@ -1,49 +1,63 @@
-"""Looking up the named queries and their SQL statements."""
+"""Looking up and running the named queries, and their SQL statements."""
 
 import inspect
 import re
 from collections.abc import Callable, Iterable
+from importlib import import_module
 from importlib.resources import files
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetrends.plans import (
-    cases,
-    charts,
-    countries,
-    deliveries,
-    leaderboards,
-    locations,
-    models,
-    quality,
-    streams,
-    updates,
-    world,
-)
+from casetrends.plans.inputs import open_input
+from casetrends.sources.tables import Data
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Data], DataFrame]
 
 _MODULES = (
-    cases,
-    deliveries,
-    world,
-    countries,
-    leaderboards,
-    charts,
-    locations,
-    quality,
-    updates,
-    streams,
-    models,
+    "cases",
+    "deliveries",
+    "world",
+    "countries",
+    "leaderboards",
+    "charts",
+    "locations",
+    "quality",
+    "updates",
+    "streams",
+    "models",
 )
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+class Report(NamedTuple):
+    """A report's rows, and the lines and files that were set aside on the way to it."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def run_report(
+    spark: SparkSession, source: str, report: str, population: str | None = None
+) -> Report:
+    """Run a named query, or a SQL text in which named queries serve as views.
+
+    ``source`` is a data folder, case files, or the table ingested from them. Beside the latter two,
+    ``population`` names the list that the reports per inhabitant need.
+    """
+    data, rejected = open_input(spark, source, population)
+    queries = named_queries()
+    if report in queries:
+        return Report(queries[report](spark, data), rejected)
+    views = queries.keys() & re.findall(r"\w+", report.lower())
+    return Report(sql_over_views(spark, data, views, report), rejected)
+
+
 def named_queries() -> dict[str, Query]:
     """Every query by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in (import_module(f"{__package__}.{name}") for name in _MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -52,7 +66,7 @@ def named_queries() -> dict[str, Query]:
 
 
 def sql_over_views(
-    spark: SparkSession, data_dir: str, views: Iterable[str], statement: str
+    spark: SparkSession, data_dir: Data, views: Iterable[str], statement: str
 ) -> DataFrame:
     """Register the queries named in ``views`` as temporary views and run Spark SQL over them."""
     queries = named_queries()

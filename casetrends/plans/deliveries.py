@@ -1,9 +1,12 @@
 """Queries that read delivered files and payloads, or publish files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetrends.jobs import analysis, exports, ingest
-from casetrends.plans.locations import location_wise
+from casetrends.plans.catalog import run_report
+from casetrends.plans.inputs import counted_reports
+from casetrends.plans.locations import location_daily, location_wise
 from casetrends.plans.world import raw_status_over_time
 from casetrends.reports import deliveries
 from casetrends.schema import LOCATION
@@ -12,6 +15,25 @@ from casetrends.sources.case_files import narrow_line_numbers
 from casetrends.sources.tables import read_table, table_path
 from casetrends.workspace import scratch_folder
 
+LOCATION_OVERVIEW = """
+    WITH series AS (
+        SELECT country, province, count(*) AS n_days, sum(new_cases) AS total_new_cases,
+               max(date) AS last_date, max_by(confirmed, date) AS confirmed,
+               max_by(deaths, date) AS deaths
+        FROM location_daily GROUP BY ALL
+    ),
+    repeats AS (SELECT country, province, count(*) AS n FROM repeated_report_keys GROUP BY ALL),
+    revisions AS (SELECT country, province, count(*) AS n FROM downward_revisions GROUP BY ALL),
+    gaps AS (SELECT country, province, sum(days) AS n FROM reporting_gaps GROUP BY ALL)
+    SELECT series.*, zeroifnull(repeats.n) AS n_repeated_days,
+           zeroifnull(revisions.n) AS n_revisions, zeroifnull(gaps.n) AS missing_days, growth_rate
+    FROM series
+    LEFT JOIN repeats USING (country, province)
+    LEFT JOIN revisions USING (country, province)
+    LEFT JOIN gaps USING (country, province)
+    LEFT JOIN growth_rate_fit USING (country, province)
+"""
+
 
 def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on the case files and return the manifest of what it wrote."""
@@ -42,6 +64,17 @@ def case_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.case_files_audit(read_table(spark, data_dir, "case_files"))
 
 
+def case_files_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight from the case files: each province's series, audits and growth in one overview."""
+    return run_report(spark, table_path(data_dir, "case_files"), LOCATION_OVERVIEW).rows
+
+
+def chart_payload_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the daily world totals as one JSON array per chart, and decode each again."""
+    output = scratch_folder(spark, "charts")
+    return exports.hand_off_charts(counted_reports(spark, data_dir), output)
+
+
 def area_payload_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the area chart's JSON payloads as a typed table."""
     return _decoded(spark, data_dir, "area")
@@ -66,6 +99,13 @@ def location_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sorted_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all province series as CSV files by date, largest first, and read them back."""
+    order = ["date", F.desc("confirmed"), *LOCATION]
+    output = scratch_folder(spark, "sorted-series")
+    return exports.export_sorted(location_daily(spark, data_dir), order, output)
+
+
 def _decoded(spark: SparkSession, data_dir: str, chart: str) -> DataFrame:
     payloads = read_table(spark, data_dir, "chart_payloads")
     return ingest.ingest_payloads(payloads, chart, scratch_folder(spark, chart)).accepted

@@ -2,11 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetrends.jobs.ingest import convert_case_files, read_ingested
 from casetrends.operators.cleaning import clean, with_whole_counts
 from casetrends.operators.population import population_lookup
 from casetrends.reports.countries import country_totals
 from casetrends.reports.locations import location_totals
-from casetrends.sources.tables import read_table
+from casetrends.schema import TABLE_SCHEMAS, TYPED_COLUMNS
+from casetrends.sources.case_files import PARSED_SCHEMA, REJECTED_COLUMNS
+from casetrends.sources.commits import CommitLog
+from casetrends.sources.defaults import default_epidemics, default_overrides
+from casetrends.sources.folders import Folder
+from casetrends.sources.population import read_population
+from casetrends.sources.tables import Data, literal_table, read_table
+from casetrends.workspace import scratch_folder
+
+
+def open_input(
+    spark: SparkSession, source: str, population: str | None = None
+) -> tuple[Data, DataFrame]:
+    """The tables that queries read from ``source``, and the lines and files set aside there.
+
+    A folder with one of the input tables is a data folder, and one with commits is an ingested
+    table. Anything else is taken for case files, which are parsed once into the shared folder.
+    """
+    held = {name.removesuffix(".parquet") for name in Folder(spark, source).names("*.parquet")}
+    if held & TABLE_SCHEMAS.keys():
+        return source, literal_table(spark, [], PARSED_SCHEMA).select(*REJECTED_COLUMNS)
+    if CommitLog(spark, source).count():
+        accepted, rejected = read_ingested(spark, source)
+    else:
+        accepted, rejected = convert_case_files(spark, source, scratch_folder(spark, "case-lines"))
+
+    tables = {
+        "case_reports": accepted.select(*TYPED_COLUMNS),
+        "population_overrides": default_overrides(spark),
+        "past_epidemics": default_epidemics(spark),
+    }
+    if population:
+        tables["country_population"] = read_population(spark, population)
+    return tables, rejected
 
 
 def counted_reports(spark: SparkSession, data_dir: str) -> DataFrame:

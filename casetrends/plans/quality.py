@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetrends.jobs.curation import publish_curated
 from casetrends.plans.inputs import cleaned_reports, counted_reports, country_sums, location_sums
 from casetrends.plans.locations import location_daily
 from casetrends.reports import population_audit, quality
 from casetrends.sources.tables import read_table
+from casetrends.workspace import scratch_folder
 
 
 def case_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,11 @@ def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.location_name_variants(cleaned_reports(spark, data_dir))
 
 
+def curated_case_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports with split spellings joined, repeats resolved and unknown counts carried on."""
+    return publish_curated(counted_reports(spark, data_dir), scratch_folder(spark, "curated"))
+
+
 def downward_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fall of a province's running total."""
     return quality.downward_revisions(location_sums(spark, data_dir))

@@ -3,10 +3,11 @@
 import pytest
 
 from casetrends.cli import main
-from casetrends.jobs.corrections import country_table
+from casetrends.jobs.corrections import case_table, country_table
 from casetrends.plans.catalog import named_queries
 from casetrends.sources.commits import current_output
 from casetrends.streaming import totals
+from tests.odd_rows import HEADER
 from tests.support import assert_same_table, expected
 
 
@@ -37,10 +38,33 @@ def test_query_writes_its_result(spark, run, small_dir, tmp_path):
 
 
 def test_sql_shows_its_result(run, small_dir):
-    shown = run("sql --views day_wise --data DATA", "SELECT count(*) AS n FROM day_wise")
+    shown = run("sql --data DATA", "SELECT count(*) AS n FROM day_wise")
     assert f"|{expected('day_wise', small_dir).num_rows}|" in shown
 
 
+def test_reports_run_from_csv_files_and_from_their_ingested_table(run, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = [f",Arden,0,0,1/{day}/21,{day**2},0,0" for day in range(30, 0, -1)]
+    (inbox / "cases.csv").write_text("\n".join([HEADER, *lines, "broken on purpose"]))
+    (inbox / "notes.txt").write_text("")
+    (tmp_path / "people.csv").write_text("Country,People\nArden,2000000")
+
+    def column(shown: str, number: int) -> list[str]:
+        return [line.split("|")[number].strip() for line in shown.splitlines() if "|Arden" in line]
+
+    shown = run(f"query location_daily --case-files {inbox}")
+    assert column(shown, 8) == ["0", *(str(2 * day - 1) for day in range(2, 26))]
+    assert "wrong_field_count" in shown and "not_csv" in shown
+
+    run(f"ingest --case-files {inbox} --output OUT")
+    assert run("query location_daily --data OUT") == shown
+    statement = "SELECT country, cases_per_million FROM country_wise_history"
+    command = f"sql --data OUT --population {tmp_path}/people.csv --order-by"
+    shown = run(command, "2 DESC", statement)
+    assert column(shown, 2)[:3] == ["450.0", "420.0", "392.0"]
+
+
 def test_ingest_reports_its_counts(run, small_dir):
     shown = run("ingest --case-files DATA/case_files.parquet --output OUT")
     assert f" {expected('case_files_ingest', small_dir).num_rows} rows" in shown
@@ -57,6 +81,11 @@ def test_merge_keeps_the_country_table(spark, run, small_dir, tmp_path):
     wanted = expected("country_daily_refresh", small_dir).drop_columns("change")
     assert_same_table(country_table(spark, f"{tmp_path}/out").read(), wanted)
 
+    run("compact --output OUT")
+    [folder] = case_table(spark, f"{tmp_path}/out").paths()
+    stored = spark.read.parquet(folder).drop("issued_at", "part")
+    assert_same_table(stored, expected("case_table_upsert", small_dir))
+
 
 def test_stream_catches_up_and_ends(spark, run, small_dir, tmp_path):
     run("stream country-daily --source DATA/case_reports.parquet --data DATA --output OUT")

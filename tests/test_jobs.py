@@ -1,22 +1,27 @@
 """The batch jobs: what they store, and that stops, reruns and batching do not change it."""
 
+import csv
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from casetrends.jobs import corrections
 from casetrends.jobs.analysis import AnalysisInputs, run_analysis
-from casetrends.jobs.exports import export_heatmap, export_world_totals
+from casetrends.jobs.curation import publish_curated
+from casetrends.jobs.exports import export_heatmap, export_sorted, export_world_totals
+from casetrends.plans import deliveries
 from casetrends.plans.countries import country_daily
 from casetrends.plans.deliveries import full_analysis_run
-from casetrends.plans.inputs import cleaned_reports
-from casetrends.schema import TABLE_SCHEMAS
+from casetrends.plans.inputs import cleaned_reports, counted_reports
+from casetrends.schema import LOCATION, TABLE_SCHEMAS, TYPED_SCHEMA
 from casetrends.sources.case_files import PARSED_SCHEMA
 from casetrends.sources.commits import current_output
-from casetrends.sources.tables import read_table, table_path
+from casetrends.sources.tables import literal_table, read_table, table_path
 from tests.support import (
     assert_same_table,
+    day,
     expected,
     rows_of,
     stopped_before_commit,
@@ -158,3 +163,111 @@ def test_every_update_is_used_or_set_aside_once(spark, odd_dir, store):
     used = rows_of(expected("report_version_history", odd_dir).select(["update_id"]))
     delivered = rows_of(feed.select("update_id").distinct())
     assert sorted(used + rows_of(dropped.select("update_id"))) == delivered
+
+
+def test_a_merge_writes_no_more_rows_than_its_batch(spark, medium_dir, tmp_path):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    corrections.start_case_table(cleaned_reports(spark, medium_dir), str(tmp_path))
+    stored, n_stored = corrections.case_table(spark, str(tmp_path)).read(), rows_on_disk()
+    feed = stored.selectExpr(
+        "xxhash64(country, province, date) AS update_id",
+        "timestamp_ntz '2020-06-01' AS issued_at",
+        *reversed(LOCATION),
+        "string(date) AS report_date",
+        "confirmed + 1 AS confirmed",
+        "deaths",
+        "double(recovered) AS recovered",
+    ).where("update_id % 100 = 0")
+    assert feed.selectExpr("count(DISTINCT weekofyear(report_date))").first()[0] > 15
+
+    merged = corrections.merge_updates(feed, str(tmp_path))
+    assert merged.selectExpr("count(*)", "count(update_id)").first() == (n_stored, feed.count())
+    assert rows_on_disk() - n_stored == feed.count()
+
+
+def test_the_overview_from_case_files_joins_the_reports_of_their_lines(spark, data_dir, tmp_path):
+    as_reports = _files_as_reports(data_dir, tmp_path)
+
+    def per_location(name: str):
+        rows = expected(name, as_reports).to_pandas()
+        return rows.sort_values(list(rows.columns[:3])).groupby(list(LOCATION))
+
+    daily, growth = per_location("location_daily"), per_location("growth_rate_fit")["growth_rate"]
+    columns = [
+        daily.size(),
+        daily["new_cases"].sum(),
+        *(daily[name].last() for name in ("date", "confirmed", "deaths")),
+        *(per_location(name).size() for name in ("repeated_report_keys", "downward_revisions")),
+        per_location("reporting_gaps")["days"].sum(),
+    ]
+    rates = {key: pytest.approx(rate, abs=1e-9) for key, rate in growth.first().items()}
+    assert rows_of(deliveries.case_files_location_report(spark, data_dir)) == [
+        (*key, *(column.get(key, 0) for column in columns), rates.get(key))
+        for key in sorted(daily.groups)
+    ]
+
+
+def test_without_dated_rows_the_charts_get_empty_arrays(spark, empty_dir):
+    found = rows_of(deliveries.chart_payload_handoff(spark, empty_dir))
+    assert found == [(chart, "'[]'", 0, None, None, 0) for chart in ("area", "bar")]
+
+
+def test_the_sorted_export_holds_every_series_in_order(spark, data_dir):
+    found = deliveries.sorted_report_export(spark, data_dir).toArrow().sort_by("position")
+    order = dict.fromkeys(["date", "confirmed", *LOCATION], "ascending")
+    order["confirmed"] = "descending"
+    wanted = expected("location_daily", data_dir).sort_by(list(order.items()))
+    assert found.drop_columns(["position", "file_name"]).to_pylist() == wanted.to_pylist()
+    assert found["position"].to_pylist() == list(range(1, len(wanted) + 1))
+
+
+def test_sorted_files_are_plain_csv_in_which_any_text_survives(spark, tmp_path):
+    texts = ["", " a ", 'say "b"', '""', "c,d", "e\\", "f\ng", "h\r\ni", "j\r", "#k", "é😀", "\0"]
+    rows = sorted((text, number) for text in texts for number in range(30))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = literal_table(session, reversed(rows), "name string, n int")
+    found = rows_of(export_sorted(table, ["name", "n"], str(tmp_path)))
+
+    stored = []
+    for path in sorted(Path(current_output(spark, str(tmp_path))).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            stored += [(path.name, row["name"], int(row["n"])) for row in csv.DictReader(file)]
+    assert [row[1:] for row in stored] == rows and len({row[0] for row in stored}) > 1
+    assert found == [(position, *row) for position, row in enumerate(stored, 1)]
+
+
+def test_curation_joins_spellings_resolves_repeats_and_carries_counts(spark, tmp_path):
+    reports = [
+        ("Élan", "Arden", day(0), None, 0, None),
+        ("Élan", "Arden", day(1), 10, 1, None),
+        (" E\u0301LAN", "arden", day(1), 8, 2, -1),
+        ("Élan", "Arden", day(5), -1, 2, 3),
+        ("Élan", "Arden", day(6), 15, 9, 7),
+        ("Élan", "Arden", day(7), 12, 9, 1),
+        ("Élan", "Arden", None, 1, 1, 1),
+        ("Élan", None, day(1), 1, 1, 1),
+        ("Grand Princess", "Arden", day(1), 1, 1, 1),
+    ]
+    curated = publish_curated(literal_table(spark, reports, TYPED_SCHEMA), str(tmp_path))
+    assert rows_of(curated) == [
+        ("Arden", "Élan", day(0), 1, None, 0, None, False, None, 0),
+        ("Arden", "Élan", day(1), 2, 10, 2, None, False, None, 0),
+        ("Arden", "Élan", day(5), 1, 10, 2, 3, True, 5, 0),
+        ("Arden", "Élan", day(6), 1, 15, 9, 7, False, -1, 5),
+        ("Arden", "Élan", day(7), 1, 12, 9, 1, False, 2, 0),
+    ]
+    output = current_output(spark, str(tmp_path))
+    spellings = rows_of(spark.read.parquet(f"{output}/spellings"))
+    assert spellings == [("arden", " E\u0301LAN", 1, "Arden", "Élan", 6)]
+    reasons = rows_of(spark.read.parquet(f"{output}/set_aside").select("reason"))
+    assert reasons == [("no_country",), ("ship",), ("undated",)]
+
+
+def test_curation_accounts_for_every_report(spark, data_dir, tmp_path):
+    reports = counted_reports(spark, data_dir)
+    n_counted = publish_curated(reports, str(tmp_path)).groupBy().sum("n_rows").first()[0] or 0
+    set_aside = spark.read.parquet(f"{current_output(spark, str(tmp_path))}/set_aside")
+    assert n_counted + set_aside.count() == reports.count()
