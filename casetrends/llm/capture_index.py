@@ -100,6 +100,7 @@ def search_shard(
         return tuple(zip(*(line.split(" ", 1) for line in lines), strict=True))
 
     for low, high in ranges:
-        for number in range(max(bisect_left(first_keys, low) - 1, 0), bisect_right(first_keys, high)):
+        first_block = max(bisect_left(first_keys, low) - 1, 0)
+        for number in range(first_block, bisect_right(first_keys, high)):
             keys, values = block(number)
             yield from values[bisect_left(keys, low) : bisect_right(keys, high)]

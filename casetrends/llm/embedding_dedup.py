@@ -59,7 +59,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: GraphSearch = DEFAULT_SEA
 
     An ``embedding`` that is null, empty or zero, or holds a null or a non-finite number, links with
     nothing; nor do vectors of different lengths. Rows that repeat or share an id are separate
-    vectors. A null id is the least only where the component has no other. Other columns are ignored.
+    vectors. A null id is the least only in a component without others. Other columns are ignored.
     """
     embedding = F.col("embedding")
     node = F.when(_is_usable(embedding), F.xxhash64(embedding)).alias("node")
@@ -191,7 +191,8 @@ class _Shard:
         )
         owned = self._owns(queries, rows, hits)
         rows, hits = rows[owned], hits[owned]
-        cosines = pair_products(vectors, rows, self._vectors, hits) / (norms[rows] * self._norms[hits])
+        products = pair_products(vectors, rows, self._vectors, hits)
+        cosines = products / (norms[rows] * self._norms[hits])
         rows, hits = (ends[cosines >= self._search.min_cosine] for ends in (rows, hits))
 
         left, right = queries["node"].to_numpy()[rows], self._members["node"].to_numpy()[hits]
@@ -224,14 +225,18 @@ def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
 def _exact_counts(points: DataFrame, search: GraphSearch) -> DataFrame:
     """The ``n_exact`` links of up to ``audit_size`` nodes, from comparing them with every block."""
     drawn = points.select("node", "vector").orderBy("node").limit(search.audit_size).toArrow()
-    sample = points.sparkSession.sparkContext.broadcast(
-        {size: (rows["node"].to_numpy(), unit_vectors(rows["vector"])) for size, rows in _by_size(drawn)}
-    )
+    by_size = {
+        size: (rows["node"].to_numpy(), unit_vectors(rows["vector"]))
+        for size, rows in _by_size(drawn)
+    }
+    sample = points.sparkSession.sparkContext.broadcast(by_size)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size, rows in _by_size(batch):
-                nodes, queries = sample.value.get(size, (np.zeros(0, np.int64), np.zeros((0, size))))
+                if size not in sample.value:
+                    continue
+                nodes, queries = sample.value[size]
                 counts = np.zeros(len(nodes), np.int64)
                 for block in (rows[at : at + BLOCK_ROWS] for at in range(0, len(rows), BLOCK_ROWS)):
                     linked = queries @ unit_vectors(block["vector"]).T >= search.min_cosine

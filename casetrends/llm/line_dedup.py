@@ -57,8 +57,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """The maximal runs of lines that occurred before: document ``key``, ``start`` and ``end``."""
     stretches = store(_recurring_stretches(docs), "line-stretches")
-    distinct = stretches.groupBy("sequence").agg(F.min(F.struct("key", "start")), F.first("symbols"))
-    distinct = store(distinct.toDF("sequence", "origin", "symbols"), "distinct-stretches")
+    origin = F.min(F.struct("key", "start")).alias("origin")
+    distinct = stretches.groupBy("sequence").agg(origin, F.first("symbols").alias("symbols"))
+    distinct = store(distinct, "distinct-stretches")
 
     whole_copies = (
         stretches.select("sequence", "key", "start", F.expr("start + size(symbols) AS end"))
@@ -66,7 +67,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         .where(F.struct("key", "start") != F.col("origin"))
     )
     placed = suffix_array(distinct).join(distinct.select("sequence", "origin"), "sequence")
-    placed = placed.selectExpr("rank", "lcp", "head", "origin.key.*", "origin.start + offset AS line")
+    placed = placed.selectExpr(
+        "rank", "lcp", "head", "origin.key.*", "origin.start + offset AS line"
+    )
     partial_copies = (
         longest_earlier_matches(store(placed, "suffix-array"), ["id", "version", "line"])
         .groupBy(F.struct("id", "version").alias("key"), F.expr("line + matched AS end"))

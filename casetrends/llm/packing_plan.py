@@ -56,7 +56,8 @@ def solve_nnls(combinations: np.ndarray, target: np.ndarray) -> np.ndarray:
         if gains[best] <= tolerance:
             break
         used = np.bincount(combinations[best], combinations[best] > 0, len(target))
-        repeats, active, usage = np.append(repeats, 0), np.append(active, best), np.vstack([usage, used])
+        repeats, active = np.append(repeats, 0), np.append(active, best)
+        usage = np.vstack([usage, used])
         while (free := np.linalg.solve(usage @ usage.T, usage @ target)).min() < 0:
             # Go towards the unconstrained solution until the first repeat count reaches zero.
             falling = np.flatnonzero(free < 0)

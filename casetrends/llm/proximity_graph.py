@@ -78,7 +78,7 @@ def neighbour_matrix(sources: np.ndarray, targets: np.ndarray, n_points: int) ->
 def robust_prune(
     vectors: np.ndarray, points: np.ndarray, candidates: np.ndarray, factor: float, degree: int
 ) -> np.ndarray:
-    """Keep each point's nearest candidate, drop those ``factor`` times nearer to that, and so on."""
+    """Keep the nearest candidate, drop those ``factor`` times nearer to that one, and so on."""
     rows = np.arange(len(points))
     near = vectors[candidates]
     to_point = 1 - (near @ vectors[points, :, None])[..., 0]

@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 
 from casetrends.llm.frames import store
 from casetrends.llm.linear_svm import SparseRow, fit_sigmoid, fit_svm, sigmoid
-from casetrends.llm.texts import HASH_BASE, Words, list_array, map_texts, mix, split_words
-from casetrends.llm.texts import text_slices
+from casetrends.llm.texts import (
+    HASH_BASE,
+    Words,
+    list_array,
+    map_texts,
+    mix,
+    split_words,
+    text_slices,
+)
 from casetrends.workspace import broadcast_if_small
 
 WORD_NGRAMS = 2
@@ -188,7 +195,9 @@ def _scaled_rows(lists: pa.ListArray, classes: np.ndarray, counts: np.ndarray) -
     return rows
 
 
-def _fit_calibrated(rows: list[SparseRow], signs: np.ndarray, width: int, cost: float) -> np.ndarray:
+def _fit_calibrated(
+    rows: list[SparseRow], signs: np.ndarray, width: int, cost: float
+) -> np.ndarray:
     """Average the models of a cross-validation, scaled to log odds by their held-out margins."""
     folds = np.arange(len(rows)) % CALIBRATION_FOLDS
     margins, weights = np.zeros(len(rows)), np.zeros(width)

@@ -63,8 +63,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     scored = quality_classifier.score(docs, quality_classifier.train(docs, labels))
-    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

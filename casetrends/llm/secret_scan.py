@@ -128,7 +128,8 @@ def redact(text: Column, findings: Column, placeholder: str = PLACEHOLDER) -> Co
     """Replace each stretch of ``text`` that ``findings`` cover by ``placeholder``."""
     # With starts and ends sorted separately, a gap is where a start lies beyond the end before it.
     gap_starts = F.array_prepend(F.sort_array(findings.end_byte), 0)
-    gap_ends = F.array_append(F.sort_array(findings.start_byte), F.octet_length(text).cast("bigint"))
+    n_bytes = F.octet_length(text).cast("bigint")
+    gap_ends = F.array_append(F.sort_array(findings.start_byte), n_bytes)
     gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.array(start + 1, end - start))
     gaps = F.filter(gaps, lambda gap, number: (gap[1] > 0) | number.isin(0, F.size(findings)))
 

@@ -125,10 +125,11 @@ class _Codec:
         data, starts = text_bytes(self._surfaces.take(np.minimum(tokens, len(self._surfaces) - 1)))
         bounds = ids.offsets.to_numpy()
         spelt = binary_array(data, starts[bounds - bounds[0]])
-        return pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
+        unspaced = pc.binary_replace_slice(spelt, 0, 1, "")
+        return pc.if_else(pc.starts_with(spelt, " "), unspaced, spelt)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        return pa.concat_arrays([self._segment(part) for part in text_slices(words, _LATTICE_BYTES)])
+        return pa.concat_arrays(list(map(self._segment, text_slices(words, _LATTICE_BYTES))))
 
     def _segment(self, words: pa.Array) -> pa.ListArray:
         data, bounds = text_bytes(words)

@@ -66,7 +66,8 @@ def judge_urls(
     Every row counts, whether its id is null or repeats. Other columns are ignored.
     """
     path = url_path(F.col("url"))
-    shape = F.split(F.regexp_replace(F.substr(path, F.lit(2)), _VARIABLE, NUMBER), "/", tree.max_depth)
+    masked = F.regexp_replace(F.substr(path, F.lit(2)), _VARIABLE, NUMBER)
+    shape = F.split(masked, "/", tree.max_depth)
     parsed = pages.select("page_id", url_host(F.col("url")), path, shape, is_bad)
     parsed = store(parsed.toDF("page_id", "host", "path", "shape", "is_bad"), "urls")
 
@@ -104,7 +105,7 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 
 
 def _templates(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` and ``purity`` of each host's path shapes, generalised from the root down."""
+    """The ``template`` and ``purity`` of each host's path shapes, generalised from the root."""
     shapes = parsed.groupBy("host", "shape").agg(
         F.count("*").alias("pages"),
         F.count("is_bad").alias("labelled"),
@@ -144,7 +145,8 @@ def _merge_branches(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFr
         return F.when(F.col("is_merged") & (depth == level), ANY).otherwise(segment)
 
     marked = attach(placed, merged, [*node, "segment"], "left")
-    return marked.withColumn("template", F.transform("template", generalised)).select(shapes.columns)
+    template = F.transform("template", generalised)
+    return marked.withColumn("template", template).select(shapes.columns)
 
 
 def _is_like_siblings(tree: TemplateTree) -> Column:

@@ -27,7 +27,8 @@ def url_key(url: Column) -> Column:
     name = F.regexp_replace(url_host(url), r"^([^@]*@)?(www\d*\.)?|:\d*$", "")
     labels = F.array_join(F.reverse(F.split(name, r"\.")), ",")
     path = F.when(url_path(url) == "", "/").otherwise(url_path(url))
-    return F.regexp_replace(F.concat(labels, F.lit(")"), path, _part(url, 3)), r"[\x00-\x20]", "%20")
+    key = F.concat(labels, F.lit(")"), path, _part(url, 3))
+    return F.regexp_replace(key, r"[\x00-\x20]", "%20")
 
 
 def _part(url: Column, group: int) -> Column:

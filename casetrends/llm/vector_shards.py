@@ -27,7 +27,7 @@ def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def scaled_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors in double precision, each times a power of two that keeps its squares in range."""
+    """The vectors as doubles, each times a power of two that keeps its squares in range."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     vectors = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
@@ -37,7 +37,7 @@ def route(points: DataFrame, shard_size: int, reach: float) -> DataFrame:
     """Rows of ``node``, ``shard`` and ``role``, with at most ``shard_size`` indexed in a shard.
 
     ``points`` has a distinct hash ``node`` and a ``vector``. Vectors of one length start as one
-    shard. A crowded shard is split among centres fitted on ``SAMPLE_PER_CHILD`` of its vectors each,
+    shard. A crowded shard is split among centres fitted on ``SAMPLE_PER_CHILD`` vectors for each,
     and so on, so the work per vector grows with the logarithm of their number. At each split a
     vector's home passes to the nearest centre and it overlaps into the second. It visits each other
     child whose border is within ``reach`` over the root of the number of dimensions, so the parts
@@ -62,7 +62,8 @@ def _split(rows: DataFrame, shard_size: int, reach: float) -> DataFrame:
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("node")
         centres = kmeans(_positions(sample), sample["n_children"][0].as_py())
-        return sample.select(["shard", "n_blocks"])[:1].append_column("centres", [[centres.tobytes()]])
+        shard = sample.select(["shard", "n_blocks"])[:1]
+        return shard.append_column("centres", [[centres.tobytes()]])
 
     def assign(block: pa.Table, fitted: pa.Table) -> pa.Table:
         if not len(block):

@@ -35,7 +35,8 @@ def format_record(fields: Mapping[str, object], payload: bytes, payload_bytes: i
         f"Content-Length: {payload_bytes}\r\n\r\n"
     ).encode() + payload
     content = {"Content-Type": "application/http;msgtype=response", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**fields, **content}.items() if value is not None]
+    named = {**fields, **content}.items()
+    lines = [f"{name}: {value}" for name, value in named if value is not None]
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 

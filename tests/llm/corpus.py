@@ -54,7 +54,7 @@ def prose(seed: Hashable, n_words: int) -> str:
 
 
 def odd_documents(first_id: int = 10_000) -> list[tuple]:
-    """The odd texts, very long ones, and rows with null, shared, extreme and wholly repeated ids."""
+    """The odd texts, very long ones, rows with null, shared and extreme ids, and repeated rows."""
     texts = [*ODD_TEXTS, prose("long", 200_000), "x" * 20_000]
     twice = (first_id - 2, prose("twice", 30))
     return [
@@ -89,7 +89,7 @@ def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
-def least_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+def least_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list:
     """For each row, the least id among the rows that the links between row numbers lead to."""
     groups = [{row} for row in range(len(ids))]
     for left, right in links:

@@ -34,13 +34,15 @@ def _compare(spark, vectors: np.ndarray, search: GraphSearch) -> tuple[list, np.
     units = _unit(vectors.astype(np.float64))
     linked = units @ units.T >= search.min_cosine
     components = least_reachable(range(len(units)), zip(*np.nonzero(linked), strict=True))
-    return sorted(near_duplicate_vectors(rows, search).collect()), linked.sum(axis=1) - 1, components
+    found = sorted(near_duplicate_vectors(rows, search).collect())
+    return found, linked.sum(axis=1) - 1, components
 
 
 def test_pairs_at_the_threshold_and_a_cluster_larger_than_a_shard(spark):
     chance = np.random.default_rng(9)
     spread = _unit(chance.normal(size=(1500, 64)))
-    just_in, just_out = _at_cosine(spread[:400], 0.951, chance), _at_cosine(spread[400:600], 0.949, chance)
+    just_in = _at_cosine(spread[:400], 0.951, chance)
+    just_out = _at_cosine(spread[400:600], 0.949, chance)
     crowd = _at_cosine(np.tile(spread[-1], (900, 1)), 0.995, chance)
     scaled = spread[-2] * np.arange(1, 400)[:, None]
     vectors = np.vstack([spread, just_in, just_out, crowd, scaled])

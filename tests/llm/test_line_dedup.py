@@ -27,10 +27,11 @@ WORKED = {
 def _random_documents() -> list[tuple]:
     chance = random.Random(2)
     lines = ["", "a", "b" * 9, "c" * 17, "d" * 25]
-    return [
-        (number, "\n".join(chance.choice([*lines, str(chance.random())]) for _ in range(number % 23)))
-        for number in range(100, 300)
-    ]
+
+    def text(n_lines: int) -> str:
+        return "\n".join(chance.choice([*lines, str(chance.random())]) for _ in range(n_lines))
+
+    return [(number, text(number % 23)) for number in range(100, 300)]
 
 
 def _brute_force(rows: list[tuple]) -> dict[tuple, str | None]:
@@ -103,4 +104,4 @@ def test_ranks_common_prefixes_and_earlier_matches_equal_those_from_sorting(spar
         for place in order
     }
     matches = longest_earlier_matches(found, ["sequence", "offset"]).collect()
-    assert sorted(matches) == sorted((*place, length) for place, length in longest.items() if length)
+    assert sorted(matches) == sorted((*place, most) for place, most in longest.items() if most)

@@ -51,7 +51,7 @@ def test_documents_are_packed_whole_with_little_padding(spark, medium_dir):
     wanted = _pieces(zip(table["doc_id"], table["text"], strict=True), 2048)
     packed = queries.packed_pieces(spark, medium_dir).collect()
     assert sorted(piece[:5] for piece in packed) == sorted(
-        (doc_id, start, length, zlib.crc32(ids), total) for doc_id, start, length, total, ids in wanted
+        (*place, zlib.crc32(ids), total) for *place, total, ids in wanted
     )
     assert np.mean(_sequence_lengths(packed, 2048)) > 0.99 * 2048
 
@@ -106,7 +106,8 @@ def test_least_squares_finds_the_perfect_packing_that_longest_first_misses():
 
 def test_the_least_squares_solution_meets_the_conditions_of_an_optimum():
     chance = np.random.default_rng(6)
-    combinations, target = chance.integers(0, 30, (60, 3)), np.append(0, chance.integers(0, 900, 29))
+    combinations = chance.integers(0, 30, (60, 3))
+    target = np.append(0, chance.integers(0, 900, 29))
     repeats = solve_nnls(combinations, target)
     usage = np.array([np.bincount(row, minlength=30)[1:] for row in combinations])
     gains = usage @ (target[1:] - repeats @ usage)

@@ -64,7 +64,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert in_order(
         (piece.doc_id, piece.start, np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces
     ) == in_order(
-        (doc_id, at, ids[at : at + 2048]) for doc_id, ids in tokens for at in range(0, len(ids), 2048)
+        (doc_id, start, ids[start : start + 2048])
+        for doc_id, ids in tokens
+        for start in range(0, len(ids), 2048)
     )
 
 

@@ -51,7 +51,8 @@ def test_odd_rows_and_labels_with_a_small_fitting_sample(spark):
     labels = [(n, 1 - n % 2) for n in range(150)]
     labels += [(None, 0), (150, None), (151, 7), (0, 1), (0, 0), (152, 0), (152, 1), (10_000, 1)]
     docs = documents(spark, rows)
-    found = score(docs, train(docs, literal_table(spark, labels, LABELS), max_fit_rows=60)).collect()
+    model = train(docs, literal_table(spark, labels, LABELS), max_fit_rows=60)
+    found = score(docs, model).collect()
 
     assert in_order(row[:-1] for row in found) == in_order((*row, *CLASHING) for row in rows)
     by_text = {row.text: row.score for row in found}

@@ -51,13 +51,14 @@ def test_the_trie_finds_every_occurrence_of_every_key(keys, data):
     values = {key: number for number, key in enumerate(sorted(keys))}
     text = b"".join(data.draw(st.lists(st.sampled_from([*values, b"\0", b"\xff"]))))
     starts = np.arange(len(text))
-    found = build_trie(values).find_all(np.frombuffer(text, np.uint8), starts, starts * 0 + len(text))
+    limits = np.full(len(text), len(text))
+    found = build_trie(values).find_all(np.frombuffer(text, np.uint8), starts, limits)
     assert sorted(zip(*found, strict=True)) == sorted(
-        (at, at + len(key), values[key]) for key in keys for at in starts if text.startswith(key, at)
+        (n, n + len(key), values[key]) for key in keys for n in starts if text.startswith(key, n)
     )
 
 
-def test_the_best_sum_wins_over_the_longest_piece_and_unknown_characters_become_bytes(spark, tmp_path):
+def test_the_best_sum_beats_the_longest_piece_and_unknown_characters_are_bytes(spark, tmp_path):
     scores = {"▁": -1.5, "▁ab": -1.0, "▁a": -2.0, "bc": -2.0, "b": -3.0, "c": -6.0, "cc": -7.0}
     small = _small_model(tmp_path / "small.model", scores)
     rows = unigram.encode(documents(spark, enumerate(["abc", "ab é", "ccc"])), small).collect()
@@ -106,7 +107,8 @@ def test_ids_that_are_no_text_decode_to_something_defined(spark, model):
     word = model.surfaces.index(b" word")
     lists = [None, [], [1, word, None, -5, 10**6, word, 2], [int(model.byte_ids[0xFF])]]
     rows = literal_table(spark, [(ids,) for ids in lists], "ids array<int>")
-    assert [row.text for row in unigram.decode(rows, model).collect()] == ["", "", "word word", "\ufffd"]
+    texts = [row.text for row in unigram.decode(rows, model).collect()]
+    assert texts == ["", "", "word word", "\ufffd"]
 
 
 def test_an_empty_table_stays_empty(spark, model):

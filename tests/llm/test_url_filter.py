@@ -48,7 +48,8 @@ SECTION_PAGES = 40
 
 
 def _pages(spark, rows):
-    return with_clashing_columns(literal_table(spark, rows, "page_id bigint, url string, bad boolean"))
+    pages = literal_table(spark, rows, "page_id bigint, url string, bad boolean")
+    return with_clashing_columns(pages)
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +91,7 @@ def test_junk_is_judged_by_the_visible_text(spark):
         None: None,
     }
     pages = literal_table(spark, [(html,) for html in labels], "html string")
-    assert [row[0] for row in pages.select(is_junk_page(pages.html)).collect()] == [*labels.values()]
+    assert dict(pages.select("html", is_junk_page(pages.html)).collect()) == labels
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -34,7 +34,8 @@ PAGES = [
 
 
 def _pages(spark, rows):
-    return with_clashing_columns(literal_table(spark, rows, "page_id bigint, url string, html string"))
+    pages = literal_table(spark, rows, "page_id bigint, url string, html string")
+    return with_clashing_columns(pages)
 
 
 def _expected(pages: list[tuple], min_bytes: int = 0) -> list[tuple]:
@@ -87,7 +88,8 @@ def test_the_files_read_from_start_to_end_as_standard_records(spark, archive):
                 lines = (line.decode().rstrip() for line in iter(file.readline, b"\r\n"))
                 fields = dict(line.split(": ", 1) for line in lines)
                 block = file.read(int(fields["Content-Length"]))
-                assert (version, block[:8], file.read(4)) == (b"WARC/1.1\r\n", b"HTTP/1.1", b"\r\n" * 2)
+                assert (version, block[:8]) == (b"WARC/1.1\r\n", b"HTTP/1.1")
+                assert file.read(4) == b"\r\n\r\n"
                 records.append(fields | {"body": block.partition(b"\r\n\r\n")[2]})
 
     assert len(records) == len(PAGES)
