@@ -50,7 +50,7 @@ def assess(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     - ``n_repeat_words``: words in five-word windows that occur more than once, the first included;
     - ``base_failed``: too few words, or too many repeated ones; ``kept``: no rule is broken;
     - ``dup_line_share``, ``dup_Ngram_share``, ``top_Ngram_share``: the shares of ``word_chars`` in
-      those lines, in repeated n-grams, and in the one frequent n-gram that covers the most;
+      those lines, in n-grams equal to an earlier one, and in the frequent n-gram that covers most;
     - ``symbols_per_word``.
 
     A null text is empty: all its measures are 0 and it fails. A value at its limit passes. Ids may
@@ -128,12 +128,10 @@ def _measure(texts: pa.Array, longest: int) -> dict[str, np.ndarray]:
         "n_dup_lines": per_text(line_words.bounds[copies]),
         "dup_line_share": share(line_words.bounds[copies], line_words.bounds[copies + 1]),
     }
-    for n, starts, occurrences in _repeated_ngrams(words, longest):
-        # Cutting each n-gram short where the next begins counts every word once.
-        ends = np.minimum(starts + n, np.append(starts[1:], len(words.codes)))
-        values[f"dup_{n}gram_share"] = share(starts, ends)
+    for n, starts, occurrences, is_copy in _repeated_ngrams(words, longest):
+        values[f"dup_{n}gram_share"] = share(starts[is_copy], _disjoint_ends(starts[is_copy], n))
         if n == REPEAT_WINDOW:
-            values["n_repeat_words"] = per_text(starts, ends - starts)
+            values["n_repeat_words"] = per_text(starts, _disjoint_ends(starts, n) - starts)
         chars = occurrences * (chars_before[starts + n] - chars_before[starts])
         top = np.zeros(len(texts), np.int64)
         np.maximum.at(top, words.owners[starts], chars * (occurrences >= MIN_TOP_OCCURRENCES))
@@ -141,9 +139,17 @@ def _measure(texts: pa.Array, longest: int) -> dict[str, np.ndarray]:
     return values
 
 
+def _disjoint_ends(starts: np.ndarray, n: int) -> np.ndarray:
+    """Cut each n-gram short where the next begins, so that every word counts once."""
+    return starts + np.minimum(np.diff(starts, append=starts[-1:] + n), n)
+
+
 def _equals_earlier_line(lines: pa.ListArray) -> np.ndarray:
     codes = lines.flatten().dictionary_encode().indices.to_numpy()
-    keys = pc.list_parent_indices(lines).to_numpy() << 32 | codes
+    return _equals_earlier(pc.list_parent_indices(lines).to_numpy() << 32 | codes)
+
+
+def _equals_earlier(keys: np.ndarray) -> np.ndarray:
     is_copy = np.ones(len(keys), bool)
     is_copy[np.unique(keys, return_index=True)[1]] = False
     return is_copy
@@ -153,6 +159,7 @@ class _Repeats(NamedTuple):
     n: int
     starts: np.ndarray
     occurrences: np.ndarray
+    is_copy: np.ndarray
 
 
 def _repeated_ngrams(words: Words, longest: int) -> Iterator[_Repeats]:
@@ -170,5 +177,5 @@ def _repeated_ngrams(words: Words, longest: int) -> Iterator[_Repeats]:
         _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         repeated = np.flatnonzero(counts[kinds] > 1)
         starts, hashes = starts[repeated], hashes[repeated]
-        yield _Repeats(n, starts, counts[kinds[repeated]])
+        yield _Repeats(n, starts, counts[kinds[repeated]], _equals_earlier(hashes))
         extensible = np.diff(starts) == 1

@@ -17,6 +17,7 @@ VERDICTS = {
     prose(1, 9): (True, False),
     prose(2, 10): (False, True),
     f"{PHRASE} {prose(3, 40)} {PHRASE}": (False, True),
+    f"{prose('motto', 12)}\n{prose(10, 130)}\n{prose('motto', 12)}": (False, True),
     f"{PHRASE} {prose(4, 39)} {PHRASE}": (True, False),
     f"{LONG_PHRASE} {prose(5, 40)} {LONG_PHRASE}": (False, False),
     f"{LINE}\n{prose(6, 10)}\n{LINE}\n{prose(7, 10)}\n{LINE}": (False, False),
@@ -45,7 +46,9 @@ def _brute_force(text: str | None) -> dict:
             top = [count * sum(map(len, gram)) for gram, count in counts.items() if count >= 3]
             measures["top_3gram_share"] = min(max(top, default=0) / max(chars, 1), 1.0)
         else:
-            measures[f"dup_{n}gram_share"] = sum(len(words[at]) for at in covered) / max(chars, 1)
+            first = {gram: at for at, gram in reversed(list(enumerate(grams)))}
+            copied = {at + k for at, gram in enumerate(grams) if at > first[gram] for k in range(n)}
+            measures[f"dup_{n}gram_share"] = sum(len(words[at]) for at in copied) / max(chars, 1)
         if n == 5:
             measures["n_repeat_words"] = len(covered)
     return measures
