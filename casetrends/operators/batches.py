@@ -65,7 +65,7 @@ def map_series(
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(function, whole_series(batches, keys))
 
-    ordered = totals.repartition(*keys).sortWithinPartitions(*sort_keys(keys), "date")
+    ordered = totals.repartition(*sort_keys(keys)).sortWithinPartitions(*sort_keys(keys), "date")
     return ordered.mapInArrow(apply, schema)
 
 

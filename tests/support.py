@@ -126,7 +126,7 @@ def final_plan(rows: DataFrame) -> str:
     rows.collect()
     with redirect_stdout(io.StringIO()) as shown:
         rows.explain()
-    return shown.getvalue().rpartition("+- == Initial Plan ==")[0] or shown.getvalue()
+    return shown.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:

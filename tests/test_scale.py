@@ -74,7 +74,10 @@ def test_series_reports_run_no_job_in_advance_and_scan_sparingly(spark, small_di
     spark.sparkContext.setJobGroup(query, "building the plan")
     rows = QUERIES[query](spark, small_dir)
     assert spark.sparkContext.statusTracker().getJobIdsForGroup(query) == []
-    assert final_plan(rows).count("FileScan parquet") == n_scans
+    # A subquery is printed wherever it is used, and with its initial plan as well.
+    plan = final_plan(rows)
+    assert len(set(re.findall(r"FileScan parquet \S+", plan))) == n_scans
+    assert len(set(re.findall(r"Subquery .*\[id=#(\d+)", plan))) == n_scans - 1
 
 
 @pytest.mark.parametrize("query", ["day_wise", "country_wise", "country_leaderboards"])
