@@ -20,7 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     the length of each chain. It ends when only stars are left.
     """
     while True:
-        local = links.toDF("left", "right").mapInArrow(_local_stars, "node bigint, parent bigint")
+        # Sorted, a task that is run again joins up the same links as the first time.
+        ordered = links.toDF("left", "right").sortWithinPartitions("right", "left")
+        local = ordered.mapInArrow(_local_stars, "node bigint, parent bigint")
         edges = store(local.distinct(), "components")
         if _only_stars(edges):
             return edges.toDF("node", "component")

@@ -41,6 +41,7 @@ class SecretRule(NamedTuple):
         return hashlib.sha256(json.dumps(self).encode()).hexdigest()[:16]
 
 
+# Values assigned to a telling name, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
     SecretRule(
         "assign",
