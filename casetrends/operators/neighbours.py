@@ -17,9 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casetrends.operators.skew import join_skewed
-from casetrends.workspace import materialize
+from casetrends.workspace import broadcast_if_small, materialize
 
-CELL_SIZE = 2048
+# Distances are cheap beside shuffles, so cells are large and a point has few others to visit.
+CELL_SIZE = 8192
 TRIAL_POINTS = 1000
 FIRST_SHARE = 0.35
 # A crowded cell is split at most this many ways at once, by a sample of so many points for each.
@@ -60,23 +61,24 @@ def nearest_neighbours(
 def _nearest_lists(candidates: DataFrame, k: int, recall: float, cell_size: int) -> DataFrame:
     """For each ``digest``, the ``k`` ``nearest`` candidates, its own included."""
     residents, levels = materialize(candidates.selectExpr("*", "0L AS cell")), []
-    while not (centres := _split_crowded(residents, k, cell_size)).isEmpty():
-        residents = materialize(_descend(residents, centres))
-        levels.append(centres)
+    while not (crowded := _cell_sizes(residents).where(F.col("count") > cell_size)).isEmpty():
+        levels.append(_split(residents, crowded, k, cell_size))
+        residents = materialize(_descend(residents, levels[-1]))
 
     searching = residents.where("copy = 1").select("digest", "vector", "cell")
-    lists = at_home = materialize(_listed(_search(searching, residents, k), k))
+    at_home = _listed(_search(searching, residents, k), k)
     if not levels:
-        return lists
+        return at_home
 
     # A point that found too few at home searches everywhere.
     radius = F.coalesce(F.get("nearest", k - 1).distance, F.lit(np.inf))
+    at_home = materialize(at_home)
     at_root = searching.join(at_home, "digest").selectExpr("*", "0L AS root")
     true_radii, share = materialize(_true_radii(residents, k)), FIRST_SHARE
     while True:
         visitors = at_root.select("digest", "vector", "cell", "root", radius * share)
         visitors = visitors.toDF("digest", "vector", "home", "cell", "reach").where("reach > 0")
-        abroad = _search(reduce(_visit, levels, visitors).where("cell != home"), residents, k)
+        abroad = _search(reduce(_visit, levels, visitors), residents, k)
         found = abroad.unionByName(at_home.select("digest", F.inline("nearest")))
         lists = materialize(_listed(found, k))
         # No neighbour lies behind a border that is further away than the radius itself.
@@ -85,8 +87,12 @@ def _nearest_lists(candidates: DataFrame, k: int, recall: float, cell_size: int)
         share = min(1.5 * share, 1)
 
 
-def _split_crowded(residents: DataFrame, k: int, cell_size: int) -> DataFrame:
-    """The ``centres`` among which each ``cell`` with over ``cell_size`` residents is divided."""
+def _cell_sizes(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("cell").count())
+
+
+def _split(residents: DataFrame, crowded: DataFrame, k: int, cell_size: int) -> DataFrame:
+    """The ``centres`` among which each crowded ``cell`` is divided."""
 
     def fit(sample: pa.Table) -> pa.Table:
         vectors = _matrix(sample.sort_by([("copy", "ascending"), ("digest", "ascending")]))
@@ -94,10 +100,9 @@ def _split_crowded(residents: DataFrame, k: int, cell_size: int) -> DataFrame:
         return pa.table({"cell": sample["cell"][:1], "centres": [centres.tobytes()]})
 
     n_cells = F.least(F.ceil(2 * F.col("count") / cell_size), F.lit(_FANOUT))
-    crowded = residents.groupBy("cell").count().where(F.col("count") > cell_size)
     draw = F.pmod(F.xxhash64("cell", "digest", "copy"), "count")
     return materialize(
-        join_skewed(residents, crowded.withColumn("n_cells", n_cells), "cell")
+        residents.join(broadcast_if_small(crowded.withColumn("n_cells", n_cells)), "cell")
         .where(draw < max(_SAMPLE_PER_CELL, 8 * k) * F.col("n_cells"))
         .groupBy(F.xxhash64("cell"))
         .applyInArrow(fit, "cell bigint, centres binary")
@@ -136,7 +141,7 @@ def _descend(rows: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _visit(visitors: DataFrame, centres: DataFrame) -> DataFrame:
-    return materialize(_descend(visitors, centres))
+    return materialize(_descend(visitors, centres).where("cell != home"))
 
 
 def _search(visitors: DataFrame, residents: DataFrame, k: int) -> DataFrame:
@@ -160,14 +165,15 @@ def _per_block(
     """Apply ``function`` to each block of a cell's ``rows``, with all of ``per_cell`` for it."""
     schema = schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
+    sizes = _cell_sizes(rows).selectExpr("cell", f"ceil(count / {_BLOCK_ROWS}) AS n_blocks")
+    sizes = broadcast_if_small(sizes)
 
     def apply(block: pa.Table, shared: pa.Table) -> pa.Table:
         return function(block.drop_columns("block"), shared).cast(arrow_schema)
 
     def in_blocks(side: DataFrame, block: str) -> DataFrame:
-        sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("n_blocks"))
         renamed = (f"{name} AS {name}" for name in side.columns)
-        return join_skewed(side, sizes, "cell").selectExpr(*renamed, f"{block} AS block")
+        return side.join(sizes, "cell").selectExpr(*renamed, f"{block} AS block")
 
     return (
         in_blocks(rows, "pmod(xxhash64(digest), n_blocks)")
