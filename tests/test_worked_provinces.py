@@ -258,7 +258,7 @@ def test_ties_at_the_cut_go_to_the_name_first_in_code_point_order(spark, tmp_pat
     latest = result("leaderboard_history")[-15:]
     assert latest[:2] == [(D4, 1, "O", 6, 15), (D4, 2, "É", 6, 17)]
     assert latest[-1] == (D4, 15, "M", 5, 13)
-    assert result("new_case_bubbles") == [("O", D4, 1, 2), ("É", D4, 1, 1)]
+    assert result("new_case_bubbles") == [("O", D4, 1, 2), ("É", D3, 5, 1), ("É", D4, 1, 1)]
     assert result("new_case_facets")[-1] == ("É", D4, 1, 0, 5, 1)
 
 
