@@ -23,14 +23,19 @@ from casetrends.llm.queries import (
 from casetrends.llm.secret_scan import SecretLedger, redact
 from casetrends.workspace import scratch_folder
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 2**20
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or full of symbols."""
+    _limit_batches(spark)
     return keep_passing(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and drop the documents that consisted of them."""
+    _limit_batches(spark)
     edited = remove_repeated_lines(_wrapped(docs))
     is_emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(r"\S")
     return _unwrapped(edited.where(~is_emptied), F.col("text"))
@@ -38,6 +43,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles are at least 80 percent alike."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -49,6 +55,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: one row per piece, with its ``ids``, their checksum and its place."""
+    _limit_batches(spark)
     pieces = cut_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(pieces).select(
@@ -73,6 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has a limit of its own.
+
+    Each task holds several copies of a batch outside the heap, where Spark does not count them.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Set the whole ``row`` aside, where no column that an operator adds can replace its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
