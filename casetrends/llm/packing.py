@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from casetrends.llm.frames import per_worker, store, with_total_before
 from casetrends.llm.packing_plan import Pattern, plan_patterns
-from casetrends.llm.texts import binary_array, bounds_of, split_words, text_slices
+from casetrends.llm.texts import binary_array, bounds_of, release_memory, split_words, text_slices
 from casetrends.llm.word_cache import CALL_BYTES, WordCache
 from casetrends.sources.tables import literal_table
 
@@ -48,6 +48,7 @@ def cut_documents(
             for texts in text_slices(batch["text"], CALL_BYTES):
                 yield _pieces(doc_ids[: len(texts)], tokenizer().encode(texts), end_id, window)
                 doc_ids = doc_ids[len(texts) :]
+        release_memory()
 
     columns = F.col("doc_id").cast("bigint"), F.col("text").cast("string")
     return docs.select(*columns).toDF("doc_id", "text").mapInArrow(cut, _PIECES)

@@ -78,12 +78,20 @@ def map_texts(
     """Compute a column from the slices of ``text``, so that working memory stays small."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(part) for texts in batches for part in text_slices(texts, max_bytes))
+        for texts in batches:
+            yield from map(function, text_slices(texts, max_bytes))
+        release_memory()
 
     # Spark would run a deterministic function once more for every filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(text.cast("string"))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a Python worker lives on beside later tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts without nulls, back to back, and the bounds of each text."""
     _, offsets, data = texts.buffers()
