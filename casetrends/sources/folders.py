@@ -39,9 +39,8 @@ class Folder:
         found, pending = [], [self.qualified()]
         while pending:
             entries = self._system.listStatus(self._to_path(pending.pop()))
-            for path, description in zip(self._paths(entries), self._texts(entries), strict=True):
-                is_folder = description.partition(path)[2].startswith("; isDirectory=true")
-                (pending if is_folder else found).append(path)
+            for number, path in enumerate(self._paths(entries)):
+                (pending if entries[number].isDirectory() else found).append(path)
         return sorted(found)
 
     def read_text(self, name: str) -> str:
@@ -61,10 +60,8 @@ class Folder:
             stream.close()
 
     def _paths(self, entries: JavaArray | None) -> list[str]:
-        return self._texts(entries and self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(entries))
-
-    def _texts(self, values: JavaArray | None) -> list[str]:
-        """Fetch a whole array as text in one call, where each element would take several."""
-        if not values:
+        """Fetch the paths of a listing in one call, where each entry would take several."""
+        if not entries:
             return []
-        return self._java.scala.Predef.genericWrapArray(values).mkString("\0").split("\0")
+        paths = self._java.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        return self._java.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")

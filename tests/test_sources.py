@@ -68,6 +68,14 @@ def test_every_file_is_read_or_listed_with_a_reason(spark, tmp_path):
     assert read_lines(spark, f"{inbox}/d.txt").count() == 2
 
 
+def test_folders_are_listed_through_any_file_system(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "a.csv").write_text(HEADER)
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.deliveries.link./inbox", tmp_path.as_uri())
+    assert rows_of(read_lines(spark, "viewfs://deliveries/inbox").select("text")) == [(HEADER,)]
+
+
 def test_a_load_stores_no_raw_lines_and_the_next_opens_only_new_files(spark, tmp_path):
     lines = [HEADER, *(f"{hash(str(n))},Arden,0,0,1/2/21,{n},0,0" for n in range(20_000))]
     inbox, shared = tmp_path / "inbox", Folder(spark, shared_folder(spark))
