@@ -121,6 +121,12 @@ def _stopped_at(stop: int) -> Iterator[None]:
             yield
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Do what Spark does to the shuffle output of an executor that has gone."""
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     rows.collect()

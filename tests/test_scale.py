@@ -17,7 +17,7 @@ from casetrends.schema import LOCATION
 from casetrends.sources.tables import write_table
 from casetrends.workspace import CHECKPOINT_SETTING, broadcast_if_small, materialize, shared_folder
 from tests.odd_rows import HEADER
-from tests.support import assert_same_table, expected, final_plan, session_with
+from tests.support import assert_same_table, expected, final_plan, lose_shuffle_output, session_with
 
 QUERIES = named_queries()
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -174,9 +174,7 @@ def test_line_numbers_hold_when_known_files_are_dropped_by_a_shuffle(without_bro
 def test_results_hold_when_all_shuffle_output_is_lost(spark, odd_dir, query):
     rows = QUERIES[query](spark, odd_dir)
     rows.toArrow()
-    # This is what Spark does to the shuffle output of an executor that has gone.
-    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    lose_shuffle_output(spark)
     assert_same_table(rows, expected(query, odd_dir))
 
 
