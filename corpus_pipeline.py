@@ -6,6 +6,9 @@ A null text fails the quality rules; given to a later stage, it passes as an emp
 repeated ids pass, and an empty table gives an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from casetrends.llm.queries import (
     tokenizer_file,
 )
 from casetrends.llm.secret_scan import SecretLedger, redact
+from casetrends.session import build_session
 from casetrends.workspace import scratch_folder
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -80,6 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a data folder, and write the packed pieces as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Send texts to Python in small batches, unless the session has a limit of its own.
 
@@ -103,3 +116,7 @@ def _unwrapped(rows: DataFrame, text: Column) -> DataFrame:
         length = F.length("text").cast(fields["n_chars"].dataType)
         row = row.withField("n_chars", F.when(is_same, F.col("row.n_chars")).otherwise(length))
     return rows.withColumn("text", text).select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
