@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
+from tests.support import lose_shuffle_output
 
 
 def _edited(text: str, share: float, chance: random.Random) -> str:
@@ -59,8 +60,11 @@ def _brute_force(rows: list[tuple], n_words: int) -> list[tuple]:
 def test_components_match_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr("casetrends.llm.bucket_rest.TILE_SHINGLES", 500)
     rows = [*_corpus(), (9000, prose("long", 200_000) + " and one more")]
-    found = near_duplicates(documents(spark, rows), MinHash(shingle_words=4)).collect()
-    assert in_order(found) == in_order(_brute_force(rows, 4))
+    found = near_duplicates(documents(spark, rows), MinHash(shingle_words=4))
+    wanted = in_order(_brute_force(rows, 4))
+    assert in_order(found.collect()) == wanted
+    lose_shuffle_output(spark)
+    assert in_order(found.collect()) == wanted
 
 
 def test_links_that_no_star_edge_covers_are_found(spark, monkeypatch):

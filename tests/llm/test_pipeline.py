@@ -79,4 +79,5 @@ def test_later_stages_pass_odd_texts_unchanged(spark, name):
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     _documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/pieces"])
+    assert spark.read.parquet(f"{tmp_path}/pieces").collect() == []
