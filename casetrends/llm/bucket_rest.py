@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrends.llm.frames import attach, batches_by_key, store
+from casetrends.workspace import broadcast_if_small
 
 Counts = TypeVar("Counts", Column, np.ndarray)
 
@@ -49,8 +50,9 @@ def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _contenders(undecided: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The nodes that share enough ``shingles`` with other components for a link, with only those."""
-    nodes = undecided.select("node", "component").distinct().join(sets, "node")
+    """The nodes that share enough with other components for a link, and those ``shingles``."""
+    wanted = store(undecided.select("node", "component").distinct(), "undecided-nodes")
+    nodes = sets.join(broadcast_if_small(wanted), "node")
     size = F.size("shingles").cast("bigint").alias("size")
     shingles = nodes.select("node", "component", size, "shingles").select(
         "node", "component", "size", F.explode("shingles").alias("shingle")

@@ -102,17 +102,14 @@ def _components(docs: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFra
         F.size("shingles").cast("bigint") + F.size("hub_shingles"),
         settings.min_percent,
     )
-    confirmed = (
-        spokes.select("node", "hub")
-        .distinct()
-        .join(sets.toDF("hub", "hub_shingles"), "hub")
-        .join(sets, "node")
-        .where(similar)
-    )
+    hubs = sets.where("is_hub").selectExpr("node AS hub", "shingles AS hub_shingles")
+    edges = sets.select("node", "shingles", F.explode("hubs").alias("hub"))
+    confirmed = edges.join(hubs, "hub").where(similar)
     components = connected_components(confirmed.select("node", "hub"))
 
     members = with_component(spokes.select("bucket", "node"), components)
-    further = store(remaining_links(members, sets, settings.min_percent), "further-links")
+    further = remaining_links(members, sets.select("node", "shingles"), settings.min_percent)
+    further = store(further, "further-links")
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
@@ -131,10 +128,18 @@ def _star_edges(nodes: DataFrame) -> DataFrame:
     return store(attach(members, hubs, "bucket").where("node != hub").drop("companions"), "spokes")
 
 
-def _candidate_sets(docs: DataFrame, nodes: DataFrame, spokes: DataFrame, n_words: int) -> DataFrame:
-    """The full ``shingles`` of each ``node`` on an edge. Other documents' sets are never stored."""
-    ends = spokes.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    wanted = store(nodes.join(ends, "node", "left_semi").select("key", "node"), "candidates")
+def _candidate_sets(
+    docs: DataFrame, nodes: DataFrame, spokes: DataFrame, n_words: int
+) -> DataFrame:
+    """Of each ``node`` on an edge: its full ``shingles``, its ``hubs``, and whether it ``is_hub``.
+
+    Other documents' sets are never stored.
+    """
+    ends = spokes.select("node", "hub").union(spokes.selectExpr("hub", "NULL"))
+    roles = ends.groupBy("node").agg(
+        F.collect_set("hub").alias("hubs"), F.bool_or(F.isnull("hub")).alias("is_hub")
+    )
+    wanted = store(nodes.select("key", "node").join(roles, "node"), "candidates")
     texts = docs.select(document_key().alias("key"), "text").join(broadcast_if_small(wanted), "key")
     shingles = shingle_set(F.col("text"), n_words).alias("shingles")
-    return store(texts.dropDuplicates(["node"]).select("node", shingles), "shingle-sets")
+    return store(texts.dropDuplicates(["node"]).select(*roles.columns, shingles), "shingle-sets")
