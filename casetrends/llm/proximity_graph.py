@@ -12,7 +12,10 @@ N_MEDOIDS = 16
 PRUNE_FACTORS = (1.0, 1.2)
 BLOCK_ROWS = 512
 _KMEANS_STEPS = 8
-_GATHERED_VALUES = 2**20
+# Vectors are gathered in parts of this size, which stay in the processor's cache.
+_GATHERED_VALUES = 2**16
+# A place in a search's beam. Read as one 64-bit integer, it sorts by distance and then by point.
+_ENTRY = np.dtype([("point", "<i4"), ("distance", "<f4")])
 
 
 def kmeans(points: np.ndarray, k: int) -> np.ndarray:
@@ -36,9 +39,9 @@ def pair_products(
 ) -> np.ndarray:
     """The dot product of each listed pair of rows."""
     products = np.empty(len(left_rows), left.dtype)
-    step = max(_GATHERED_VALUES // left.shape[1], 1)
-    for part in (slice(start, start + step) for start in range(0, len(products), step)):
-        products[part] = np.einsum("ij,ij->i", left[left_rows[part]], right[right_rows[part]])
+    for part in _parts(len(products), left.shape[1]):
+        ends = left.take(left_rows[part], axis=0), right.take(right_rows[part], axis=0)
+        products[part] = np.einsum("ij,ij->i", *ends)
     return products
 
 
@@ -80,17 +83,23 @@ def robust_prune(
 ) -> np.ndarray:
     """Keep the nearest candidate, drop those ``factor`` times nearer to that one, and so on."""
     rows = np.arange(len(points))
-    near = vectors[candidates]
-    to_point = 1 - (near @ vectors[points, :, None])[..., 0]
-    between = near @ near.transpose(0, 2, 1)
+    ranked = _nearest_first(_measured(vectors, vectors[points], candidates))
+    candidates = ranked["point"]
     alive = (candidates != NONE) & (candidates != points[:, None])
+    alive[:, 1:] &= candidates[:, 1:] != candidates[:, :-1]
+
+    max_cosines = 1 - ranked["distance"] / factor**2
+    spares = np.empty((*candidates.shape, candidates.shape[1]), bool)
+    for part in _parts(len(points), candidates.shape[1] * vectors.shape[1]):
+        near = vectors.take(candidates[part], axis=0)
+        spares[part] = near @ near.transpose(0, 2, 1).copy() < max_cosines[part, None]
 
     kept = np.full((len(points), degree), NONE)
     for slot in range(degree):
-        best = np.where(alive, to_point, np.inf).argmin(axis=1)
+        best = alive.argmax(axis=1)
         kept[:, slot] = np.where(alive[rows, best], candidates[rows, best], NONE)
-        alive &= factor**2 * (1 - between[rows, best]) > to_point
-        alive &= candidates != kept[:, slot, None]
+        alive &= spares[rows, best]
+        alive[rows, best] = False
     return kept
 
 
@@ -98,28 +107,27 @@ def greedy_search(
     vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ``width`` most similar points that a best-first walk finds, and their cosines."""
-    # The added last column is the one that NONE points at.
-    seen = np.zeros((len(queries), len(vectors) + 1), bool)
-    seen[:, NONE] = True
-    beam = np.full((len(queries), width), NONE)
-    cosines = np.full(beam.shape, -np.inf, vectors.dtype)
-    is_open = np.zeros(beam.shape, bool)
+    # One cell per query and point. The added first column is the one that NONE points at.
+    is_seen = np.zeros((len(queries), len(vectors) + 1), bool)
+    is_seen[:, 0] = True
+    is_expanded = is_seen.copy()
+    first_cells = np.arange(len(queries))[:, None] * is_seen.shape[1] + 1
+    found = np.full((len(queries), width), np.array((NONE, np.inf), _ENTRY).view("<i8"))
 
     rows, candidates = np.arange(len(queries)), entries
     while len(rows):
-        fresh = ~seen[rows[:, None], candidates]
-        seen[rows[:, None], candidates] = True
-        measured = np.where(fresh, (vectors[candidates] @ queries[rows, :, None])[..., 0], -np.inf)
-        order = np.argsort(-np.hstack([cosines[rows], measured]), axis=1)[:, :width]
-        order += np.arange(len(rows))[:, None] * (width + candidates.shape[1])
-        for held, added in ((beam, candidates), (cosines, measured), (is_open, fresh)):
-            held[rows] = np.hstack([held[rows], added]).take(order)
+        cells = first_cells[rows] + candidates
+        fresh = _measured(vectors, queries[rows], np.where(is_seen.take(cells), NONE, candidates))
+        is_seen.put(cells, True)
+        beam = _nearest_first(found[rows], fresh)[:, :width]
+        found[rows] = beam.view("<i8")
 
-        rows = rows[is_open[rows].any(axis=1)]
-        best = is_open[rows].argmax(axis=1)
-        is_open[rows, best] = False
-        candidates = graph[beam[rows, best]]
-    return beam, cosines
+        is_open = ~is_expanded.take(first_cells[rows] + beam["point"])
+        walking = np.flatnonzero(is_open.any(axis=1))
+        rows, best = rows[walking], beam["point"][walking, is_open.argmax(axis=1)[walking]]
+        is_expanded[rows, best + 1] = True
+        candidates = graph.take(best, axis=0)
+    return found.view(_ENTRY)["point"], 1 - found.view(_ENTRY)["distance"]
 
 
 class RangeSearch:
@@ -158,5 +166,25 @@ class RangeSearch:
         return np.nonzero(inside)
 
 
+def _measured(vectors: np.ndarray, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """An entry for each of a query's candidates. ``NONE`` is infinitely far, and costs nothing."""
+    entries = np.empty(candidates.size, _ENTRY)
+    entries["point"], entries["distance"] = candidates.ravel(), np.inf
+    real = np.flatnonzero(candidates != NONE)
+    cosines = pair_products(queries, real // candidates.shape[1], vectors, candidates.take(real))
+    entries["distance"][real] = np.maximum(1 - cosines, 0)
+    return entries.reshape(candidates.shape)
+
+
+def _nearest_first(*entries: np.ndarray) -> np.ndarray:
+    """Join rows of entries and order each of them."""
+    return np.sort(np.hstack([part.view("<i8") for part in entries])).view(_ENTRY)
+
+
+def _parts(n_rows: int, values_per_row: int) -> list[slice]:
+    step = max(_GATHERED_VALUES // values_per_row, 1)
+    return [slice(start, start + step) for start in range(0, n_rows, step)]
+
+
 def _blocks(points: np.ndarray) -> list[np.ndarray]:
     return [points[start : start + BLOCK_ROWS] for start in range(0, len(points), BLOCK_ROWS)]
