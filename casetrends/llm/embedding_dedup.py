@@ -1,7 +1,8 @@
 """Near-duplicate vectors, by range search on a robust-pruned graph built in overlapping shards.
 
 1. Equal vectors become one node, known by a 64-bit hash.
-2. The nodes are dealt out to overlapping shards, and each shard builds its graph.
+2. The nodes are dealt out to overlapping shards, and each shard builds its graph. Both steps work
+   on codes of one byte per component.
 3. Every node's adjacency lists are united.
 4. Every node searches the shards near it. Hits are verified in double precision, and only their
    number and a spanning forest of them leave the task.
@@ -24,7 +25,15 @@ from casetrends.llm.components import connected_components, least_connected, wit
 from casetrends.llm.frames import attach, batches_by_key, shuffle_partitions, store
 from casetrends.llm.proximity_graph import BLOCK_ROWS, NONE, RangeSearch, build_graph, pair_products
 from casetrends.llm.texts import bounds_of, list_array
-from casetrends.llm.vector_shards import HOME, VISIT, route, scaled_vectors, unit_vectors
+from casetrends.llm.vector_shards import (
+    HOME,
+    VISIT,
+    direction_code,
+    directions,
+    route,
+    scaled_vectors,
+    unit_vectors,
+)
 
 MAX_ATTEMPTS = 4
 # The graph is searched in single precision, this far beyond the threshold.
@@ -68,14 +77,16 @@ def near_duplicate_vectors(vectors: DataFrame, search: GraphSearch = DEFAULT_SEA
         rows.where(F.col("node").isNotNull())
         .groupBy("node")
         .agg(F.count("*"), F.min("vec_id"), F.first("embedding"))
-        .toDF("node", "weight", "least_id", "vector"),
+        .toDF("node", "weight", "least_id", "vector")
+        .withColumn("code", direction_code(F.col("vector"))),
         "points",
     )
     found, recall = _audited_search(points, search)
 
     components = connected_components(found.select("node", "root"))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    labelled = with_component(points.drop("vector"), components).join(counts, "node", "left")
+    nodes = points.select("node", "weight", "least_id")
+    labelled = with_component(nodes, components).join(counts, "node", "left")
     leaders = labelled.groupBy("component").agg(F.min("least_id").alias("leader"))
     classes = attach(labelled, leaders, "component")
     return attach(rows.drop("embedding"), classes, "node", "left").selectExpr(
@@ -122,10 +133,10 @@ def _search(points: DataFrame, search: GraphSearch) -> DataFrame:
         for _, runs in batches_by_key(batches, "shard"):
             yield from _search_shard(runs, search)
 
-    indexed = routes.where(F.col("role") != VISIT).join(points.select("node", "vector"), "node")
+    indexed = routes.where(F.col("role") != VISIT).join(points.select("node", "code"), "node")
     graph = (
         by_shard(indexed)
-        .mapInArrow(build, "node bigint, neighbours array<bigint>")
+        .mapInArrow(build, "node bigint, neighbours array<int>")
         .groupBy("node")
         .agg(F.array_distinct(F.sort_array(F.flatten(F.collect_list("neighbours")))))
         .toDF("node", "neighbours")
@@ -140,18 +151,23 @@ def _search(points: DataFrame, search: GraphSearch) -> DataFrame:
         .select("*", F.inline("stops"))
         .withColumn("neighbours", F.when(F.col("role") != VISIT, F.col("neighbours")))
         .withColumn("stops", F.when(F.col("role") == HOME, F.col("stops.shard")))
-        .drop("least_id")
+        .drop("least_id", "code")
     )
     return by_shard(visits).mapInArrow(query, "node bigint, n_links bigint, root bigint")
 
 
 def _adjacency_lists(members: pa.RecordBatch, search: GraphSearch) -> pa.RecordBatch:
-    vectors = unit_vectors(members["vector"]).astype(np.float32)
+    vectors = directions(members["code"]).astype(np.float32)
     graph, nodes = build_graph(vectors, search.degree, search.width), members["node"].to_numpy()
-    lists = list_array(nodes[graph[graph != NONE]], bounds_of((graph != NONE).sum(axis=1)))
+    lists = list_array(_tags(nodes)[graph[graph != NONE]], bounds_of((graph != NONE).sum(axis=1)))
     return pa.record_batch({"node": nodes, "neighbours": lists})
 
 
+def _tags(nodes: np.ndarray) -> np.ndarray:
+    """Name nodes in adjacency lists by half their hash. A clash only misdirects an edge."""
+    return nodes.astype(np.int32)
+
+
 def _search_shard(runs: Iterator[pa.RecordBatch], search: GraphSearch) -> Iterator[pa.RecordBatch]:
     """Hold the shard's members, which come first, and stream all its rows past them as queries."""
     held = []
@@ -176,7 +192,8 @@ class _Shard:
         self._vectors = scaled_vectors(members["vector"])
         self._norms = np.linalg.norm(self._vectors, axis=1)
         sources = pc.list_parent_indices(members["neighbours"]).to_numpy()
-        targets = _places(members["neighbours"].flatten(), members["node"])
+        tags = pa.array(_tags(members["node"].to_numpy()))
+        targets = _places(members["neighbours"].flatten(), tags)
         units = (self._vectors / self._norms[:, None]).astype(np.float32)
         self._graph = RangeSearch(units, sources[targets != NONE], targets[targets != NONE])
 
@@ -244,7 +261,7 @@ def _exact_counts(points: DataFrame, search: GraphSearch) -> DataFrame:
                     counts += linked @ block["weight"].to_numpy()
                 yield pa.record_batch({"node": nodes, "n_exact": counts}).filter(counts > 0)
 
-    partial = points.drop("least_id").mapInArrow(count, "node bigint, n_exact bigint")
+    partial = points.drop("least_id", "code").mapInArrow(count, "node bigint, n_exact bigint")
     return partial.groupBy("node").agg(F.sum("n_exact").alias("n_exact"))
 
 

@@ -4,12 +4,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrends.llm.frames import store
 from casetrends.llm.proximity_graph import kmeans, squared_distances
-from casetrends.llm.texts import mix
+from casetrends.llm.texts import binary_array, bounds_of, mix, text_bytes
 
 # A vector is indexed in its one home and where it overlaps; elsewhere it visits as a query.
 HOME, OVERLAP, VISIT = 0, 1, 2
@@ -33,17 +33,40 @@ def scaled_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def direction_code(vector: Column) -> Column:
+    """A finite, non-zero vector's direction in one byte per component.
+
+    That is close enough to choose shards and neighbours, so only the search shuffles full vectors.
+    """
+
+    def encode(vectors: pa.Array) -> pa.Array:
+        sizes = vectors.value_lengths().to_numpy()
+        values, bounds = vectors.flatten().to_numpy().astype(np.float64), bounds_of(sizes)
+        largest = np.repeat(np.maximum.reduceat(np.abs(values), bounds[:-1]), sizes)
+        return binary_array(np.rint(values / largest * 127).astype(np.int8), bounds)
+
+    return F.arrow_udf(encode, "binary")(vector)
+
+
+def directions(codes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The unit vectors that codes of one length stand for."""
+    data, _ = text_bytes(codes.combine_chunks() if isinstance(codes, pa.ChunkedArray) else codes)
+    vectors = data.view(np.int8).astype(np.float64).reshape(len(codes), -1)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def route(points: DataFrame, shard_size: int, reach: float) -> DataFrame:
     """Rows of ``node``, ``shard`` and ``role``, with at most ``shard_size`` indexed in a shard.
 
-    ``points`` has a distinct hash ``node`` and a ``vector``. Vectors of one length start as one
-    shard. A crowded shard is split among centres fitted on ``SAMPLE_PER_CHILD`` vectors for each,
-    and so on, so the work per vector grows with the logarithm of their number. At each split a
-    vector's home passes to the nearest centre and it overlaps into the second. It visits each other
-    child whose border is within ``reach`` over the root of the number of dimensions, so the parts
-    of a dense cluster all visit one another.
+    ``points`` has a distinct hash ``node`` and a direction ``code``. Vectors of one length start as
+    one shard. A crowded shard is split among centres fitted on ``SAMPLE_PER_CHILD`` vectors for
+    each, and so on, so the work per vector grows with the logarithm of their number. At each split
+    a vector's home passes to the nearest centre and it overlaps into the second. It visits each
+    other child whose border is within ``reach`` over the root of the number of dimensions, so the
+    parts of a dense cluster all visit one another.
     """
-    routes = points.selectExpr("node", "bigint(size(vector)) AS shard", f"{HOME} AS role")
+    coded = points.selectExpr("node", "bigint(length(code)) AS shard", f"{HOME} AS role", "code")
+    routes = coded.drop("code")
     settled = []
     while True:
         sizes = routes.groupBy("shard").agg(
@@ -54,8 +77,8 @@ def route(points: DataFrame, shard_size: int, reach: float) -> DataFrame:
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, routes)
         settled.append(routes.join(crowded, "shard", "left_anti"))
-        rows = routes.join(crowded, "shard").join(points.select("node", "vector"), "node")
-        routes = store(_split(rows, shard_size, reach), "routes")
+        routes = store(_split(coded.join(crowded, "shard"), shard_size, reach), "routes")
+        coded = routes.join(points.select("node", "code"), "node")
 
 
 def _split(rows: DataFrame, shard_size: int, reach: float) -> DataFrame:
@@ -85,7 +108,7 @@ def _split(rows: DataFrame, shard_size: int, reach: float) -> DataFrame:
     )
     block = F.pmod(F.xxhash64("shard", "node"), "n_blocks").alias("block")
     return (
-        rows.select("node", "shard", "role", "vector", block)
+        rows.select("node", "shard", "role", "code", block)
         .groupBy("shard", "block")
         .cogroup(per_block.groupBy("shard", "block"))
         .applyInArrow(assign, "node bigint, shard bigint, role int")
@@ -93,7 +116,7 @@ def _split(rows: DataFrame, shard_size: int, reach: float) -> DataFrame:
 
 
 def _positions(rows: pa.Table) -> np.ndarray:
-    vectors = unit_vectors(rows["vector"])
+    vectors = directions(rows["code"])
     seeds = mix(rows["node"].to_numpy())[:, None] + np.arange(vectors.shape[1], dtype=np.uint64)
     return vectors + _JITTER * (mix(seeds) / 2.0**64 - 0.5)
 

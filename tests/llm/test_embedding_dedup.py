@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from casetrends.llm.embedding_dedup import GraphSearch, near_duplicate_vectors
-from casetrends.llm.proximity_graph import NONE, robust_prune
+from casetrends.llm.proximity_graph import NONE, build_graph, greedy_search, medoids, robust_prune
+from casetrends.llm.vector_shards import direction_code, directions
 from casetrends.sources.tables import literal_table
 from tests.llm.corpus import in_order, least_reachable, with_clashing_columns
 
@@ -91,6 +92,24 @@ def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_vectors(_vectors(spark, [])).collect() == []
 
 
+def test_codes_keep_the_direction_at_any_scale(spark):
+    units = _unit(np.random.default_rng(11).normal(size=(61, 64)))
+    rows = _vectors(spark, enumerate((units * np.logspace(-300, 300, 61)[:, None]).tolist()))
+    coded = rows.select("vec_id", direction_code(rows.embedding).alias("code")).toArrow()
+    assert (directions(coded.sort_by("vec_id")["code"]) * units).sum(axis=1).min() > 0.9999
+
+
+def test_a_walk_from_the_medoids_finds_the_nearest_points_in_order():
+    vectors = _unit(np.random.default_rng(12).normal(size=(1000, 16))).astype(np.float32)
+    points, queries = vectors[:800], vectors[800:]
+    entries = np.tile(medoids(points), (len(queries), 1))
+    found, cosines = greedy_search(points, build_graph(points, 24, 24), queries, entries, 24)
+
+    exact = queries @ points.T
+    assert cosines == pytest.approx(np.take_along_axis(exact, found, axis=1), abs=1e-6)
+    assert (found[:, :5] == np.argsort(-exact, axis=1)[:, :5]).mean() >= 0.98
+
+
 @pytest.mark.parametrize("factor, kept", [(1.0, [1, 3, NONE]), (1.5, [1, 3, 4])])
 def test_pruning_drops_the_candidates_behind_a_nearer_one(factor, kept):
     angles = np.radians([0, 10, 20, -30, 90])
