@@ -62,10 +62,12 @@ def route(points: DataFrame, shard_size: int, reach: float) -> DataFrame:
     one shard. A crowded shard is split among centres fitted on ``SAMPLE_PER_CHILD`` vectors for
     each, and so on, so the work per vector grows with the logarithm of their number. At each split
     a vector's home passes to the nearest centre and it overlaps into the second. It visits each
-    other child whose border is within ``reach`` over the root of the number of dimensions, so the
-    parts of a dense cluster all visit one another.
+    other child whose border is within its ``margin``, so the parts of a dense cluster all visit one
+    another. The margin starts as ``reach`` over the root of the number of dimensions. Every border
+    crossed uses some of it up, which keeps the visits from multiplying with each level.
     """
     coded = points.selectExpr("node", "bigint(length(code)) AS shard", f"{HOME} AS role", "code")
+    coded = coded.withColumn("margin", (reach / F.sqrt("shard")).cast("float"))
     routes = coded.drop("code")
     settled = []
     while True:
@@ -75,13 +77,13 @@ def route(points: DataFrame, shard_size: int, reach: float) -> DataFrame:
         )
         crowded = store(sizes.where(F.col("n_indexed") > shard_size), "crowded-shards")
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, settled, routes)
+            return reduce(DataFrame.unionByName, settled, routes).drop("margin")
         settled.append(routes.join(crowded, "shard", "left_anti"))
-        routes = store(_split(coded.join(crowded, "shard"), shard_size, reach), "routes")
+        routes = store(_split(coded.join(crowded, "shard"), shard_size), "routes")
         coded = routes.join(points.select("node", "code"), "node")
 
 
-def _split(rows: DataFrame, shard_size: int, reach: float) -> DataFrame:
+def _split(rows: DataFrame, shard_size: int) -> DataFrame:
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("node")
         centres = kmeans(_positions(sample), sample["n_children"][0].as_py())
@@ -90,8 +92,8 @@ def _split(rows: DataFrame, shard_size: int, reach: float) -> DataFrame:
 
     def assign(block: pa.Table, fitted: pa.Table) -> pa.Table:
         if not len(block):
-            return block.select(["node", "shard", "role"])
-        return _assign(block, np.frombuffer(fitted["centres"][0].as_py()), reach)
+            return block.select(["node", "shard", "role", "margin"])
+        return _assign(block, np.frombuffer(fitted["centres"][0].as_py()))
 
     # With every vector indexed twice, the children come out about half full.
     wanted = F.ceil(4 * F.col("n_indexed") / shard_size)
@@ -108,10 +110,10 @@ def _split(rows: DataFrame, shard_size: int, reach: float) -> DataFrame:
     )
     block = F.pmod(F.xxhash64("shard", "node"), "n_blocks").alias("block")
     return (
-        rows.select("node", "shard", "role", "code", block)
+        rows.select("node", "shard", "role", "margin", "code", block)
         .groupBy("shard", "block")
         .cogroup(per_block.groupBy("shard", "block"))
-        .applyInArrow(assign, "node bigint, shard bigint, role int")
+        .applyInArrow(assign, "node bigint, shard bigint, role int, margin float")
     )
 
 
@@ -121,7 +123,7 @@ def _positions(rows: pa.Table) -> np.ndarray:
     return vectors + _JITTER * (mix(seeds) / 2.0**64 - 0.5)
 
 
-def _assign(block: pa.Table, centres: np.ndarray, reach: float) -> pa.Table:
+def _assign(block: pa.Table, centres: np.ndarray) -> pa.Table:
     positions, roles = _positions(block), block["role"].to_numpy()
     centres = centres.reshape(-1, positions.shape[1])
     distances = squared_distances(positions, centres)
@@ -129,9 +131,10 @@ def _assign(block: pa.Table, centres: np.ndarray, reach: float) -> pa.Table:
     rows = np.arange(len(block))
 
     apart = np.sqrt(np.maximum(squared_distances(centres, centres), 0))[nearest]
-    margin = reach / np.sqrt(positions.shape[1])
-    is_near = distances - distances[rows, nearest, None] <= 2 * margin * apart
-    child_roles = np.where(is_near, VISIT, -1).astype(np.int32)
+    to_border = (distances - distances[rows, nearest, None]) / np.maximum(2 * apart, _JITTER**2)
+    # In many dimensions the borders of different levels are nearly at right angles.
+    left_squared = block["margin"].to_numpy()[:, None] ** 2 - to_border**2
+    child_roles = np.where(left_squared >= 0, VISIT, -1).astype(np.int32)
     child_roles[rows[roles == HOME], second[roles == HOME]] = OVERLAP
     child_roles[rows, nearest] = roles
 
@@ -142,5 +145,6 @@ def _assign(block: pa.Table, centres: np.ndarray, reach: float) -> pa.Table:
             "node": block["node"].take(rows),
             "shard": shards.view(np.int64),
             "role": child_roles[rows, children],
+            "margin": np.sqrt(np.maximum(left_squared[rows, children], 0), dtype=np.float32),
         }
     )
