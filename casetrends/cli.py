@@ -12,6 +12,7 @@ from casetrends.plans import inputs
 from casetrends.plans.catalog import Report, named_queries, run_report
 from casetrends.session import build_session
 from casetrends.sources.commits import current_output
+from casetrends.sources.retention import superseded_folders
 from casetrends.sources.sorted_csv import CSV_OPTIONS
 from casetrends.sources.tables import read_table_at
 from casetrends.streaming import case_files, feed, totals
@@ -109,6 +110,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     corrections.case_table(spark, args.output).compact()
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of an output location that are no longer in use. Nothing is removed."""
+    for folder in superseded_folders(spark, args.output):
+        print(folder)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from arriving files."""
     lookups = [inputs.population(spark, args.data)] if args.name == "country-daily" else []
@@ -173,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "--case-files", "--output")
     add("merge", _merge, "--data", "--updates", "--output")
     add("compact", _compact, "--output")
+    add("superseded", _superseded, "--output")
 
     streams = add("stream", _stream).add_subparsers(dest="name", required=True)
     for name, job in _STREAMS.items():

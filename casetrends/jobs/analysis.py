@@ -17,7 +17,7 @@ from casetrends.operators.series import sum_by
 from casetrends.operators.snapshots import snapshot
 from casetrends.reports import charts, countries, leaderboards, world
 from casetrends.schema import TYPED_COLUMNS
-from casetrends.sources.commits import CommitLog
+from casetrends.sources.commits import replace_output
 from casetrends.sources.defaults import default_epidemics, default_overrides
 from casetrends.sources.population import read_population
 from casetrends.sources.tables import literal_table, read_table_at, write_table
@@ -61,7 +61,7 @@ def run_analysis(
     The manifest is counted from the stored files, and rejected lines are kept under
     ``case_lines``. A run replaces the previous one as a whole, and only once it is complete.
     """
-    with CommitLog(spark, output_dir).write() as path:
+    with replace_output(spark, output_dir) as path:
         lines = convert_case_files(spark, inputs.case_files, f"{path}/case_lines")
         datasets = _datasets(lines.accepted.select(*TYPED_COLUMNS), *_lookups(spark, inputs), rules)
 

@@ -16,7 +16,7 @@ from casetrends.operators.series import along_series, with_reported_changes
 from casetrends.reports.locations import located
 from casetrends.reports.quality import location_name_variants
 from casetrends.schema import LOCATION, LOCATION_DAY, REPORTED, TYPED_COLUMNS
-from casetrends.sources.commits import CommitLog
+from casetrends.sources.commits import replace_output
 from casetrends.sources.tables import write_table
 from casetrends.workspace import broadcast_if_small
 
@@ -31,7 +31,7 @@ def publish_curated(
     """
     named = located(normalize_country(exclude_ships(typed, rules), rules)).fillna({"province": ""})
     unusable = with_date(typed).select(*TYPED_COLUMNS, unusable_reason(rules).alias("reason"))
-    with CommitLog(typed.sparkSession, output_dir).write() as path:
+    with replace_output(typed.sparkSession, output_dir) as path:
         write_table(unusable.where("reason IS NOT NULL"), f"{path}/set_aside")
         spellings = write_table(location_name_variants(named), f"{path}/spellings")
         return write_table(_curated(_with_usual_names(named, spellings)), f"{path}/cases")

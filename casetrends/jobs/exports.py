@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casetrends.operators.reshaping import unpivot_measures
 from casetrends.reports import charts, world
 from casetrends.sources.case_files import parse_lines, read_lines
-from casetrends.sources.commits import CommitLog
+from casetrends.sources.commits import replace_output
 from casetrends.sources.inbox import inbox_table, list_inbox
 from casetrends.sources.json_records import read_json_records, write_json_records
 from casetrends.sources.payloads import decode_payloads, encode_payload
@@ -19,7 +19,7 @@ from casetrends.workspace import materialize
 
 def export_json(rows: DataFrame, output_dir: str) -> DataFrame:
     """Publish rows as JSON records; return their columns beside the text of each ``record``."""
-    with CommitLog(rows.sparkSession, output_dir).write() as path:
+    with replace_output(rows.sparkSession, output_dir) as path:
         return _through_json(rows, path)
 
 
@@ -33,7 +33,7 @@ def export_world_totals(spark: SparkSession, case_files: str, output_dir: str) -
     totals = materialize(world.raw_world_totals(parse_lines(read_lines(spark, case_files))))
     area = charts.status_over_time(totals).toDF("Date", "Case", "Count")
     bar = totals.select("date", "confirmed", "deaths").toDF("Date", "Confirmed", "Deaths")
-    with CommitLog(spark, output_dir).write() as path:
+    with replace_output(spark, output_dir) as path:
         area, bar = _through_json(area, f"{path}/area"), _through_json(bar, f"{path}/bar")
         if not is_table(case_files):
             unread = inbox_table(spark, list_inbox(spark, case_files)).where("unread IS NOT NULL")
@@ -69,7 +69,7 @@ def hand_off_charts(typed: DataFrame, output_dir: str) -> DataFrame:
             F.zeroifnull(F.sum(control)).alias("control_total"),
         )
 
-    with CommitLog(typed.sparkSession, output_dir).write() as path:
+    with replace_output(typed.sparkSession, output_dir) as path:
         stored = write_table(payloads, f"{path}/payloads")
         checks = decoded("area", "case_count").union(decoded("bar", "confirmed"))
     return stored.select("chart", "json_text").join(checks, "chart")
@@ -77,14 +77,14 @@ def hand_off_charts(typed: DataFrame, output_dir: str) -> DataFrame:
 
 def export_sorted(rows: DataFrame, order: Sequence[Column | str], output_dir: str) -> DataFrame:
     """Publish any report as sorted CSV files; return its records with their stored positions."""
-    with CommitLog(rows.sparkSession, output_dir).write() as path:
+    with replace_output(rows.sparkSession, output_dir) as path:
         write_sorted_csv(rows, order, path)
     return read_in_stored_order(rows.sparkSession, path, rows.schema)
 
 
 def export_heatmap(country_daily: DataFrame, output_dir: str) -> DataFrame:
     """Publish active cases by country and date in ``long`` and ``wide`` form; return the long."""
-    with CommitLog(country_daily.sparkSession, output_dir).write() as path:
+    with replace_output(country_daily.sparkSession, output_dir) as path:
         cells = write_table(charts.active_heatmap(country_daily), f"{path}/long")
         write_table(charts.active_matrix(cells), f"{path}/wide")
     return cells

@@ -11,7 +11,7 @@ from casetrends.sources.case_files import (
     read_lines,
     typed_lines,
 )
-from casetrends.sources.commits import CommitLog
+from casetrends.sources.commits import CommitLog, replace_output
 from casetrends.sources.payloads import decode_payloads
 from casetrends.sources.population import read_population
 from casetrends.sources.tables import with_outcome, write_table
@@ -55,13 +55,13 @@ def read_ingested(spark: SparkSession, table_dir: str) -> Loaded:
 
 def ingest_population(spark: SparkSession, source: str, table_dir: str) -> DataFrame:
     """Store the names and populations of a list in place of the previous one, and return them."""
-    with CommitLog(spark, table_dir).write() as path:
+    with replace_output(spark, table_dir) as path:
         return write_table(read_population(spark, source), path)
 
 
 def ingest_payloads(payloads: DataFrame, chart: str, table_dir: str) -> Loaded:
     """Store the records of a chart's payloads, setting the ids of unreadable payloads aside."""
-    with CommitLog(payloads.sparkSession, table_dir).write() as path:
+    with replace_output(payloads.sparkSession, table_dir) as path:
         stored = write_table(decode_payloads(payloads, chart), path, ["outcome"])
     return Loaded(
         accepted=with_outcome(stored, "accepted", stored.drop("outcome").columns),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from casetrends.models.forecast import forecast_scores, next_week_forecast
 from casetrends.models.imputation import imputation_scores, recovered_imputation
 from casetrends.models.shapes import curve_shape_clusters, curve_shapes
-from casetrends.sources.commits import CommitLog
+from casetrends.sources.commits import replace_output
 from casetrends.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -15,7 +15,7 @@ logger = logging.getLogger(__name__)
 
 def publish_forecast(cases: DataFrame, output_dir: str) -> DataFrame:
     """Write the held-out week's ``forecast`` and its ``scores``; return the forecast."""
-    with CommitLog(cases.sparkSession, output_dir).write() as path:
+    with replace_output(cases.sparkSession, output_dir) as path:
         forecast = write_table(next_week_forecast(cases), f"{path}/forecast")
         _report(forecast_scores(forecast), path)
     return forecast
@@ -23,7 +23,7 @@ def publish_forecast(cases: DataFrame, output_dir: str) -> DataFrame:
 
 def publish_imputation(typed: DataFrame, output_dir: str) -> DataFrame:
     """Write the ``estimates`` of recovered counts and their ``scores``; return the estimates."""
-    with CommitLog(typed.sparkSession, output_dir).write() as path:
+    with replace_output(typed.sparkSession, output_dir) as path:
         estimates = write_table(recovered_imputation(typed), f"{path}/estimates")
         _report(imputation_scores(estimates), path)
     return estimates
@@ -32,7 +32,7 @@ def publish_imputation(typed: DataFrame, output_dir: str) -> DataFrame:
 def publish_clusters(location_daily: DataFrame, output_dir: str) -> DataFrame:
     """Write the typical shapes' ``centres`` with their sizes, and ``members``; return those."""
     members, centres = curve_shape_clusters(curve_shapes(location_daily))
-    with CommitLog(members.sparkSession, output_dir).write() as path:
+    with replace_output(members.sparkSession, output_dir) as path:
         write_table(centres, f"{path}/centres")
         return write_table(members, f"{path}/members")
 

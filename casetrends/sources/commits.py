@@ -7,7 +7,7 @@ every run into a new folder and then mark it as complete. They delete and rename
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,20 +16,23 @@ from casetrends.sources.tables import read_paths
 
 _PREFIX = "commit="
 _GROUP_PREFIX = "group="
+_REPLACING = "replaces the earlier commits"
 MARKERS_PER_FOLDER = 1000
 
 
 class CommitLog:
     """The completed writes into an output folder, which takes one writer at a time.
 
-    A write has a numbered subfolder, and counts once ``_commits`` holds an empty file of the same
+    A write has a numbered subfolder, and counts once ``_commits`` holds a marker file of the same
     name. A write that stopped midway leaves only a subfolder that nobody reads. Each further
     thousand markers go into a subfolder of their own, so finding the last one stays cheap.
+    With ``replacing``, the markers record that the writes before them are no longer needed.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, replacing: bool = False) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._marker_text = _REPLACING if replacing else ""
 
     def folders(self) -> list[str]:
         """The folders of the completed writes, oldest first."""
@@ -43,7 +46,21 @@ class CommitLog:
     def count(self) -> int:
         """How many writes have ever completed, even if old markers have since been removed."""
         name = next(self._newest_first(), None)
-        return int(name.removeprefix(_PREFIX).partition("-")[0]) if name else 0
+        return _number(name) if name else 0
+
+    def ended(self) -> list[str]:
+        """The folders of completed and of abandoned writes, but not of one that may still run."""
+        names, count = Folder(self.spark, self.path).names(f"{_PREFIX}*"), self.count()
+        return [f"{self.path}/{name}" for name in names if _number(name) <= count]
+
+    def unreplaced(self) -> list[str]:
+        """The completed writes from the last replacing one on, newest first."""
+        folders = []
+        for name in self._newest_first():
+            folders.append(f"{self.path}/{name}")
+            if self._markers(_group(name)).read_text(name) == _REPLACING:
+                break
+        return folders
 
     def read_all(self, schema: str) -> DataFrame:
         """The Parquet files of all completed writes as one table, for output that accumulates."""
@@ -57,8 +74,7 @@ class CommitLog:
         yield f"{self.path}/{name}"
         if self.count() >= number:
             raise FileExistsError(f"Another writer has changed {self.path} in the meantime")
-        group = number // MARKERS_PER_FOLDER
-        self._markers(f"{_GROUP_PREFIX}{group:07d}" if group else "").create_text(name)
+        self._markers(_group(name)).create_text(name, self._marker_text)
 
     def _markers(self, group: str) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits/{group}")
@@ -68,9 +84,23 @@ class CommitLog:
             yield from self._newest_first(name) if name.startswith(_GROUP_PREFIX) else [name]
 
 
+def replace_output(spark: SparkSession, output_dir: str) -> AbstractContextManager[str]:
+    """Give the block a new folder, which becomes the :func:`current_output` if the block ends."""
+    return CommitLog(spark, output_dir, replacing=True).write()
+
+
 def current_output(spark: SparkSession, output_dir: str) -> str:
     """The folder of the last completed run into ``output_dir``, which replaces all before it."""
     folder = CommitLog(spark, output_dir).latest()
     if folder is None:
         raise FileNotFoundError(f"No run into {output_dir} has completed")
     return folder
+
+
+def _number(name: str) -> int:
+    return int(name.removeprefix(_PREFIX).partition("-")[0])
+
+
+def _group(name: str) -> str:
+    group = _number(name) // MARKERS_PER_FOLDER
+    return f"{_GROUP_PREFIX}{group:07d}" if group else ""

@@ -20,7 +20,7 @@ LAYERS_PER_MERGE = 8
 SEALED_BYTES = 2**30
 
 _PART = "part"
-_INDEX_FILE = "_layers.json"
+INDEX_FILE = "_layers.json"
 
 
 @dataclass
@@ -100,7 +100,7 @@ class LayeredTable:
             rows.write.partitionBy(*parts).parquet(path)
             folder = Folder(self.spark, path)
             index = index | {"layers": index["layers"] | {path.rpartition("/")[2]: folder.size()}}
-            folder.create_text(_INDEX_FILE, json.dumps(index, indent=1))
+            folder.create_text(INDEX_FILE, json.dumps(index, indent=1))
         return index
 
     def _read(self, names: Sequence[str]) -> DataFrame:
@@ -114,7 +114,7 @@ class LayeredTable:
         latest = self._log.latest()
         if latest is None:
             return {"layers": {}, "note": None}
-        return json.loads(Folder(self.spark, latest).read_text(_INDEX_FILE))
+        return json.loads(Folder(self.spark, latest).read_text(INDEX_FILE))
 
     @cached_property
     def _columns(self) -> list[str]:

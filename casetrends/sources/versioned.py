@@ -15,7 +15,7 @@ from casetrends.sources.tables import read_paths
 from casetrends.workspace import materialize
 
 _PART = "part"
-_INDEX_FILE = "_partitions.json"
+INDEX_FILE = "_partitions.json"
 
 # From the stored rows of some keys and the changes to those keys, to their new rows.
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
@@ -70,7 +70,7 @@ class VersionedTable:
             folder = Folder(self.spark, path)
             for name in folder.names(f"{_PART}=*"):
                 index[name.removeprefix(f"{_PART}=")] = path.rpartition("/")[2]
-            folder.create_text(_INDEX_FILE, json.dumps(index, indent=1))
+            folder.create_text(INDEX_FILE, json.dumps(index, indent=1))
 
     def _rewritten(self, changes: DataFrame, keys: Sequence[str], resolve: Resolver) -> DataFrame:
         """The whole new content of the partitions that the changes touch."""
@@ -87,7 +87,7 @@ class VersionedTable:
 
     def _index(self) -> dict[str, str]:
         latest = self._log.latest()
-        return json.loads(Folder(self.spark, latest).read_text(_INDEX_FILE)) if latest else {}
+        return json.loads(Folder(self.spark, latest).read_text(INDEX_FILE)) if latest else {}
 
     @cached_property
     def _log(self) -> CommitLog:
