@@ -29,7 +29,7 @@ from casetrends.llm.warc_records import (
     parse_record,
     payload_digest,
 )
-from casetrends.sources.commits import CommitLog, current_output
+from casetrends.sources.commits import current_output, replace_output
 from casetrends.sources.folders import Folder
 from casetrends.workspace import broadcast_if_small
 
@@ -69,7 +69,7 @@ def write_archive(
     spark = pages.sparkSession
     records = _with_originals(pages, min_revisit_bytes)
     schema = to_arrow_schema(StructType.fromDDL(_WRITTEN))
-    with CommitLog(spark, archive_dir).write() as folder:
+    with replace_output(spark, archive_dir) as folder:
         uri = Folder(spark, f"{folder}/records").uri()
 
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
