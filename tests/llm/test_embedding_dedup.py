@@ -57,6 +57,15 @@ def test_pairs_at_the_threshold_and_a_cluster_larger_than_a_shard(spark):
     assert np.mean([row.component_id == components[row.vec_id] for row in found]) >= 0.99
 
 
+def test_vectors_too_close_for_their_codes_to_differ_are_all_linked(spark):
+    chance = np.random.default_rng(13)
+    vectors = np.repeat(chance.normal(size=(3, 64)), [600, 40, 2], axis=0)
+    vectors += 1e-4 * chance.normal(size=vectors.shape)
+    found, n_links, components = _compare(spark, vectors, GraphSearch(shard_size=384))
+    assert [row.n_links for row in found] == n_links.tolist()
+    assert [row.component_id for row in found] == components
+
+
 def test_a_failed_audit_widens_the_search(spark):
     chance = np.random.default_rng(10)
     spread = _unit(chance.normal(size=(300, 64)))
