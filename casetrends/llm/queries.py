@@ -67,10 +67,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages, look all their URLs up in the index, and describe the records read."""
+def warc_round_trip(
+    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
+) -> DataFrame:
+    """Archive the pages, look all their URLs up in the index, and describe the records read.
+
+    Without ``archive_dir``, the archive is written among the intermediate tables.
+    """
     pages = read_corpus_table(spark, data_dir, "pages")
-    archive = scratch_folder(spark, "archive")
+    archive = archive_dir or scratch_folder(spark, "archive")
     warc.write_archive(pages, archive)
     records = warc.read_captures(warc.find_captures(pages, archive), archive)
     payload_bytes = F.length("payload").cast("bigint").alias("payload_bytes")
@@ -102,10 +107,15 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of the base kinds, and all spans."""
+def secret_findings(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None
+) -> DataFrame:
+    """The secrets in each document: counts and a digest of the base kinds, and all spans.
+
+    Runs that share a ``ledger_dir`` scan only what is new. Without one, the ledger starts empty.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    scanned = SecretLedger(spark, scratch_folder(spark, "secret-ledger")).scan(docs)
+    scanned = SecretLedger(spark, ledger_dir or scratch_folder(spark, "secret-ledger")).scan(docs)
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kind(*kinds: str) -> Column:
