@@ -1,8 +1,9 @@
 """Deleting later copies of runs of lines, found with a suffix array over line ids.
 
 A line's id is a 64-bit hash of it. A line that occurs once can be part of no repeat, so each
-document falls into stretches of recurring lines. Equal stretches are merged, which leaves one of
-every group of exact copies, and the suffix array is built over the distinct ones.
+document falls into stretches of recurring lines. A stretch shorter than the least run, such as a
+blank line between two paragraphs, can hold neither a run to delete nor its first copy. Of the
+others, equal ones are merged, and the suffix array is built over the distinct ones.
 """
 
 from itertools import accumulate
@@ -33,8 +34,9 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     ``n_removed_lines`` counts the lines. A null text stays null, and a wholly repeated one becomes
     empty. Other columns stay, unless they have those two names.
     """
-    runs = repeated_runs(docs).groupBy("key").agg(F.collect_list(F.struct("start", "end")))
-    runs = broadcast_if_small(store(runs.toDF("key", "runs"), "line-runs"))
+    listed = F.collect_list(F.struct("start", "end")).alias("runs")
+    runs = repeated_runs(docs, min_chars).groupBy("key").agg(listed)
+    runs = broadcast_if_small(store(runs, "line-runs"))
     edited_type = StructType.fromDDL(_EDITED)
 
     def edit(texts: pa.Array, run_lists: pa.Array) -> pa.Array:
@@ -44,19 +46,25 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
 
     name = spare_name(docs, "edited")
     keyed = docs.withColumn(name, document_key())
-    edited = F.arrow_udf(edit, edited_type).asNondeterministic()(keyed["text"], runs["runs"])
+    # Only the texts that have a run travel to Python and back.
+    affected = F.when(runs["runs"].isNotNull(), keyed["text"])
+    edited = F.arrow_udf(edit, edited_type).asNondeterministic()(affected, runs["runs"])
+    results = {field: F.col(name)[field] for field in edited_type.names}
     return (
         keyed.join(runs, keyed[name] == runs["key"], "left")
         .withColumn(name, edited)
         .drop(runs["key"], runs["runs"])
-        .withColumns({field: F.col(name)[field] for field in edited_type.names})
+        .withColumns(results | {"text": F.coalesce(results["text"], "text")})
         .drop(name)
     )
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """The maximal runs of lines that occurred before: document ``key``, ``start`` and ``end``."""
-    stretches = store(_recurring_stretches(docs), "line-stretches")
+def repeated_runs(docs: DataFrame, min_chars: int = 0) -> DataFrame:
+    """The maximal runs of lines that occurred before: document ``key``, ``start`` and ``end``.
+
+    All runs of at least ``min_chars`` are listed. Shorter ones may be missing or cut short.
+    """
+    stretches = store(_recurring_stretches(docs, min_chars), "line-stretches")
     origin = F.min(F.struct("key", "start")).alias("origin")
     distinct = stretches.groupBy("sequence").agg(origin, F.first("symbols").alias("symbols"))
     distinct = store(distinct, "distinct-stretches")
@@ -78,18 +86,23 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return whole_copies.select("key", "start", "end").unionByName(partial_copies)
 
 
-def _recurring_stretches(docs: DataFrame) -> DataFrame:
+def _recurring_stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     split = docs.select(document_key().alias("key"), F.split("text", "\n").alias("lines"))
     lines = split.select("key", F.posexplode("lines").alias("line", "content"))
-    lines = store(lines.selectExpr("key", "line", "xxhash64(content) AS symbol"), "line-ids")
+    described = "xxhash64(content) AS symbol", "length(content) AS chars"
+    lines = store(lines.selectExpr("key", "line", *described), "line-ids")
     recurring = lines.groupBy("symbol").count().where("count > 1").select("symbol")
     return (
         attach(lines, recurring, "symbol", "left_semi")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("line", "symbol"))).alias("lines"))
+        .agg(F.sort_array(F.collect_set(F.struct("line", "symbol", "chars"))).alias("lines"))
         .select("key", F.posexplode("lines").alias("number", "entry"))
         .groupBy("key", F.col("entry.line") - F.col("number"))
-        .agg(F.sort_array(F.collect_list("entry")).alias("lines"))
+        .agg(
+            F.sort_array(F.collect_list("entry")).alias("lines"),
+            F.sum("entry.chars").alias("chars"),
+        )
+        .where(F.col("chars") >= min_chars)
         .selectExpr("key", "lines[0].line AS start", "lines.symbol AS symbols")
         .withColumn("sequence", F.shiftrightunsigned(F.xxhash64("symbols"), 1))
     )

@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from casetrends.llm.frames import store
-from casetrends.llm.line_dedup import MIN_RUN_CHARS, remove_repeated_lines
+from casetrends.llm.line_dedup import MIN_RUN_CHARS, remove_repeated_lines, repeated_runs
 from casetrends.llm.suffix_array import longest_earlier_matches, suffix_array
 from casetrends.sources.tables import literal_table
 from tests.llm.corpus import CLASHING, documents, in_order, odd_documents, prose
@@ -105,3 +105,17 @@ def test_ranks_common_prefixes_and_earlier_matches_equal_those_from_sorting(spar
     }
     matches = longest_earlier_matches(found, ["sequence", "offset"]).collect()
     assert sorted(matches) == sorted((*place, most) for place, most in longest.items() if most)
+
+
+def test_short_stretches_are_not_searched_but_short_lines_count_within_a_run(spark):
+    first, second = "a" * 25, "é" * 25
+    rows = [
+        (1, f"one\n\ntwo\n{first}\nthree"),
+        (2, f"{first}\n\n{second}\nfour"),
+        (3, f"five\n{first}\n\n{second}"),
+        (4, f"six\n\n{second}\nseven"),
+    ]
+    docs = documents(spark, rows)
+    assert {run.key.id for run in repeated_runs(docs, 50).collect()} == {3}
+    found = remove_repeated_lines(docs, 50).select("doc_id", "text").collect()
+    assert sorted(found) == [*rows[:2], (3, "five"), rows[3]]
