@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -65,12 +65,13 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Data
     keyed = pieces.select(
         F.col("length").cast("bigint").alias("length"),
         F.xxhash64("*").alias("key"),
+        F.spark_partition_id().alias("part"),
         F.struct("*").alias("piece"),
     )
     stored = store(keyed, "pieces")
     slots = _slots(pieces.sparkSession, plan_patterns(_histogram(stored, window), depth))
     placed = (
-        with_total_before(stored, ["length"], "key", F.lit(1))
+        _numbered(stored)
         .join(F.broadcast(slots), "length")
         .withColumn("turn", F.col("before") - F.col("first_piece"))
         .where("turn >= 0 AND turn < n_pieces")
@@ -149,6 +150,20 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, window: int) -> p
     )
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Add ``before``: how many pieces of the same length come earlier in the order of ``key``.
+
+    Equal pieces are counted and numbered in one lot per input ``part``, so the copies of a much
+    repeated row never meet in one task.
+    """
+    lot = ["key", "part", "length"]
+    lots = with_total_before(pieces.groupBy(*lot).count(), ["length"], "key", F.col("count"))
+    # Stored, the lots that tie on a key keep their order when a task is run again.
+    lots = store(lots.drop("count"), "piece-lots")
+    within = F.row_number().over(Window.partitionBy(*lot).orderBy(F.lit(0))) - 1
+    return pieces.join(lots, lot).withColumn("before", F.col("before") + within)
+
+
 def _histogram(pieces: DataFrame, window: int) -> np.ndarray:
     length = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
     histogram = np.zeros(window + 1, np.int64)

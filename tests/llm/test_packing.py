@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from casetrends.llm import queries
@@ -18,6 +19,7 @@ from casetrends.llm.texts import split_words
 from casetrends.llm.word_cache import WordCache
 from casetrends.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, odd_documents
+from tests.support import session_with
 
 END = 1
 
@@ -65,6 +67,14 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark):
     assert in_order(pack_pieces(pieces.repartition(3), 100).collect()) == in_order(packed)
 
 
+def test_the_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = session.range(0, 3000, numPartitions=24).select(F.lit(3).alias("length"))
+    packed = pack_pieces(copies, 9).withColumn("task", F.spark_partition_id()).collect()
+    assert _sequence_lengths(packed, 9) == [9] * 1000
+    assert max(Counter(piece.task for piece in packed).values()) <= 1000
+
+
 def test_a_tokenizer_that_keeps_white_space_is_given_whole_texts(spark):
     rows, name = list(enumerate(ODD_TEXTS)), "byte_bpe_50k.json"
     assert in_order(_cut(spark, rows, 8, name).collect()) == in_order(_pieces(rows, 8, name))
