@@ -8,8 +8,8 @@ from casetrends.operators.cleaning import DEFAULT_RULES, CleaningRules
 from casetrends.operators.snapshots import distinct_dates
 from casetrends.operators.updates import dropped_updates, usable_updates, winning_updates
 from casetrends.reports import countries
-from casetrends.reports.locations import location_totals
-from casetrends.schema import CHANGES, COUNTERS, LOCATION_DAY, TABLE_SCHEMAS
+from casetrends.reports.locations import combine_hot_locations, location_totals
+from casetrends.schema import CHANGES, COUNTERS, LOCATION, LOCATION_DAY, TABLE_SCHEMAS
 from casetrends.sources.layered import LayeredTable
 from casetrends.sources.versioned import VersionedTable
 from casetrends.workspace import materialize
@@ -50,7 +50,9 @@ def start_case_table(cases: DataFrame, store_dir: str) -> None:
             "update_id": F.lit(None).cast("bigint"),
             "issued_at": F.lit(None).cast("timestamp_ntz"),
         }
-        table.append(location_totals(cases).withColumns(never_updated))
+        # One shuffle serves the sums and brings each week's rows together for their files.
+        by_date = combine_hot_locations(cases).repartitionByRange("date", *LOCATION)
+        table.append(location_totals(by_date).withColumns(never_updated), clustered=True)
 
 
 def merge_updates(

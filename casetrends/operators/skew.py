@@ -22,6 +22,19 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return total is not None and largest > max(MIN_HOT_ROWS * SAMPLE_SHARE, total / n_tasks / 2)
 
 
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition for the rows whose key is hot in the sense of :func:`has_hot_key`.
+
+    This runs a job over a sample of the keys. At most two keys per shuffle task can be hot.
+    """
+    key = F.xxhash64(*keys)
+    counts = rows.sample(SAMPLE_SHARE, seed=0).groupBy(key.alias("key")).count()
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    half_share = counts.select(F.sum("count") / n_tasks / 2).scalar()
+    hot = counts.where(F.col("count") > F.greatest(F.lit(MIN_HOT_ROWS * SAMPLE_SHARE), half_share))
+    return key.isin([row.key for row in hot.collect()])
+
+
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Join rows that may crowd under one key to a lookup that was aggregated by that key.
 

@@ -21,6 +21,7 @@ from casetrends.operators.series import (
     with_reported_changes,
     with_week_change,
 )
+from casetrends.operators.skew import is_hot
 from casetrends.operators.snapshots import snapshot
 from casetrends.schema import COUNTERS, COUNTRY, LOCATION, LOCATION_DAY
 
@@ -30,6 +31,17 @@ def located(cases: DataFrame) -> DataFrame:
     return cases.where("country IS NOT NULL")
 
 
+def combine_hot_locations(cases: DataFrame) -> DataFrame:
+    """The dated rows of all locations, those of one that would crowd a task summed per day.
+
+    These rows can be shuffled before :func:`location_totals`, in the way that a later step needs
+    them, and one shuffle then serves both. Finding such locations takes a job in advance.
+    """
+    rows = dated(located(cases)).select(*LOCATION_DAY, *COUNTERS)
+    hot = is_hot(located(cases), LOCATION)
+    return rows.where(~hot).union(sum_by(rows.where(hot), LOCATION_DAY, COUNTERS))
+
+
 def location_totals(cases: DataFrame) -> DataFrame:
     """Cleaned rows summed per location and date, ready for work along each location's series.
 

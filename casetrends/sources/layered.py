@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casetrends.operators.key_filter import split_by_keys
 from casetrends.sources.commits import CommitLog
 from casetrends.sources.folders import Folder
 from casetrends.sources.tables import read_paths
-from casetrends.sources.versioned import match_keys
-from casetrends.workspace import fits_broadcast
 
 LAYERS_PER_MERGE = 8
 # A layer of this size is left as it is in a table that only accumulates.
@@ -28,8 +27,8 @@ class LayeredTable:
     """A table made of layers, which the index of its last commit lists with their sizes.
 
     With ``keys``, ``resolve`` reduces any set of rows to one current row per key, whatever their
-    order. Reading applies it to the keys that the smaller layers touch, and passes the rest of the
-    largest layer through unshuffled. Without keys, the rows of all layers simply accumulate.
+    order. Reading applies it to the keys that the smaller layers may touch, and passes the rest of
+    the largest layer through unshuffled. Without keys, the rows of all layers simply accumulate.
 
     Small layers are merged once there are several, and never with one larger than all of them. So
     the number of layers, and how often a row is rewritten, grow only with the logarithm of the
@@ -61,15 +60,16 @@ class LayeredTable:
         if not self.keys or len(names) < 2:
             return self._read(names)
         base, updates = self._read(names[:1]), self._read(names[1:])
-        touched = updates.select(*self.keys)
-        if not fits_broadcast(touched):
-            return self._resolved(base.union(updates))
-        contested = match_keys(base, F.broadcast(touched), "left_semi").union(updates)
-        return match_keys(base, F.broadcast(touched), "left_anti").union(self._resolved(contested))
-
-    def append(self, rows: DataFrame, note: Mapping | None = None) -> None:
-        """Add rows, at most one per key, as a layer that is committed together with ``note``."""
-        index = self._commit(rows, self._index() | {"note": note})
+        contested, untouched = split_by_keys(base, updates.select(*self.keys))
+        return untouched.union(self._resolved(contested.union(updates)))
+
+    def append(self, rows: DataFrame, note: Mapping | None = None, clustered: bool = False) -> None:
+        """Add rows, at most one per key, as a layer that is committed together with ``note``.
+
+        ``clustered`` rows already lie in tasks by their ``partition``, and are not shuffled again.
+        """
+        rebalance = bool(self.keys) and not clustered
+        index = self._commit(rows, self._index() | {"note": note}, rebalance)
         layers = index["layers"]
         small = _largest_first(layers)
         if not self.keys:
@@ -90,11 +90,11 @@ class LayeredTable:
         rows = self._resolved(self._read(names)) if others else self.read()
         self._commit(rows, index | {"layers": others}, rebalance=True)
 
-    def _commit(self, rows: DataFrame, index: dict, rebalance: bool = False) -> dict:
+    def _commit(self, rows: DataFrame, index: dict, rebalance: bool) -> dict:
         rows, parts = rows.select(*self._columns), []
         if self.partition is not None:
             rows, parts = rows.withColumn(_PART, self.partition), [_PART]
-        if rebalance or self.keys:
+        if rebalance:
             rows = rows.hint("rebalance", *parts)
         with self._log.write() as path:
             rows.write.partitionBy(*parts).parquet(path)

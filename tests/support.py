@@ -3,7 +3,8 @@
 import datetime as dt
 import io
 import itertools
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -127,6 +128,26 @@ def lose_shuffle_output(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """Run ``job`` and return the rows and the bytes that all its stages wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    scala, tracker = context._jsc.sc(), context.statusTracker()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stage_ids = {stage_id for found in jobs for stage_id in found.stageIds}
+    # Spark soon forgets the stages that it skipped.
+    stages = [scala.statusStore().lastStageAttempt(n) for n in stage_ids if tracker.getStageInfo(n)]
+    return (
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     rows.collect()
