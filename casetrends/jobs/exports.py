@@ -12,7 +12,7 @@ from casetrends.sources.commits import replace_output
 from casetrends.sources.inbox import inbox_table, list_inbox
 from casetrends.sources.json_records import read_json_records, write_json_records
 from casetrends.sources.payloads import decode_payloads, encode_payload
-from casetrends.sources.sorted_csv import read_in_stored_order, write_sorted_csv
+from casetrends.sources.sorted_csv import read_in_stored_order, write_daily_csv, write_sorted_csv
 from casetrends.sources.tables import is_table, write_table
 from casetrends.workspace import materialize
 
@@ -75,10 +75,16 @@ def hand_off_charts(typed: DataFrame, output_dir: str) -> DataFrame:
     return stored.select("chart", "json_text").join(checks, "chart")
 
 
-def export_sorted(rows: DataFrame, order: Sequence[Column | str], output_dir: str) -> DataFrame:
-    """Publish any report as sorted CSV files; return its records with their stored positions."""
+def export_sorted(
+    rows: DataFrame, order: Sequence[Column | str], output_dir: str, daily_files: bool = False
+) -> DataFrame:
+    """Publish any report as sorted CSV files; return its records with their stored positions.
+
+    Large series that are ordered by their date first are cheaper to sort into ``daily_files``.
+    """
+    write = write_daily_csv if daily_files else write_sorted_csv
     with replace_output(rows.sparkSession, output_dir) as path:
-        write_sorted_csv(rows, order, path)
+        write(rows, order, path)
     return read_in_stored_order(rows.sparkSession, path, rows.schema)
 
 

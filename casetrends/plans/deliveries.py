@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from casetrends.jobs import analysis, exports, ingest
 from casetrends.plans.catalog import run_report
-from casetrends.plans.inputs import counted_reports
-from casetrends.plans.locations import location_daily, location_wise
+from casetrends.plans.inputs import cleaned_reports, counted_reports
+from casetrends.plans.locations import location_wise
 from casetrends.plans.world import raw_status_over_time
 from casetrends.reports import deliveries
+from casetrends.reports.locations import combine_hot_locations, location_daily
 from casetrends.schema import LOCATION
 from casetrends.sources import json_records
 from casetrends.sources.case_files import narrow_line_numbers
@@ -103,7 +104,9 @@ def sorted_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all province series as CSV files by date, largest first, and read them back."""
     order = ["date", F.desc("confirmed"), *LOCATION]
     output = scratch_folder(spark, "sorted-series")
-    return exports.export_sorted(location_daily(spark, data_dir), order, output)
+    # One shuffle serves the sums and the daily changes. In ranges, the names compress better.
+    cases = combine_hot_locations(cleaned_reports(spark, data_dir)).repartitionByRange(*LOCATION)
+    return exports.export_sorted(location_daily(cases), order, output, daily_files=True)
 
 
 def _decoded(spark: SparkSession, data_dir: str, chart: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a job that stops midway
 leaves neither, and a mistyped output path loses whatever was there. The jobs of this library write
-every run into a new folder and then mark it as complete. They delete and rename nothing.
+every run into a new folder and then mark it as complete. They delete nothing, and rename nothing
+that has been marked.
 """
 
 import uuid

@@ -31,8 +31,11 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        found = self._system.globStatus(self._to_path(self._path, pattern))
-        return sorted(path.rpartition("/")[2] for path in self._paths(found))
+        return sorted(path.rpartition("/")[2] for path in self.matches(pattern))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths of the entries that match a glob pattern."""
+        return self._paths(self._system.globStatus(self._to_path(self._path, pattern)))
 
     def files(self) -> list[str]:
         """The paths of all files at any depth, hidden ones included."""
@@ -59,6 +62,12 @@ class Folder:
         finally:
             stream.close()
 
+    def move_here(self, file: str, name: str) -> None:
+        """Give a file a name in this folder, which must not be taken yet."""
+        target = self._to_path(self._path, name)
+        if self._system.exists(target) or not self._system.rename(self._to_path(file), target):
+            raise OSError(f"Could not move {file} to {target.toString()}")
+
     def _paths(self, entries: JavaArray | None) -> list[str]:
         """Fetch the paths of a listing in one call, where each entry would take several."""
         if not entries:

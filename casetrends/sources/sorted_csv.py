@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casetrends.functions.dates import week_start
+from casetrends.sources.folders import Folder
 from casetrends.workspace import broadcast_if_small, materialize, with_scan_order
 
 # With these, every text comes back as it was written.
@@ -19,6 +21,9 @@ CSV_OPTIONS = {
 }
 # Spark reads the empty text as null unless it is told of another null marker, which no text holds.
 _UNUSED_NULL_MARKER = "\uffff"
+_DAY = "_day"
+# How Spark names the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_sorted_csv(rows: DataFrame, order: Sequence[Column | str], path: str) -> None:
@@ -26,6 +31,32 @@ def write_sorted_csv(rows: DataFrame, order: Sequence[Column | str], path: str)
     rows.orderBy(*order).write.options(**CSV_OPTIONS).csv(path)
 
 
+def write_daily_csv(rows: DataFrame, order: Sequence[Column | str], path: str) -> None:
+    """:func:`write_sorted_csv` for series, in files that hold one day each and are named after it.
+
+    ``order`` starts with the name of a date column, whose years lie between 1 and 9999. A task
+    takes a range of the remaining order for a whole week. A series changes little from day to day,
+    so its rows mostly travel side by side, and compress better than if each day went its own way.
+    """
+    day, *within_day = order
+    staging = f"{path}/_days"
+    (
+        rows.repartitionByRange(week_start(F.col(day)), *within_day)
+        .withColumn(_DAY, F.col(day))
+        .sortWithinPartitions(_DAY, *within_day)
+        .write.partitionBy(_DAY)
+        .options(**CSV_OPTIONS)
+        .csv(staging)
+    )
+    folder = Folder(rows.sparkSession, path)
+    written = Folder(rows.sparkSession, staging).matches(f"{_DAY}=*/part-*")
+    for file in written:
+        name = file.rpartition(f"/{_DAY}=")[2].replace("/", "-")
+        folder.move_here(file, name.replace(_NULL_FOLDER, "0000-00-00"))
+    if not written:
+        rows.limit(0).write.options(**CSV_OPTIONS).csv(path, mode="append")
+
+
 def read_in_stored_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The records of such a folder with their ``file_name``, and their ``position`` from 1."""
     records = spark.read.options(**CSV_OPTIONS).csv(

@@ -1,17 +1,33 @@
 """How much of the case table the jobs that store or publish it send through shuffles."""
 
+import csv
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from casetrends.jobs import corrections
+from casetrends.jobs.exports import export_sorted
 from casetrends.operators.key_filter import split_by_keys
+from casetrends.plans.deliveries import sorted_report_export
 from casetrends.plans.inputs import cleaned_reports
-from casetrends.reports.locations import combine_hot_locations, location_totals
+from casetrends.reports.locations import combine_hot_locations, location_daily, location_totals
 from casetrends.schema import LOCATION, TABLE_SCHEMAS
-from casetrends.sources.tables import read_table
-from tests.support import assert_same_table, day, expected, shuffled_by, write_data_folder
+from casetrends.sources.commits import current_output
+from casetrends.sources.sorted_csv import write_daily_csv, write_sorted_csv
+from casetrends.sources.tables import literal_table, read_table
+from casetrends.workspace import materialize
+from tests.support import (
+    assert_same_table,
+    day,
+    expected,
+    rows_of,
+    session_with,
+    shuffled_by,
+    write_data_folder,
+)
 
 N_PROVINCES, N_DAYS = 1000, 42
 N_REPORTS = N_PROVINCES * N_DAYS
@@ -73,3 +89,41 @@ def test_hot_locations_are_combined_without_changing_a_total(spark, odd_dir):
     combined = combine_hot_locations(cases)
     assert most_rows(combined) < most_rows(cases) / 10
     assert_same_table(location_totals(combined), location_totals(cases))
+
+
+def test_the_sorted_export_shuffles_once_for_the_series_and_once_to_sort(spark, series_dir):
+    n_rows, _ = shuffled_by(spark, lambda: sorted_report_export(spark, series_dir).toArrow())
+    assert 2 * N_REPORTS <= n_rows < 2.1 * N_REPORTS
+
+
+def test_series_are_sorted_into_daily_files_with_fewer_bytes(spark, series_dir, tmp_path):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(N_DAYS)})
+    rows = materialize(location_daily(cleaned_reports(session, series_dir)))
+    order = ["date", F.desc("confirmed"), *LOCATION]
+    _, plain = shuffled_by(session, lambda: write_sorted_csv(rows, order, f"{tmp_path}/plain"))
+    _, daily = shuffled_by(session, lambda: write_daily_csv(rows, order, f"{tmp_path}/daily"))
+    assert 0 < daily < 0.75 * plain
+
+
+def test_daily_files_hold_the_order_by_their_names(spark, tmp_path):
+    dates = [None, dt.date(21, 3, 4), *map(day, range(-8, 3)), dt.date(9999, 12, 31)]
+    rows = [(date, n, f' "a",\n{n}\\') for date in dates for n in reversed(range(40))]
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = literal_table(session, reversed(rows), "date date, n int, name string")
+    found = rows_of(export_sorted(table, ["date", F.desc("n")], str(tmp_path), daily_files=True))
+
+    stored = []
+    for path in sorted(Path(current_output(spark, str(tmp_path))).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            for row in csv.DictReader(file):
+                date = dt.date.fromisoformat(row["date"]) if row["date"] else None
+                stored.append((path.name, date, int(row["n"]), row["name"]))
+    assert [row[1:] for row in stored] == rows and len({row[0] for row in stored}) > len(dates)
+    assert found == [(position, *row) for position, row in enumerate(stored, 1)]
+
+
+def test_an_export_of_no_days_still_has_its_header(spark, tmp_path):
+    table = literal_table(spark, [], "date date, n int")
+    assert export_sorted(table, ["date", "n"], str(tmp_path), daily_files=True).count() == 0
+    files = Path(current_output(spark, str(tmp_path))).glob("*.csv")
+    assert [file.read_text() for file in files] == ["date,n\n"]
