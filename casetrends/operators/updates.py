@@ -13,8 +13,9 @@ from casetrends.operators.cleaning import (
     with_whole_counts,
 )
 from casetrends.operators.dating import dated, with_date
+from casetrends.operators.key_filter import split_by_keys
 from casetrends.schema import COUNTERS, LOCATION_DAY
-from casetrends.workspace import broadcast_if_small, materialize
+from casetrends.workspace import materialize
 
 # Updates of one location and day supersede one another in this order.
 ISSUE_ORDER = ("issued_at", "update_id")
@@ -46,8 +47,15 @@ def winning_updates(updates: DataFrame, keys: Sequence[str] = LOCATION_DAY) -> D
 
 
 def apply_updates(cases: DataFrame, updates: DataFrame) -> DataFrame:
-    """Cleaned rows in which the winning update replaces all rows of its location and day."""
+    """Cleaned rows in which the winning update replaces all rows of its location and day.
+
+    However many the updates, only the rows that one of them may concern are shuffled.
+    """
     columns = [*LOCATION_DAY, *COUNTERS]
     winners = materialize(winning_updates(updates).select(*columns))
-    keys = broadcast_if_small(winners.select(*LOCATION_DAY))
-    return dated(cases).join(keys, keys.columns, "left_anti").select(*columns).unionByName(winners)
+    keys = winners.select(*LOCATION_DAY)
+    contested, untouched = split_by_keys(dated(cases).select(*columns), keys)
+    # Spark may run an anti join ahead of the split, on all rows. An outer join stays in its place.
+    compared = contested.join(keys.withColumn("replaced", F.lit(True)), keys.columns, "left")
+    kept = compared.where("replaced IS NULL").select(*columns)
+    return untouched.unionByName(kept).unionByName(winners)

@@ -13,6 +13,7 @@ from casetrends.jobs.exports import export_sorted
 from casetrends.operators.key_filter import split_by_keys
 from casetrends.plans.deliveries import sorted_report_export
 from casetrends.plans.inputs import cleaned_reports
+from casetrends.plans.updates import country_daily_refresh
 from casetrends.reports.locations import combine_hot_locations, location_daily, location_totals
 from casetrends.schema import LOCATION, TABLE_SCHEMAS
 from casetrends.sources.commits import current_output
@@ -71,6 +72,14 @@ def test_reading_after_a_large_merge_shuffles_only_what_it_touched(spark, series
     assert_same_table(merged, expected("case_table_upsert", series_dir))
 
 
+@pytest.mark.usefixtures("keys_too_large_to_broadcast")
+def test_a_large_refresh_leaves_the_uncorrected_reports_unshuffled(spark, series_dir):
+    session, found = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), []
+    n_rows, _ = shuffled_by(spark, lambda: found.append(country_daily_refresh(session, series_dir)))
+    assert N_PROVINCES <= n_rows < N_REPORTS / 4
+    assert_same_table(found[0], expected("country_daily_refresh", series_dir))
+
+
 @pytest.mark.parametrize("limit, most_contested", [(2**20, 600), (-1, 20_000)])
 def test_a_key_filter_misses_no_key_however_full(spark, monkeypatch, limit, most_contested):
     monkeypatch.setattr("casetrends.workspace.MAX_BROADCAST_BYTES", limit)
