@@ -104,8 +104,8 @@ def sorted_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all province series as CSV files by date, largest first, and read them back."""
     order = ["date", F.desc("confirmed"), *LOCATION]
     output = scratch_folder(spark, "sorted-series")
-    # One shuffle serves the sums and the daily changes. In ranges, the names compress better.
-    cases = combine_hot_locations(cleaned_reports(spark, data_dir)).repartitionByRange(*LOCATION)
+    # One shuffle serves the sums and the daily changes. Ranges would take a scan to find bounds.
+    cases = combine_hot_locations(cleaned_reports(spark, data_dir)).repartition(*LOCATION)
     return exports.export_sorted(location_daily(cases), order, output, daily_files=True)
 
 

@@ -40,6 +40,8 @@ def write_daily_csv(rows: DataFrame, order: Sequence[Column | str], path: str) -
     """
     day, *within_day = order
     staging = f"{path}/_days"
+    # Spark goes through the rows twice: to choose the bounds of the ranges, and to deal them out.
+    rows = materialize(rows)
     (
         rows.repartitionByRange(week_start(F.col(day)), *within_day)
         .withColumn(_DAY, F.col(day))

@@ -128,8 +128,8 @@ def lose_shuffle_output(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
-def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
-    """Run ``job`` and return the rows and the bytes that all its stages wrote to shuffles."""
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run ``job`` and return Spark's counters for each of its stages."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -141,7 +141,12 @@ def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> tuple[int, in
     jobs = map(tracker.getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
     stage_ids = {stage_id for found in jobs for stage_id in found.stageIds}
     # Spark soon forgets the stages that it skipped.
-    stages = [scala.statusStore().lastStageAttempt(n) for n in stage_ids if tracker.getStageInfo(n)]
+    return [scala.statusStore().lastStageAttempt(n) for n in stage_ids if tracker.getStageInfo(n)]
+
+
+def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """Run ``job`` and return the rows and the bytes that all its stages wrote to shuffles."""
+    stages = stages_of(spark, job)
     return (
         sum(stage.shuffleWriteRecords() for stage in stages),
         sum(stage.shuffleWriteBytes() for stage in stages),

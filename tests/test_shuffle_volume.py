@@ -27,6 +27,7 @@ from tests.support import (
     rows_of,
     session_with,
     shuffled_by,
+    stages_of,
     write_data_folder,
 )
 
@@ -50,6 +51,23 @@ def series_dir(spark, tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("series"), NO_ROWS | tables)
 
 
+@pytest.fixture(scope="module")
+def faulty_dir(spark, tmp_path_factory) -> str:
+    """Reports made up for the tests, with repeats and with missing names, dates and counts."""
+    reports = [
+        (None, "Arden", str(day(0)), 200, 2, 1.0),
+        ("", "Arden", str(day(0)), 50, None, None),
+        (None, "Arden", str(day(2)), None, None, None),
+        *[("Brae", "Arden", str(day(0)), 60, 1, 0.0)] * 2,
+        ("Brae", "Arden", str(day(2)), -1, 3, float("nan")),
+        ("Brae", "Arden", None, 999, 9, 9.0),
+        ("Brae", None, str(day(1)), 999, 9, 9.0),
+        (None, None, None, None, None, None),
+    ]
+    rows = [(*report[:2], None, None, *report[2:]) for report in reports]
+    return write_data_folder(tmp_path_factory.mktemp("faulty"), NO_ROWS | {"case_reports": rows})
+
+
 @pytest.fixture
 def keys_too_large_to_broadcast(monkeypatch) -> None:
     monkeypatch.setattr("casetrends.workspace.MAX_BROADCAST_BYTES", 10 * N_PROVINCES)
@@ -105,6 +123,22 @@ def test_the_sorted_export_shuffles_once_for_the_series_and_once_to_sort(spark,
     assert 2 * N_REPORTS <= n_rows < 2.1 * N_REPORTS
 
 
+def test_the_sorted_export_computes_the_series_once(spark, series_dir):
+    stages = stages_of(spark, lambda: sorted_report_export(spark, series_dir).toArrow())
+    # The reports are read for hot locations and to sum them, the files to count and to number.
+    assert sum(stage.inputRecords() >= N_REPORTS for stage in stages) == 4
+    assert sum(stage.shuffleReadRecords() for stage in stages) < 2.1 * N_REPORTS
+
+
+def test_the_sorted_export_sums_repeats_and_fills_what_is_missing(spark, faulty_dir):
+    assert rows_of(sorted_report_export(spark, faulty_dir).drop("file_name")) == [
+        (1, "Arden", "", day(0), 250, 2, 1, 197, 0, 0, 0),
+        (2, "Arden", "Brae", day(0), 120, 2, 0, 118, 0, 0, 0),
+        (3, "Arden", "", day(2), 0, 0, 0, 0, 0, -2, -1),
+        (4, "Arden", "Brae", day(2), -1, 3, 0, 0, 0, 1, 0),
+    ]
+
+
 def test_series_are_sorted_into_daily_files_with_fewer_bytes(spark, series_dir, tmp_path):
     session = session_with(spark, {"spark.sql.shuffle.partitions": str(N_DAYS)})
     rows = materialize(location_daily(cleaned_reports(session, series_dir)))
