@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from casetrends.workspace import broadcast_if_small, materialize
 
-# A band spans about 1.5 percent of a value, so all 64-bit values fall into under 6,000 bands.
-_BANDS_PER_E_FOLD = 64
+# A band spans about 13 percent of a value, so all 64-bit values fall into 700 bands. A task sees
+# only a part of each group, and with much finer bands would have next to nothing to count together.
+_BANDS_PER_E_FOLD = 8
 
 # Whether the sorted positions ``below + 1`` to ``below + n`` include a middle one of the group.
 _HOLDS_MIDDLE = "below < n_values div 2 + 1 AND below + n >= (n_values + 1) div 2"
@@ -18,37 +19,38 @@ def exact_spread(rows: DataFrame, groups: Sequence[str], value: str) -> DataFram
     """Per group, ``n_values`` and the ``least``, ``median`` and ``greatest`` of ``value``.
 
     Spark's own ``median`` keeps all of a group's distinct values in one task's memory. Here a
-    coarse histogram finds the bands that hold the middle positions, and only the distinct values
-    inside those are put in order. Group keys and values must not be null.
+    coarse histogram finds the bands that hold the first, middle and last positions, and only the
+    distinct values inside those are put in order. Group keys and values must not be null.
     """
     values = materialize(rows.select(*groups, F.col(value).alias("value")))
     values = values.withColumn("band", _band(F.col("value")))
 
     group = Window.partitionBy(*groups)
-    middle_bands = materialize(
+    wanted_bands = materialize(
         values.groupBy(*groups, "band")
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.count("*").alias("n"))
         .withColumns(
             {
                 "below": F.sum("n").over(group.orderBy("band")) - F.col("n"),
                 "n_values": F.sum("n").over(group),
-                "least": F.min("low").over(group),
-                "greatest": F.max("high").over(group),
             }
         )
-        .where(_HOLDS_MIDDLE)
+        .where(f"below = 0 OR ({_HOLDS_MIDDLE}) OR below + n = n_values")
+        .drop("n")
     )
 
-    summary = [*groups, "n_values", "least", "greatest"]
     in_band = Window.partitionBy(*groups, "band").orderBy("value")
     return (
-        values.join(broadcast_if_small(middle_bands), [*groups, "band"])
-        .groupBy(*summary, "band", "below", "value")
+        values.join(broadcast_if_small(wanted_bands), [*groups, "band"])
+        .groupBy(*groups, "n_values", "band", "below", "value")
         .agg(F.count("*").alias("n"))
         .withColumn("below", F.col("below") + F.sum("n").over(in_band) - F.col("n"))
-        .where(_HOLDS_MIDDLE)
-        .groupBy(*summary)
-        .agg(F.avg("value").alias("median"))
+        .groupBy(*groups, "n_values")
+        .agg(
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+            F.expr(f"avg(value) FILTER (WHERE {_HOLDS_MIDDLE})").alias("median"),
+        )
     )
 
 

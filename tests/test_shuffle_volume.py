@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from casetrends.jobs import corrections
 from casetrends.jobs.exports import export_sorted
 from casetrends.operators.key_filter import split_by_keys
+from casetrends.operators.medians import exact_spread
 from casetrends.plans.deliveries import sorted_report_export
 from casetrends.plans.inputs import cleaned_reports
+from casetrends.plans.locations import curves_since_100_cases
 from casetrends.plans.updates import country_daily_refresh
 from casetrends.reports.locations import combine_hot_locations, location_daily, location_totals
 from casetrends.schema import LOCATION, TABLE_SCHEMAS
@@ -170,3 +172,23 @@ def test_an_export_of_no_days_still_has_its_header(spark, tmp_path):
     assert export_sorted(table, ["date", "n"], str(tmp_path), daily_files=True).count() == 0
     files = Path(current_output(spark, str(tmp_path))).glob("*.csv")
     assert [file.read_text() for file in files] == ["date,n\n"]
+
+
+def test_exact_medians_shuffle_fewer_rows_than_there_are_values(spark):
+    rows = spark.range(N_REPORTS, numPartitions=8).selectExpr(
+        "id % 50 AS day", "bigint(100 * pow(1000, pmod(hash(id), 10000) / 10000)) AS total"
+    )
+    found = []
+    n_rows, _ = shuffled_by(
+        spark, lambda: found.extend(rows_of(exact_spread(rows, ["day"], "total")))
+    )
+    assert 0 < n_rows < 0.75 * N_REPORTS
+    spread = [measure("total") for measure in (F.count, F.min, F.max, F.median)]
+    assert found == rows_of(rows.groupBy("day").agg(*spread))
+
+
+def test_curves_sum_repeats_and_keep_later_rows_without_counts(spark, faulty_dir):
+    assert rows_of(curves_since_100_cases(spark, faulty_dir)) == [
+        ("Arden", 0, 2, 120, 185.0, 250),
+        ("Arden", 2, 2, -1, -0.5, 0),
+    ]
