@@ -49,7 +49,9 @@ def curves_since_threshold(totals: DataFrame, threshold: int = 100) -> DataFrame
     """Per country, the spread of its provinces' totals by days since each passed ``threshold``."""
     passed = F.when(F.col("confirmed") > threshold, F.col("date"))
     day_zero = F.min(passed).over(along_series(LOCATION))
-    aligned = totals.withColumn("day_number", F.datediff("date", day_zero)).where("day_number >= 0")
+    # Left to the window, the shuffle would come after ``passed`` and carry it as a further column.
+    series = totals.repartition(*LOCATION)
+    aligned = series.withColumn("day_number", F.datediff("date", day_zero)).where("day_number >= 0")
     return exact_spread(aligned, ["country", "day_number"], "confirmed").selectExpr(
         "country",
         "day_number",

@@ -17,7 +17,8 @@ from casetrends.plans.inputs import cleaned_reports
 from casetrends.plans.locations import curves_since_100_cases
 from casetrends.plans.updates import country_daily_refresh
 from casetrends.reports.locations import combine_hot_locations, location_daily, location_totals
-from casetrends.schema import LOCATION, TABLE_SCHEMAS
+from casetrends.reports.trends import curves_since_threshold
+from casetrends.schema import LOCATION, LOCATION_DAY, TABLE_SCHEMAS
 from casetrends.sources.commits import current_output
 from casetrends.sources.sorted_csv import write_daily_csv, write_sorted_csv
 from casetrends.sources.tables import literal_table, read_table
@@ -187,6 +188,14 @@ def test_exact_medians_shuffle_fewer_rows_than_there_are_values(spark):
     assert found == rows_of(rows.groupBy("day").agg(*spread))
 
 
+def test_curves_are_aligned_by_shuffling_only_names_dates_and_totals(spark, series_dir):
+    totals = materialize(location_totals(cleaned_reports(spark, series_dir)))
+    needed = totals.select(*LOCATION_DAY, "confirmed").repartition(*LOCATION)
+    _, n_bytes = shuffled_by(spark, needed.toArrow)
+    stages = stages_of(spark, lambda: curves_since_threshold(totals).toArrow())
+    assert 0 < max(stage.shuffleWriteBytes() for stage in stages) <= n_bytes
+
+
 def test_curves_sum_repeats_and_keep_later_rows_without_counts(spark, faulty_dir):
     assert rows_of(curves_since_100_cases(spark, faulty_dir)) == [
         ("Arden", 0, 2, 120, 185.0, 250),
