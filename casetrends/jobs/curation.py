Resolve repeats in the series' own sort (curated_case_table)

Symptom: Each scan task held nearly all its rows in a hash table, which spills once a split has enough of them.
Evidence: Grouping by location and day took 6,959,930 reports down to only 6,901,322 rows, at up to 152 MB a task. Those were hashed a second time and then shuffled again for the windows.
Fix: Shuffle once by location and resolve a day's repeats with a window over the sort that carrying counts forward needs anyway. Only locations that would crowd a task are grouped first; the row counts of the spelling map identify them.
Effect: at 1 GB of input CPU 1129 -> 889 s, shuffle 5.21 -> 2.52 GB, spill 0.82 -> 0.00 GB, read 1.52 -> 1.53 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 941 -> 268 MB; at 6 GB of input CPU 5478 -> 3399 s, shuffle 32.60 -> 16.09 GB, spill 5.00 -> 0.00 GB, read 9.28 -> 9.28 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 948 -> 302 MB; with hot keys, at 1 GB of input CPU 1150 -> 900 s, shuffle 5.43 -> 2.77 GB, spill 0.63 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 941 -> 268 MB.

@@ -1,6 +1,6 @@
 """Publishing a case table in which the faults that the audits find are mended."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrends.operators.cleaning import (
@@ -12,13 +12,14 @@ from casetrends.operators.cleaning import (
     with_active,
 )
 from casetrends.operators.dating import dated, with_date
-from casetrends.operators.series import along_series, with_reported_changes
+from casetrends.operators.series import along_series, sort_keys, with_reported_changes
+from casetrends.operators.skew import is_hot_by_size
 from casetrends.reports.locations import located
-from casetrends.reports.quality import location_name_variants
+from casetrends.reports.quality import location_name_variants, location_sizes
 from casetrends.schema import LOCATION, LOCATION_DAY, REPORTED, TYPED_COLUMNS
 from casetrends.sources.commits import replace_output
 from casetrends.sources.tables import write_table
-from casetrends.workspace import broadcast_if_small
+from casetrends.workspace import broadcast_if_small, materialize
 
 
 def publish_curated(
@@ -33,31 +34,63 @@ def publish_curated(
     unusable = with_date(typed).select(*TYPED_COLUMNS, unusable_reason(rules).alias("reason"))
     with replace_output(typed.sparkSession, output_dir) as path:
         write_table(unusable.where("reason IS NOT NULL"), f"{path}/set_aside")
-        spellings = write_table(location_name_variants(named), f"{path}/spellings")
-        return write_table(_curated(_with_usual_names(named, spellings)), f"{path}/cases")
+        sizes = materialize(location_sizes(named))
+        variants = location_name_variants(sizes, counted=True)
+        spellings = broadcast_if_small(write_table(variants, f"{path}/spellings"))
+        hot = is_hot_by_size(_with_usual_names(sizes, spellings), LOCATION, "n_rows")
+        return write_table(_curated(_with_usual_names(named, spellings), hot), f"{path}/cases")
 
 
 def _with_usual_names(rows: DataFrame, spellings: DataFrame) -> DataFrame:
-    joined = rows.join(broadcast_if_small(spellings), list(LOCATION), "left")
+    joined = rows.join(spellings.drop("n_rows"), list(LOCATION), "left")
     return joined.withColumns({name: F.coalesce(f"usual_{name}", name) for name in LOCATION})
 
 
-def _curated(rows: DataFrame) -> DataFrame:
+def _curated(rows: DataFrame, hot: Column) -> DataFrame:
     """One row per location and day with the greatest known counts, or else the last known ones.
 
     A null or negative count is unknown. ``carried`` marks a row that took one from an earlier day.
     """
-    greatest = [F.expr(f"max(if({name} >= 0, {name}, NULL)) AS own_{name}") for name in REPORTED]
     last_known = {
         name: F.last(f"own_{name}", ignorenulls=True).over(along_series(LOCATION))
         for name in REPORTED
     }
     carried = " OR ".join(f"own_{name} IS DISTINCT FROM {name}" for name in REPORTED)
     days = (
-        dated(rows)
-        .groupBy(*LOCATION_DAY)
-        .agg(F.count("*").alias("n_rows"), *greatest)
+        _resolve_repeats(dated(rows), hot)
         .withColumns(last_known)
         .selectExpr(*LOCATION_DAY, "n_rows", *REPORTED, f"{carried} AS carried")
     )
     return with_reported_changes(with_active(days), LOCATION, ["confirmed"])
+
+
+def _resolve_repeats(rows: DataFrame, hot: Column) -> DataFrame:
+    """Per location and day, ``n_rows`` and the greatest known counts, such as ``own_confirmed``.
+
+    Most days are reported once, so grouping would hold nearly every row in a hash table. Repeats
+    meet instead in the sort that the series need anyway. Only the ``hot`` locations, which would
+    crowd a task, are grouped before the shuffle.
+    """
+    known = [f"if({name} >= 0, {name}, NULL) AS own_{name}" for name in REPORTED]
+    reports = rows.selectExpr(*LOCATION_DAY, "1L AS n_rows", *known)
+    greatest = {f"own_{name}": F.max(f"own_{name}") for name in REPORTED}
+    resolved = {"n_rows": F.sum("n_rows"), **greatest}
+    hot_days = (
+        reports.where(hot)
+        .groupBy(*LOCATION_DAY)
+        .agg(*(value.alias(name) for name, value in resolved.items()))
+    )
+    # All rows of a day tie in this order, so the frame of each is the whole day.
+    same_day = Window.partitionBy(*sort_keys(LOCATION), "date").orderBy("date")
+    return (
+        reports.where(~hot)
+        .unionByName(hot_days)
+        .repartition(*LOCATION)
+        .select(
+            *LOCATION_DAY,
+            *(value.over(same_day).alias(name) for name, value in resolved.items()),
+            F.row_number().over(same_day).alias("copy"),
+        )
+        .where("copy = 1")
+        .drop("copy")
+    )

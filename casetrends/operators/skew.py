@@ -29,10 +29,14 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     key = F.xxhash64(*keys)
     counts = rows.sample(SAMPLE_SHARE, seed=0).groupBy(key.alias("key")).count()
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    half_share = counts.select(F.sum("count") / n_tasks / 2).scalar()
-    hot = counts.where(F.col("count") > F.greatest(F.lit(MIN_HOT_ROWS * SAMPLE_SHARE), half_share))
-    return key.isin([row.key for row in hot.collect()])
+    return key.isin(_hot_keys(counts, MIN_HOT_ROWS * SAMPLE_SHARE))
+
+
+def is_hot_by_size(sizes: DataFrame, keys: Sequence[str], size: str) -> Column:
+    """:func:`is_hot` for rows that are already counted in ``size``, which spares reading them."""
+    key = F.xxhash64(*keys)
+    counts = sizes.groupBy(key.alias("key")).agg(F.sum(size).alias("count"))
+    return key.isin(_hot_keys(counts, MIN_HOT_ROWS))
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -52,3 +56,11 @@ def use_all_cores(rows: DataFrame, *by: Column | str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *by) if rows.rdd.getNumPartitions() * 2 < cores else rows
+
+
+def _hot_keys(counts: DataFrame, min_count: float) -> list[int]:
+    """Each ``key`` whose ``count`` exceeds both ``min_count`` and half a shuffle task's share."""
+    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    half_share = counts.select(F.sum("count") / n_tasks / 2).scalar()
+    hot = counts.where(F.col("count") > F.greatest(F.lit(min_count), half_share))
+    return [row.key for row in hot.collect()]

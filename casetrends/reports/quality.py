@@ -61,22 +61,23 @@ def repeated_report_keys(cases: DataFrame) -> DataFrame:
     )
 
 
-def location_name_variants(cases: DataFrame) -> DataFrame:
+def location_sizes(cases: DataFrame) -> DataFrame:
+    """Each location, exactly as it is spelt, with its ``n_rows``."""
+    return located(cases).groupBy(*LOCATION).agg(F.count("*").alias("n_rows"))
+
+
+def location_name_variants(cases: DataFrame, counted: bool = False) -> DataFrame:
     """Rarer spellings of a location beside its usual one, the one with the most rows.
 
     Reports compare names exactly, so each such spelling splits off a series of its own. Spellings
-    belong together if they differ only in outer spaces, case or Unicode form.
+    belong together if they differ only in outer spaces, case or Unicode form. With ``counted``,
+    the cases are given as their :func:`location_sizes`.
     """
+    sizes = cases if counted else location_sizes(cases)
     loose = (F.collate(F.trim(name), "UNICODE_CI") for name in LOCATION)
     usual_first = Window.partitionBy(*loose).orderBy(F.desc("n_rows"), *LOCATION)
     usual = {f"usual_{name}": F.first(name).over(usual_first) for name in (*LOCATION, "n_rows")}
-    return (
-        located(cases)
-        .groupBy(*LOCATION)
-        .agg(F.count("*").alias("n_rows"))
-        .withColumns(usual)
-        .where("country != usual_country OR province != usual_province")
-    )
+    return sizes.withColumns(usual).where("country != usual_country OR province != usual_province")
 
 
 def downward_revisions(totals: DataFrame) -> DataFrame:

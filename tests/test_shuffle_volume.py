@@ -15,6 +15,7 @@ from casetrends.operators.medians import exact_spread
 from casetrends.plans.deliveries import sorted_report_export
 from casetrends.plans.inputs import cleaned_reports
 from casetrends.plans.locations import curves_since_100_cases
+from casetrends.plans.quality import curated_case_table
 from casetrends.plans.updates import country_daily_refresh
 from casetrends.reports.locations import combine_hot_locations, location_daily, location_totals
 from casetrends.reports.trends import curves_since_threshold
@@ -201,3 +202,35 @@ def test_curves_sum_repeats_and_keep_later_rows_without_counts(spark, faulty_dir
         ("Arden", 0, 2, 120, 185.0, 250),
         ("Arden", 2, 2, -1, -0.5, 0),
     ]
+
+
+def test_curation_resolves_repeats_in_the_one_shuffle_of_the_series(spark, series_dir):
+    n_rows, _ = shuffled_by(spark, lambda: curated_case_table(spark, series_dir))
+    assert N_REPORTS <= n_rows < 1.1 * N_REPORTS
+
+
+def test_curation_counts_repeats_and_carries_over_what_is_missing(spark, faulty_dir):
+    assert rows_of(curated_case_table(spark, faulty_dir)) == [
+        ("Arden", "", day(0), 2, 200, 2, 1, False, 197, 0),
+        ("Arden", "", day(2), 1, 200, 2, 1, True, 197, 0),
+        ("Arden", "Brae", day(0), 2, 60, 1, 0, False, 59, 0),
+        ("Arden", "Brae", day(2), 1, 60, 3, 0, True, 57, 0),
+    ]
+
+
+def test_curation_combines_a_location_that_is_hot_across_its_spellings(spark, tmp_path):
+    # Made up for the test: none of the six spellings has enough rows to be hot by itself.
+    reports = [
+        ("Brae" + " " * spaces, "Arden", None, None, str(day(n % 2)), n + spaces, -1, None)
+        for spaces in range(6)
+        for n in range(4000)
+    ]
+    reports += [("Cove", "Arden", None, None, str(day(0)), n, 0, 0.0) for n in (5, 3)]
+    data_dir, found = write_data_folder(tmp_path, {"case_reports": reports}), []
+    n_rows, _ = shuffled_by(spark, lambda: found.append(curated_case_table(spark, data_dir)))
+    assert 0 < n_rows < 100
+    assert rows_of(found[0]) == [
+        ("Arden", "Brae", day(0), 12_000, 4003, None, None, False, None, 0),
+        ("Arden", "Brae", day(1), 12_000, 4004, None, None, False, None, 1),
+        ("Arden", "Cove", day(0), 2, 5, 0, 0, False, 5, 0),
+    ]
